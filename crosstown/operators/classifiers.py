@@ -123,7 +123,7 @@ def fit_group_rates(groups: DataFrame, categories: Sequence[str], total: str, po
         logistic(reg_param=strength).setWeightCol("weight"),
     ]
     model = Pipeline(stages=stages).fit(weighted.frame)
-    return score(model, weighted.frame.where("label = 1").select(*groups.columns))
+    return score(model, weighted.frame.where("label = 1").select(*groups.columns)).drop("prediction")
 
 
 def _tokenizer() -> Tokenizer:

@@ -48,7 +48,7 @@ def departures(nodes: DataFrame, pair: Sequence[str], segment: Sequence[str]) ->
 
     * "along" or "against" if the segment goes on along the other outline, in or against its direction;
     * "left" or "right" if it goes off to that side of it, left being a polygon's interior;
-    * null if the segment ends here.
+    * null if the segment ends here, or merely passes a junction while it follows the other outline.
 
     The side is that of the first of the other's segments met when turning counter-clockwise. The
     result is partitioned by `pair`, so further grouping within a pair needs no shuffle.
@@ -71,18 +71,28 @@ def departures(nodes: DataFrame, pair: Sequence[str], segment: Sequence[str]) ->
         *segment,
         "node.x",
         "node.y",
+        "abs(node.x - own.x1) + abs(node.y - own.y1) AS progress",
         f"{at('own', 1)} AS at_start",
         f"{at('own', 2)} AS at_end",
         f"if({at('other', 2)}, NULL, {angle('+')}) AS leaving",
         f"if({at('other', 1)}, NULL, {angle('-')}) AS arriving",
     )
-    return aggregate(
+    first_rays = aggregate(
         rays.repartition(*pair),
         [*pair, *segment, "x", "y"],
+        progress="min(progress)",
         at_start="any(at_start)",
         at_end="any(at_end)",
-        course="""CASE WHEN every(at_end) THEN NULL
-                       WHEN min(leaving) = 0 THEN 'along'
-                       WHEN min(arriving) = 0 THEN 'against'
-                       WHEN min(arriving) <= min(leaving) THEN 'left' ELSE 'right' END""",
+        leaving="min(leaving)",
+        arriving="min(arriving)",
+        # A stretch that the two outlines share begins (+1) or ends (-1) here.
+        stretches="""sum(CASE WHEN 0 IN (leaving, arriving) THEN 1
+                              WHEN 2 IN (leaving, arriving) AND NOT at_start THEN -1 ELSE 0 END)""",
     )
+    so_far = f"PARTITION BY {', '.join([*pair, *segment])} ORDER BY progress ROWS UNBOUNDED PRECEDING"
+    course = f"""CASE WHEN at_end THEN NULL
+                      WHEN leaving = 0 THEN 'along'
+                      WHEN arriving = 0 THEN 'against'
+                      WHEN sum(stretches) OVER ({so_far}) > 0 THEN NULL
+                      WHEN arriving <= leaving THEN 'left' ELSE 'right' END"""
+    return first_rays.selectExpr(*pair, *segment, "x", "y", "at_start", "at_end", f"{course} AS course")

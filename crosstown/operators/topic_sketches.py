@@ -41,7 +41,8 @@ def approx_frequent_pairs(baskets: DataFrame, support: float = 0.0002, error: fl
         "concat(length(topic_a), ':', topic_a, topic_b) AS item",
     )
     partial = aggregate(items, ["merge_group"], n="count(1)", sketch=f"approx_top_k_accumulate(item, {tracked})")
-    merged = aggregate(partial, [], total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+    # Grouped by a constant, since Spark cannot combine no sketches at all.
+    merged = aggregate(partial.selectExpr("*", "0 AS everything"), ["everything"], total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(f"count >= total * {support - error / 2!r}D")

@@ -19,7 +19,8 @@ def usable_vectors(frame: DataFrame, dim: int, column: str = "features") -> Data
     if isinstance(kind, StructType):
         return _densified(frame, dim, column)
     values = F.col(column).cast("array<double>") if isinstance(kind, ArrayType) else vector_to_array(column)
-    return frame.withColumn(column, values).where(f"size({column}) = {dim} AND {_all_finite(column)}")
+    dense = frame.withColumn(column, F.when(F.col(column).isNotNull(), values))
+    return dense.where(f"size({column}) = {dim} AND {_all_finite(column)}")
 
 
 def _densified(frame: DataFrame, dim: int, column: str) -> DataFrame:
