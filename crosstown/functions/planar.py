@@ -84,14 +84,14 @@ def segments_meet(a: str, b: str) -> str:
     return f"({' AND '.join(tests)})"
 
 
-def point_distance(segment: str, x: str, y: str) -> str:
-    """The distance from a point to a segment, exactly 0 on it."""
+def squared_distance(segment: str, x: str, y: str) -> str:
+    """The square of the distance from a point to a segment, exactly 0 on it."""
     s = segment
     dx, dy = f"({s}.x2 - {s}.x1)", f"({s}.y2 - {s}.y1)"
-    return f"""CASE
-        WHEN ({x} - {s}.x1) * {dx} + ({y} - {s}.y1) * {dy} <= 0 THEN hypot({x} - {s}.x1, {y} - {s}.y1)
-        WHEN ({x} - {s}.x2) * {dx} + ({y} - {s}.y2) * {dy} >= 0 THEN hypot({x} - {s}.x2, {y} - {s}.y2)
-        ELSE abs({turn(s, x, y)}) / hypot({dx}, {dy}) END"""
+    (ax, ay), (bx, by) = ((f"({x} - {s}.x{end})", f"({y} - {s}.y{end})") for end in (1, 2))
+    return f"""CASE WHEN {ax} * {dx} + {ay} * {dy} <= 0 THEN {ax} * {ax} + {ay} * {ay}
+                    WHEN {bx} * {dx} + {by} * {dy} >= 0 THEN {bx} * {bx} + {by} * {by}
+                    ELSE power({turn(s, x, y)}, 2) / ({dx} * {dx} + {dy} * {dy}) END"""
 
 
 def is_finite(*values: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -53,7 +53,10 @@ def training_rows(frame: DataFrame, classes: int = 2) -> DataFrame:
 
 def fit_text_classifier(texts: DataFrame, stages: Pipeline | None = None) -> PipelineModel:
     """Fit the stages, by default those of `text_classifier`, on the rows with a `text`."""
-    return (stages or text_classifier()).fit(texts.where("text IS NOT NULL").select("text", "label"))
+    *featurizers, classifier = (stages or text_classifier()).getStages()
+    examples = texts.where("text IS NOT NULL").select("text", "label")
+    featurizer = Pipeline(stages=featurizers).fit(examples)
+    return PipelineModel([*featurizer.stages, fit_with_overrides(classifier, featurizer.transform(examples))])
 
 
 def fit_logistic(vectors: DataFrame, max_iter: int = MAX_ITERATIONS, reg_param: float = L2_STRENGTH) -> LogisticRegressionModel:
@@ -61,10 +64,15 @@ def fit_logistic(vectors: DataFrame, max_iter: int = MAX_ITERATIONS, reg_param:
     return fit_with_overrides(logistic(max_iter, reg_param), vectors)
 
 
-def fit_with_overrides(estimator: Estimator, vectors: DataFrame, *overrides: Mapping[str, Any]) -> Model:
+def fit_with_overrides(
+    estimator: LogisticRegression, vectors: DataFrame, *overrides: Mapping[str, Any]
+) -> LogisticRegressionModel:
     """Fit with parameters overridden by name, the last value winning. The estimator stays as it is."""
     merged = {estimator.getParam(name): value for override in overrides for name, value in override.items()}
-    return estimator.fit(_as_ml_vectors(vectors), merged)
+    chosen = estimator.copy(merged)
+    inputs = [chosen.getOrDefault(name) for name in ("featuresCol", "labelCol", "weightCol") if chosen.isDefined(name)]
+    # MLlib reads its input twice before it caches it, so work out the features only once.
+    return chosen.fit(store(_as_ml_vectors(vectors).select(*inputs)).frame)
 
 
 def score(model: Model, frame: DataFrame) -> DataFrame:

@@ -125,7 +125,9 @@ def _search(graph: Graph, seeds: DataFrame) -> DataFrame:
         history.append(stored.frame.selectExpr("*", f"{len(history) * HOPS_PER_WRITE} AS depth"))
         if not stored.measures["moving"]:
             break
-        state = stored.frame.selectExpr("id", "word", "seen", f"{last} AS new_0")
+        # An undirected search can only run back into its last two frontiers, so the rest is let go.
+        recent = f"{last} | new_{HOPS_PER_WRITE - 1} AS seen"
+        state = stored.frame.selectExpr("id", "word", recent, f"{last} AS new_0").where("seen != 0")
 
     hops = ", ".join(f"depth + {hop}, new_{hop}" for hop in range(HOPS_PER_WRITE))
     arrivals = union_all(history).selectExpr("id", "word", f"stack({HOPS_PER_WRITE}, {hops}) AS (dist, sources)")

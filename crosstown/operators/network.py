@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,22 +30,13 @@ class TopicNetwork:
     score above `threshold`. Each table is computed when it is first needed, and then only once.
     """
 
-    def __init__(self, counts: DataFrame, pairs: DataFrame, records: int, threshold: float = SIGNIFICANCE_THRESHOLD):
-        """Take `topic_counts` and `cooccurrence_counts` over `records` records, empty ones included."""
-        self.pairs = pairs
-        self.records = records
-        self.counts = counts
+    def __init__(self, tally: topics.Tally, threshold: float = SIGNIFICANCE_THRESHOLD):
+        self.records, self._counts, self.pairs = tally
         self._is_significant = _scores_above(threshold)
 
-    @classmethod
-    def from_baskets(cls, baskets: DataFrame, threshold: float = SIGNIFICANCE_THRESHOLD) -> Self:
-        stored = store(baskets.select("topics"), wide=f"count_if(size(topics) > {topics.WIDE_BASKET})")
-        pairs = topics.cooccurrence_counts(stored.frame, spread_wide=stored.measures["wide"] > 0)
-        return cls(topics.topic_counts(stored.frame), pairs, stored.rows, threshold)
-
     @cached_property
     def _vertices(self) -> Lookup:
-        return store_lookup(topics.with_hash_id(self.counts, "topic").select("id", "topic", "cnt"))
+        return store_lookup(topics.with_hash_id(self._counts, "topic").select("id", "topic", "cnt"))
 
     @property
     def vertices(self) -> DataFrame:

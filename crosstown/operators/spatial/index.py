@@ -9,98 +9,99 @@ are worked out once, under the smallest of their ids.
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crosstown.functions import planar
 from crosstown.operators.frames import aggregate, union_all
-from crosstown.operators.spatial.segments import ENDS, explode_segments
+from crosstown.operators.spatial.segments import ENDS, explode_segments, not_null
 from crosstown.operators.spatial.tiles import polygon_tiles, tile_holds
-from crosstown.scratch import store
+from crosstown.scratch import Lookup, store, store_lookup
 
 # The cells of grid level k have the side 4^k. Points live in the finest level.
 FINEST_LEVEL = -14
-CELL_SIZE = "power(4D, level)"
-CELL = ["side", "level", "col", "row"]
 
-SEGMENT_FIELDS = ["source", "shape", "dim", "paths", "path", "step", "closes", *ENDS]
+_CELL = ["col", "row", "size", "side"]
+_SHAPE_BOX = ["west", "south", "east", "north"]
+_SHAPE_FIELDS = ["shape", "source", "dim", "paths", *_SHAPE_BOX]
+_SEGMENT_FIELDS = [*_SHAPE_FIELDS, "path", "step", "closes", *ENDS]
+_DIFFERENT_SHAPES = "(a.shape != b.shape OR a.source != b.source)"
 
 
 class ShapeIndex:
     """The segments of two tables of (`id`, `geometry`), or of one that is joined to itself.
 
     Ids are integers, unique within their table. `reach` is the largest distance of interest.
+    `worth_pairing` is a SQL test that passes over pairs early. It must be symmetric in the shapes `a`
+    and `b`, and may use their `source` (0 left, 1 right), `dim`, `west`, `south`, `east` and `north`.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame | None = None, reach: float = 0.0):
-        self.is_self_join = right is None
+    def __init__(
+        self, left: DataFrame, right: DataFrame | None = None, reach: float = 0.0, worth_pairing: str = "true"
+    ):
+        self._is_self_join = right is None
         self._margin = f"{reach * (0.5 + 1e-6)!r}D"
-        self._other_side = "source" if self.is_self_join else "1 - source"
-        self._rows = store(
-            union_all(
-                table.where("geometry IS NOT NULL").selectExpr(
-                    f"{source} AS source", "bigint(id) AS id", "geometry", "unhex(md5(to_json(geometry))) AS digest"
-                )
-                for source, table in enumerate([left] if self.is_self_join else [left, right])
-            )
-        ).frame
+        self._worth_pairing = f"{_DIFFERENT_SHAPES} AND ({worth_pairing})"
+        tables = [left] if right is None else [left, right]
+        rows = store(union_all(_with_digest(table, source) for source, table in enumerate(tables)))
+        self._rows = rows.frame
 
-        shapes = aggregate(self._rows, ["source", "digest"], shape="min(id)", geometry="first(geometry)")
+        box = [f"{not_null(sql)} AS {name}" for name, sql in zip(_SHAPE_BOX, planar.bounds("geometry").values())]
         # About as many tiles as edges, however large the polygon is.
-        tile_side = f"2 * {planar.extent('geometry')} / sqrt(size({planar.vertices('geometry')}))"
+        tile_side = f"2 * greatest(east - west, north - south) / sqrt(size({planar.vertices('geometry')}))"
+        shapes = (
+            aggregate(self._rows, ["digest", "check", "source"], shape=not_null("min(id)"), geometry="first(geometry)")
+            .selectExpr("source", "shape", "geometry", *box)
+            .selectExpr("*", f"{_cell_size(tile_side)} AS tile_size")
+        )
         length = f"greatest(abs(x2 - x1), abs(y2 - y1)) + 2 * {self._margin}"
         self._segments = store(
-            explode_segments(
-                shapes.selectExpr("source", "shape", "geometry", f"{_level(tile_side)} AS tile_level")
-            ).selectExpr("*", f"{_level(length)} AS own_level"),
-            levels="collect_set(own_level)",
-            tile_levels="collect_set(if(dim = 2, tile_level, NULL))",
+            explode_segments(shapes).selectExpr("*", f"{_cell_size(length)} AS own_size"),
+            shapes="count_if(path = 0 AND step = 0)",
+            own_sizes="collect_set(own_size)",
+            tile_sizes="collect_set(if(dim = 2, tile_size, NULL))",
         )
+        self._has_copies = self._segments.measures["shapes"] < rows.rows
 
-    @cached_property
+    @property
     def members(self) -> DataFrame:
-        """Per input row: `source` (0 left, 1 right), `id`, `dim`, its `shape` and that one's `copies`."""
-        keys = ["source", "digest"]
-        shapes = aggregate(self._rows, keys, shape="min(id)", copies="count(1)")
-        return self._rows.join(shapes, keys).selectExpr(
-            "source", "id", f"{planar.dimension('geometry')} AS dim", "shape", "copies"
-        )
+        """Per input row: its `source`, `id` and `dim`, and the `shape` that stands for it."""
+        if self._has_copies:
+            return self._members.frame
+        return self._rows.selectExpr("source", "id", "dim", "id AS shape")
 
     def nearby_segments(self) -> DataFrame:
         """Every pair of segments `a` and `b` of different shapes whose boxes are within reach, once."""
         boxes = self._segments.frame.selectExpr(
-            *SEGMENT_FIELDS,
-            "own_level",
+            "*",
             *(f"least({c}1, {c}2) - {self._margin} AS min_{c}" for c in "xy"),
             *(f"greatest({c}1, {c}2) + {self._margin} AS max_{c}" for c in "xy"),
         )
-        homes = _box_cells(boxes.selectExpr("*", "source AS side", "own_level AS level"))
-        probes = _box_cells(self._at_levels(boxes, "levels").where("level >= own_level"))
+        homes = _box_cells(boxes.selectExpr("*", "source AS side", "own_size AS size"))
+        probes = _box_cells(self._in_grids(boxes, "own_sizes").where("size >= own_size"))
         # Two boxes may share several cells; only the one with their overlap's low corner counts.
-        once = """(a.source != b.source OR a.shape != b.shape)
-            AND a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y
+        once = f"""a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y
             AND floor(greatest(a.min_x, b.min_x) / a.size) = a.col
-            AND floor(greatest(a.min_y, b.min_y) / a.size) = a.row"""
-        pairs = probes.alias("a").join(homes.hint("merge").alias("b"), CELL)
-        return pairs.where(f"{once} AND (a.own_level < b.own_level OR {comes_first('a', 'b')})").selectExpr(
-            *(_packed(name, SEGMENT_FIELDS) for name in "ab")
+            AND floor(greatest(a.min_y, b.min_y) / a.size) = a.row
+            AND (a.own_size < a.size OR {comes_first("a", "b")})"""
+        return (
+            probes.alias("a")
+            .join(homes.hint("merge").alias("b"), _CELL)
+            .where(f"{once} AND {self._worth_pairing}")
+            .selectExpr(_packed(_SEGMENT_FIELDS))
         )
 
     def enclosed_starts(self) -> DataFrame:
         """One row per path of a shape `a` that starts in the interior of another polygon `b`."""
         segments = self._segments.frame
-        fields = ["source", "shape", "dim", "paths"]
-        edges = segments.where("dim = 2").selectExpr(*fields, *ENDS, "tile_level AS level")
-        tiles = polygon_tiles(edges, [*fields, "level"], CELL_SIZE).selectExpr("*", "source AS side")
-        starts = self._at_levels(segments.where("step = 0"), "tile_levels").selectExpr(
-            *fields, "x1", "y1", "side", "level", f"{CELL_SIZE} AS size"
-        )
-        starts = starts.selectExpr("*", "floor(x1 / size) AS col", "floor(y1 / size) AS row")
-        inside = tile_holds("b.tile", "a.x1", "a.y1", "a.size")
+        edges = segments.where("dim = 2").selectExpr(*_SHAPE_FIELDS, *ENDS, "tile_size AS size")
+        tiles = polygon_tiles(edges, ["shape", "source"], "size").selectExpr("*", "source AS side")
+        starts = self._in_grids(segments.where("step = 0"), "tile_sizes")
+        in_box = "a.x1 > b.west AND a.x1 < b.east AND a.y1 > b.south AND a.y1 < b.north"
         return (
-            starts.alias("a")
-            .join(tiles.hint("merge").alias("b"), CELL)
-            .where(f"(a.source != b.source OR a.shape != b.shape) AND {inside}")
-            .selectExpr(*(_packed(name, fields) for name in "ab"))
+            starts.selectExpr("*", "floor(x1 / size) AS col", "floor(y1 / size) AS row")
+            .alias("a")
+            .join(tiles.hint("merge").alias("b"), _CELL)
+            .where(f"{in_box} AND {self._worth_pairing} AND {tile_holds('b.tile', 'a.x1', 'a.y1', 'a.size')}")
+            .selectExpr(_packed(_SHAPE_FIELDS))
         )
 
     def to_rows(self, pairs: DataFrame, **between_copies: str) -> DataFrame:
@@ -109,27 +110,33 @@ class ShapeIndex:
         In a self-join the copies of one shape also pair with each other; `between_copies` gives, as
         SQL, the values of the further columns for those pairs.
         """
-        members = self.members
-        if self.is_self_join:
-            twins = members.where("copies > 1 AND id = shape").selectExpr(
+        if not self._has_copies:
+            return pairs.selectExpr("left_shape AS left_id", "right_shape AS right_id", *between_copies)
+        if self._is_self_join:
+            twins = self._members.frame.where("copies > 1 AND id = shape").selectExpr(
                 "shape AS left_shape",
                 "shape AS right_shape",
                 *(f"{sql} AS {name}" for name, sql in between_copies.items()),
             )
             pairs = pairs.unionByName(twins)
-        for name, source in (("left", 0), ("right", 0 if self.is_self_join else 1)):
-            rows = members.where(f"source = {source}")
+        for name, source in (("left", 0), ("right", 0 if self._is_self_join else 1)):
+            rows = self._members.join_side.where(f"source = {source}")
             pairs = pairs.join(rows.selectExpr(f"shape AS {name}_shape", f"id AS {name}_id"), f"{name}_shape")
-        if self.is_self_join:
+        if self._is_self_join:
             pairs = pairs.where("left_shape != right_shape OR left_id < right_id")
         return pairs.select("left_id", "right_id", *between_copies)
 
-    def _at_levels(self, segments: DataFrame, measure: str) -> DataFrame:
-        """Repeat segments for each level in use, addressed to the other table."""
-        levels = ", ".join(map(str, sorted(self._segments.measures[measure])))
-        return segments.selectExpr(
-            "*", f"{self._other_side} AS side", f"explode(CAST(array({levels}) AS array<int>)) AS level"
-        )
+    @cached_property
+    def _members(self) -> Lookup:
+        keys = ["digest", "check", "source"]
+        shapes = aggregate(self._rows, keys, shape="min(id)", copies="count(1)")
+        return store_lookup(self._rows.join(shapes, keys).select("source", "id", "dim", "shape", "copies"))
+
+    def _in_grids(self, segments: DataFrame, measure: str) -> DataFrame:
+        """Repeat segments for each cell `size` in use, addressed to the other table's `side`."""
+        sizes = ", ".join(f"{size!r}D" for size in sorted(self._segments.measures[measure] or [1.0]))
+        side = "source" if self._is_self_join else "1 - source"
+        return segments.selectExpr("*", f"{side} AS side", f"explode(array({sizes})) AS size")
 
 
 def comes_first(a: str, b: str) -> str:
@@ -146,17 +153,34 @@ def left_and_right(*fields: str) -> list[str]:
     ]
 
 
-def _level(length: str) -> str:
-    return f"int(greatest(ceil(log2({length}) / 2), {FINEST_LEVEL}))"
+def _with_digest(table: DataFrame, source: int) -> DataFrame:
+    """The rows that have a geometry, with 128 bits of its hash in `digest` and `check`."""
+    content = "geometry, transform(geometry.parts, part -> struct(size(part), transform(part, path -> size(path))))"
+    return table.where("geometry IS NOT NULL").selectExpr(
+        f"{source} AS source",
+        "bigint(id) AS id",
+        "geometry",
+        f"{planar.dimension('geometry')} AS dim",
+        f"xxhash64({content}) AS digest",
+        f"xxhash64('check', {content}) AS check",
+    )
+
+
+def _cell_size(length: str) -> str:
+    return not_null(f"power(4D, greatest(ceil(log2({length}) / 2), {FINEST_LEVEL}))")
 
 
 def _box_cells(boxes: DataFrame) -> DataFrame:
-    return (
-        boxes.withColumn("size", F.expr(CELL_SIZE))
-        .selectExpr("*", "explode(sequence(floor(min_x / size), floor(max_x / size))) AS col")
-        .selectExpr("*", "explode(sequence(floor(min_y / size), floor(max_y / size))) AS row")
-    )
+    columns = boxes.selectExpr("*", "explode(sequence(floor(min_x / size), floor(max_x / size))) AS col")
+    return columns.selectExpr("*", "explode(sequence(floor(min_y / size), floor(max_y / size))) AS row")
 
 
-def _packed(alias: str, fields: list[str]) -> str:
-    return f"struct({', '.join(f'{alias}.{field}' for field in fields)}) AS {alias}"
+def _packed(fields: list[str]) -> str:
+    """The two sides of a join as the structs `a` and `b`.
+
+    They pass through a generator, which keeps later tests out of the join's inner loop. Inlined
+    there, those would make the generated method too long for the JVM to compile.
+    """
+    kept = [field for field in fields if field not in _SHAPE_BOX]
+    a, b = (", ".join(f"{name}.{field}" for field in kept) for name in "ab")
+    return f"inline(array(struct(struct({a}) AS a, struct({b}) AS b)))"

@@ -21,7 +21,8 @@ IDS_PER_BUNDLE = 2048
 
 def contains_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
     """Pairs whose interiors meet while no point of the right shape lies outside the left one."""
-    nested = relate(left, right).where("shared_dim >= 0")
+    box_holds = "{0}.west <= {1}.west AND {0}.east >= {1}.east AND {0}.south <= {1}.south AND {0}.north >= {1}.north"
+    nested = relate(left, right, f"{box_holds.format('a', 'b')} OR {box_holds.format('b', 'a')}").where("shared_dim >= 0")
     if right is not None:
         return nested.where("NOT right_sticks_out").select("left_id", "right_id")
     either_way = """stack(2, left_id, right_id, right_sticks_out, right_id, left_id, left_sticks_out)
@@ -39,7 +40,7 @@ def within_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
 def overlaps_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
     """Pairs of one dimension that share a piece of that dimension while neither covers the other."""
     partly = "left_dim = shared_dim AND right_dim = shared_dim AND left_sticks_out AND right_sticks_out"
-    return relate(left, right).where(partly).selectExpr(*_ids(right))
+    return relate(left, right, "a.dim = b.dim").where(partly).selectExpr(*_ids(right))
 
 
 def touches_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def crosses_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
 
     In a self-join a line comes before a polygon.
     """
-    crossing = relate(left, right).where(
+    crossing = relate(left, right, "least(a.dim, b.dim) = 1").where(
         """left_dim = 1 AND right_dim = 1 AND shared_dim = 0
         OR left_dim + right_dim = 3 AND shared_dim = 1 AND left_sticks_out AND right_sticks_out"""
     )
@@ -66,14 +67,14 @@ def distance_join(left: DataFrame, right: DataFrame | None = None, *, max_distan
     index = ShapeIndex(left, right, reach=max_distance)
     pair = left_and_right("shape")
     from_ends = ", ".join(
-        planar.point_distance(segment, f"{other}.x{end}", f"{other}.y{end}")
+        planar.squared_distance(segment, f"{other}.x{end}", f"{other}.y{end}")
         for segment, other in ("ab", "ba")
         for end in (1, 2)
     )
-    gap = f"if({planar.segments_meet('a', 'b')}, 0D, least({from_ends}))"
-    gaps = index.nearby_segments().selectExpr(*pair, f"{gap} AS distance")
-    gaps = gaps.unionByName(index.enclosed_starts().selectExpr(*pair, "0D AS distance"))
-    nearest = aggregate(gaps, ["left_shape", "right_shape"], distance="min(distance)")
+    squared = f"if({planar.segments_meet('a', 'b')}, 0D, least({from_ends}))"
+    gaps = index.nearby_segments().selectExpr(*pair, f"{squared} AS squared")
+    gaps = gaps.unionByName(index.enclosed_starts().selectExpr(*pair, "0D AS squared"))
+    nearest = aggregate(gaps, ["left_shape", "right_shape"], distance="sqrt(min(squared))")
     close = nearest.where(nearest.distance <= max_distance)
     return index.to_rows(close, distance="0D").selectExpr(*_ids(right), "distance")
 

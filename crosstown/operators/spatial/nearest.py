@@ -13,15 +13,16 @@ from crosstown.operators.frames import aggregate
 from crosstown.operators.spatial.segments import ENDS, SEGMENT, Box
 from crosstown.scratch import store_lookup
 
-_NODE = ["level", "col", "row"]
+_PER_POINT = "OVER (PARTITION BY bucket, x, y)"
 
 
-def nearest_edge_candidates(
-    points: DataFrame, edges: DataFrame, bounds: Box, leaf_size: float, tolerance: float
+def nearest_edges(
+    points: DataFrame, edges: DataFrame, bounds: Box, leaf_size: float, tolerance: float, tasks: int
 ) -> DataFrame:
-    """Pair each point (`x`, `y`) with a few edges, among them all within `tolerance` of its nearest.
+    """Pair each distinct point (`x`, `y`) with the edges that are within `tolerance` of its nearest.
 
     `bounds` must hold all edges. The result has the point, the edge's other columns and `distance`.
+    The points are shared out among `tasks` tasks once, and stay there if the tree can be broadcast.
     """
     min_x, min_y, max_x, max_y = bounds
     leaves_across = math.floor(max(max_x - min_x, max_y - min_y) / leaf_size)
@@ -35,46 +36,53 @@ def nearest_edge_candidates(
             f"floor((y1 - {min_y!r}D) / {leaf_size!r}D) AS row",
         )
     )
-    tree = store_lookup(_inner_nodes(leaves.frame, height))
+    branches = store_lookup(_branches(leaves.frame, height)).join_side
 
-    root = tree.frame.where(f"level = {height}").select("children").scalar()
-    search = points.select("x", "y", root.alias("children")).selectExpr("*", "double('Infinity') AS bound")
-    for _ in range(height - 1):
-        search = _descend(search, tolerance).join(tree.join_side, _NODE)
+    search = points.distinct().selectExpr("hash(x, y) AS bucket", "x", "y").repartition(tasks, "bucket")
+    search = search.selectExpr("*", f"inline(array(struct({height} AS level, 0L AS col, 0L AS row)))")
+    for _ in range(height):
+        search = _promising(search.join(branches, ["level", "col", "row"]), tolerance)
+    distance = f"sqrt({planar.squared_distance('edge', 'x', 'y')}) AS distance"
     return (
-        _descend(search, tolerance)
-        .join(leaves.join_side, ["col", "row"])
-        .selectExpr("x", "y", *labels, f"{planar.point_distance('edge', 'x', 'y')} AS distance")
+        search.join(leaves.join_side, ["col", "row"])
+        .selectExpr("bucket", "x", "y", *labels, distance)
+        .selectExpr("*", f"min(distance) {_PER_POINT} AS shortest")
+        .where(f"distance <= shortest + {tolerance!r}D")
+        .drop("bucket", "shortest")
     )
 
 
-def _inner_nodes(leaves: DataFrame, height: int) -> DataFrame:
-    """Per node above the leaves: its `children`, each with its box and one of its vertices."""
-    in_every_level = leaves.selectExpr("*", f"explode(sequence(0, {height - 1})) AS level").selectExpr(
-        "edge.*", "level", "shiftright(col, 2 * level) AS col", "shiftright(row, 2 * level) AS row"
+def _branches(leaves: DataFrame, height: int) -> DataFrame:
+    """One row per node (`level`, `col`, `row`) and child, with the child's box and one of its vertices."""
+    in_every_level = leaves.selectExpr("*", f"explode(sequence(1, {height})) AS level").selectExpr(
+        "edge.*", "level", *(f"shiftright({axis}, 2 * (level - 1)) AS child_{axis}" for axis in ("col", "row"))
     )
-    nodes = aggregate(
+    children = aggregate(
         in_every_level,
-        _NODE,
+        ["level", "child_col", "child_row"],
         **{f"min_{c}": f"min(least({c}1, {c}2))" for c in "xy"},
         **{f"max_{c}": f"max(greatest({c}1, {c}2))" for c in "xy"},
-        vertex="min(named_struct('x', x1, 'y', y1))",
+        vertex="min(struct(x1, y1))",
     )
-    under_parents = nodes.selectExpr(
-        "struct(*) AS child", "level + 1 AS level", "shiftright(col, 2) AS col", "shiftright(row, 2) AS row"
-    )
-    return aggregate(under_parents, _NODE, children="collect_list(child)")
+    return children.selectExpr("*", "shiftright(child_col, 2) AS col", "shiftright(child_row, 2) AS row")
 
 
-def _descend(search: DataFrame, tolerance: float) -> DataFrame:
-    """Tighten each point's `bound` with the children's vertices, and go on to those within it."""
-    to_vertex = "hypot(x - child.vertex.x, y - child.vertex.y)"
-    to_box = "hypot({}, {})".format(*(f"greatest(child.min_{c} - {c}, {c} - child.max_{c}, 0D)" for c in "xy"))
-    in_reach = f"{to_box} <= bound * (1 + 1e-12D) + {tolerance!r}D"
+def _promising(children: DataFrame, tolerance: float) -> DataFrame:
+    """Go on to the children whose boxes are no further from the point than its nearest vertex so far."""
+    to_box = " + ".join(f"power(greatest(min_{c} - {c}, {c} - max_{c}, 0D), 2)" for c in "xy")
+    to_vertex = " + ".join(f"power({c} - vertex.{c}1, 2)" for c in "xy")
     return (
-        search.selectExpr(
-            "x", "y", "children", f"least(bound, array_min(transform(children, child -> {to_vertex}))) AS bound"
+        children.selectExpr(
+            "bucket",
+            "x",
+            "y",
+            "level - 1 AS level",
+            "child_col AS col",
+            "child_row AS row",
+            f"sqrt({to_box}) AS at_least",
+            f"sqrt({to_vertex}) AS at_most",
         )
-        .selectExpr("x", "y", "bound", f"explode(filter(children, child -> {in_reach})) AS branch")
-        .selectExpr("x", "y", "bound", *(f"branch.{name}" for name in _NODE))
+        .selectExpr("*", f"min(at_most) {_PER_POINT} AS bound")
+        .where(f"at_least <= bound * (1 + 1e-12D) + {tolerance!r}D")
+        .drop("at_least", "at_most", "bound")
     )

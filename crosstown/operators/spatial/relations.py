@@ -16,16 +16,17 @@ _PAIR = [f"{name}_{field}" for field in _SHAPE_FIELDS for name in ("left", "righ
 _SIDES = {"left": "is_left", "right": "NOT is_left"}
 
 
-def relate(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+def relate(left: DataFrame, right: DataFrame | None = None, worth_pairing: str = "true") -> DataFrame:
     """One row per pair of rows (`id`, `geometry`) that share a point.
 
     Without `right`, each unordered pair of different rows of `left` appears once, in either order.
+    `worth_pairing` narrows the pairs early, as in `ShapeIndex`.
 
     * `left_id`, `right_id`, `left_dim`, `right_dim`: the two rows and their dimensions;
     * `shared_dim`: the dimension of what their interiors share, -1 if nothing;
     * `left_sticks_out`, `right_sticks_out`: whether that shape has a point outside the other.
     """
-    index = ShapeIndex(left, right)
+    index = ShapeIndex(left, right, worth_pairing=worth_pairing)
     facts = _facts_at_nodes(index).unionByName(_facts_inside(index), allowMissingColumns=True)
     totals = {
         name: f"coalesce(sum({name}), 0)" if name.endswith("starts") else f"coalesce(any({name}), false)"

@@ -10,11 +10,16 @@ SEGMENT = f"struct({', '.join(ENDS)})"
 Box = tuple[float, float, float, float]
 
 
+def not_null(number: str) -> str:
+    """Tell Spark that a number is never null, which halves the code that it generates for arithmetic."""
+    return f"coalesce({number}, 0)"
+
+
 def explode_segments(shapes: DataFrame) -> DataFrame:
     """Replace `geometry` by one row per segment, keeping the other columns.
 
-    Polygon edges run with the interior on their left, repeated vertices are dropped, and a point is
-    a segment without length. A path is a ring, a line or a point. Besides the segment's ends:
+    Polygon edges run with the interior on their left, and a point is a segment without length.
+    A path is a ring, a line or a point. Besides the segment's ends:
 
     * `dim`, `paths`: the shape's dimension and number of paths;
     * `path`, `step`: the segment's place in the shape;
@@ -23,19 +28,26 @@ def explode_segments(shapes: DataFrame) -> DataFrame:
     kept = [name for name in shapes.columns if name != "geometry"]
     oriented = f"""flatten(transform(geometry.parts, part -> transform(part, (ring, place) ->
         if(({planar.signed_area("ring")} > 0) = (place = 0), ring, reverse(ring)))))"""
-    outline = f"""CASE dim WHEN 0 THEN transform(geometry.parts[0][0], point -> array(point))
-                           WHEN 1 THEN geometry.parts[0] ELSE {oriented} END"""
-    moves = "filter(points, (point, k) -> NOT point <=> get(points, k - 1))"
-    steps = """transform(sequence(0, greatest(size(points) - 2, 0)), k -> named_struct(
-        'step', k, 'closes', k + 2 >= size(points), 'x1', points[k].x, 'y1', points[k].y,
-        'x2', points[least(k + 1, size(points) - 1)].x, 'y2', points[least(k + 1, size(points) - 1)].y))"""
+    dim = planar.dimension("geometry")
+    outline = f"""CASE {dim} WHEN 0 THEN transform(geometry.parts[0][0], point -> array(point))
+                             WHEN 1 THEN geometry.parts[0] ELSE {oriented} END"""
+    steps = "greatest(size(points) - 1, 1)"
+    neighbours = f"arrays_zip(slice(points, 1, {steps}), slice(points, -{steps}, {steps}))"
     return (
-        shapes.selectExpr("*", f"{planar.dimension('geometry')} AS dim")
-        .selectExpr(*kept, "dim", f"{outline} AS outline")
+        shapes.selectExpr(*kept, f"{dim} AS dim", f"{outline} AS outline")
         .selectExpr(*kept, "dim", "size(outline) AS paths", "outline")
         .selectExpr(*kept, "dim", "paths", "posexplode(outline) AS (path, points)")
-        .selectExpr(*kept, "dim", "paths", "path", f"{moves} AS points")
-        .selectExpr(*kept, "dim", "paths", "path", f"inline({steps})")
+        .selectExpr("*", f"{steps} AS steps")
+        .selectExpr("*", f"posexplode({neighbours}) AS (step, ends)")
+        .selectExpr(
+            *kept,
+            "dim",
+            "paths",
+            "path",
+            "step",
+            "step + 1 = steps AS closes",
+            *(f"{not_null(f'ends.`{end - 1}`.{axis}')} AS {axis}{end}" for end in (1, 2) for axis in "xy"),
+        )
     )
 
 

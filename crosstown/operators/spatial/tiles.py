@@ -11,39 +11,37 @@ from pyspark.sql import DataFrame
 
 from crosstown.functions import planar
 from crosstown.operators.frames import aggregate
-from crosstown.operators.spatial.segments import SEGMENT, cells_along
+from crosstown.operators.spatial.segments import ENDS, SEGMENT, cells_along
 
 
 def polygon_tiles(edges: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """One row per polygon (named by `keys`) and cell that it reaches: `col`, `row` and `tile`.
+    """Replace the edges of each polygon by one row per cell that it reaches: `col`, `row` and `tile`.
 
-    `edges` come from `explode_segments`, and `size` is SQL for the side of a cell. A tile that lies
+    `edges` hold the segment ends from `explode_segments`, integer `keys` that name the polygon, and
+    any further columns that describe it. `size` is SQL for the side of a cell. A tile that lies
     wholly inside its polygon has no edges.
     """
+    kept = [name for name in edges.columns if name not in ENDS]
     top = f"(row + 1D) * {size}"
     rise = f"if(col = first_col, int(y2 >= {top}) - int(y1 >= {top}), 0)"
     border = aggregate(
         cells_along(edges, size).repartition(*keys, "row"),
-        [*keys, "row", "col"],
+        [*kept, "row", "col"],
         edges=f"collect_list({SEGMENT})",
         rise=f"sum({rise})",
     )
     leftward = f"(PARTITION BY {', '.join(keys)}, row ORDER BY col DESC)"
     return (
         border.selectExpr(
-            *keys,
+            *kept,
             "row",
             "edges",
             "col AS border_col",
             f"sum(rise) OVER {leftward} - rise AS backdrop",
             f"lag(col) OVER {leftward} AS next_border_col",
         )
-        .selectExpr(
-            "*", "explode(sequence(border_col, if(backdrop > 0, next_border_col - 1, border_col))) AS col"
-        )
-        .selectExpr(
-            *keys, "col", "row", "struct(backdrop, if(col = border_col, edges, array()) AS edges) AS tile"
-        )
+        .selectExpr("*", "explode(sequence(border_col, if(backdrop > 0, next_border_col - 1, border_col))) AS col")
+        .selectExpr(*kept, "col", "row", "struct(backdrop, if(col = border_col, edges, array()) AS edges) AS tile")
     )
 
 

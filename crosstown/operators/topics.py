@@ -4,12 +4,15 @@ A basket is a row with `topics`, the list of one record's major topics. It may b
 repeats, and topics are compared exactly.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstown.functions.citations import CitationLayout, parse_citation
 from crosstown.functions.hashing import hash_id
 from crosstown.operators.frames import Split, aggregate, fail_on_error, top_ranked
+from crosstown.scratch import store
 
 CONTENT_COLUMNS = ["topics", "pmid", "title"]
 
@@ -36,6 +39,14 @@ def major_topics(
     return quarantine_citations(parse_citations(records, xml, layout), strict)
 
 
+def stored_major_topics(records: DataFrame, layout: CitationLayout = CitationLayout(), strict: bool = False) -> Split:
+    """`major_topics` for jobs that use both outputs. It parses once, and keeps only malformed `record` texts."""
+    parsed = parse_citations(records, layout=layout).drop("pmid", "title")
+    slim = parsed.withColumn("record", F.expr("if(error IS NULL, NULL, record)"))
+    # What is left of the XML is small, so gather it from the many input splits into fewer partitions.
+    return quarantine_citations(store(slim.hint("rebalance")).frame, strict)
+
+
 def explode_topics(baskets: DataFrame) -> DataFrame:
     """Replace `topics` by one row per occurrence of a `topic`."""
     return baskets.withColumn("topic", F.explode("topics")).drop("topics")
@@ -76,6 +87,21 @@ def cooccurrence_counts(baskets: DataFrame, spread_wide: bool = False) -> DataFr
     return aggregate(pairs, ["topic_a", "topic_b"], cnt="count(1)")
 
 
+class Tally(NamedTuple):
+    """The number of `records`, with their `topic_counts` and `cooccurrence_counts`."""
+
+    records: int
+    topics: DataFrame
+    pairs: DataFrame
+
+
+def tally(baskets: DataFrame) -> Tally:
+    """Count records, topics and pairs from one pass over the baskets, which are costly to parse."""
+    stored = store(baskets.select("topics"), wide=f"count_if(size(topics) > {WIDE_BASKET})")
+    pairs = cooccurrence_counts(stored.frame, spread_wide=stored.measures["wide"] > 0)
+    return Tally(stored.rows, topic_counts(stored.frame), pairs)
+
+
 def topic_count_distribution(counts: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most common frequencies `cnt`, with the number of topics, `dist`, that have each."""
     return top_ranked(aggregate(counts, ["cnt"], dist="count(1)"), k, F.desc("dist"), "cnt")

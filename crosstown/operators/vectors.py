@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from crosstown.functions.planar import is_finite
-
 
 def usable_vectors(frame: DataFrame, dim: int, column: str = "features") -> DataFrame:
     """Keep the rows whose vector has `dim` finite components, and give it as a dense array.
@@ -36,4 +34,5 @@ def _densified(frame: DataFrame, dim: int, column: str) -> DataFrame:
 
 
 def _all_finite(values: str) -> str:
-    return f"forall({values}, value -> value IS NOT NULL AND {is_finite('value')})"
+    """True if all values are finite. A null value makes it null, which a filter also rejects."""
+    return f"NOT arrays_overlap({values}, array(double('NaN'), double('Infinity'), double('-Infinity')))"

@@ -11,15 +11,16 @@ from crosstown.functions import planar
 from crosstown.operators.features import feature_properties, with_area
 from crosstown.operators.frames import aggregate
 from crosstown.operators.ordering import with_sequence
-from crosstown.operators.spatial.contacts import departures, explode_nodes
-from crosstown.operators.spatial.nearest import nearest_edge_candidates
-from crosstown.operators.spatial.segments import ENDS, SEGMENT, cells_along, explode_segments
+from crosstown.operators.spatial.nearest import nearest_edges
+from crosstown.operators.spatial.routes import crossing_routes
+from crosstown.operators.spatial.segments import ENDS, explode_segments
 from crosstown.operators.spatial.tiles import polygon_tiles, tile_holds
 from crosstown.scratch import Lookup, store, store_lookup
 
 NO_ZONE = "NA"
 TIE_DISTANCE = 1e-12
 CELLS_PER_EDGE = 4
+SEARCHES_PER_TASK = 1_000_000
 
 
 def zone_table(features: DataFrame, code: str = "boroughCode", name: str = "borough") -> DataFrame:
@@ -60,7 +61,7 @@ class ZoneMap:
         priority = f"struct(code, {'-' if area_order == 'desc' else ''}area AS size, feature_pos)"
         bounds = {name: f"{name[:3]}({sql})" for name, sql in planar.bounds("geometry").items()}
         stored = store(
-            zones.selectExpr(f"{priority} AS priority", "zone", "geometry"),
+            zones.selectExpr("feature_pos", f"{priority} AS priority", "zone", "geometry"),
             footprint=f"sum(power({planar.extent('geometry')}, 2)) / sum(size({planar.vertices('geometry')}))",
             **bounds,
         )
@@ -68,7 +69,7 @@ class ZoneMap:
         self._cell = 2.0 ** round(math.log2(cell_area) / 2)
         self._bounds = tuple(stored.measures[name] or 0.0 for name in bounds)
         self._zones = stored.frame
-        self._edges = explode_segments(stored.frame).select("priority", "zone", *ENDS)
+        self._edges = explode_segments(stored.frame).select("feature_pos", "priority", "zone", *ENDS)
 
     def assign(self, points: DataFrame, x: str, y: str, name: str = "zone", default: str | None = NO_ZONE) -> DataFrame:
         """Add the column `name`: the first zone whose interior holds the point, else `default`.
@@ -91,47 +92,25 @@ class ZoneMap:
         Adds `feature_pos`, `zone` and `distance`. Near ties go to the zone with priority.
         """
         labelled = self.assign(points.where(planar.is_finite(x, y)), x, y, default=None)
-        strays = store(labelled.where("zone IS NULL").drop("zone")).frame
-        places = strays.selectExpr(f"{x} AS x", f"{y} AS y").distinct()
-        candidates = nearest_edge_candidates(places, self._edges, self._bounds, self._cell, TIE_DISTANCE)
-        per_zone = aggregate(candidates, ["x", "y", "priority", "zone"], distance="min(distance)")
-        tied = per_zone.selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS shortest").where(
-            f"distance <= shortest + {TIE_DISTANCE!r}D"
-        )
+        strays = store(labelled.where("zone IS NULL").drop("zone"))
+        tasks = max(points.sparkSession.sparkContext.defaultParallelism, strays.rows // SEARCHES_PER_TASK)
+        places = strays.frame.selectExpr(f"{x} AS x", f"{y} AS y")
+        tied = nearest_edges(places, self._edges, self._bounds, self._cell, TIE_DISTANCE, tasks)
         winners = aggregate(tied, ["x", "y"], best="min(struct(priority, zone))", distance="min(distance)")
-        return strays.join(
-            winners.selectExpr(f"x AS {x}", f"y AS {y}", "best.priority.feature_pos", "best.zone", "distance"),
-            [x, y],
-        )
+        winners = winners.selectExpr(f"x AS {x}", f"y AS {y}", "best.priority.feature_pos", "best.zone", "distance")
+        return strays.frame.join(winners, [x, y])
 
     def count_crossings(self, routes: DataFrame) -> DataFrame:
         """Per zone shape: how many straight `routes` (x1, y1, x2, y2) run both inside and outside it."""
-        size = f"{2 * self._cell!r}D"
-        edges = self._edges.select("priority.feature_pos", *ENDS)
-        borders = cells_along(edges, size).selectExpr("col", "row", "feature_pos", f"{SEGMENT} AS b")
-        proper = routes.where(f"{planar.is_finite(*ENDS)} AND (x1 != x2 OR y1 != y2)")
-        contacts = (
-            cells_along(aggregate(proper, ENDS, copies="count(1)"), size, self._bounds)
-            .selectExpr("col", "row", "copies", f"{SEGMENT} AS a")
-            .join(store_lookup(borders).join_side, ["col", "row"])
-            .where(planar.segments_meet("a", "b"))
-        )
-        # Following a route both ways from every contact shows all its pieces.
-        backward = "named_struct('x1', a.x2, 'y1', a.y2, 'x2', a.x1, 'y2', a.y1)"
-        nodes = explode_nodes(contacts).selectExpr(
-            "feature_pos", "copies", "a.*", "node", "b AS other", f"posexplode(array(a, {backward})) AS (way, own)"
-        )
-        pair = ["feature_pos", "copies", *ENDS]
-        verdicts = aggregate(
-            departures(nodes, pair, ["way"]), pair, crosses="any(course = 'left') AND any(course = 'right')"
-        )
-        counts = aggregate(verdicts.where("crosses"), ["feature_pos"], routes="sum(copies)")
-        return self._zones.select("priority.feature_pos", "zone").join(counts, "feature_pos", "left").fillna({"routes": 0})
+        edges = self._edges.selectExpr("feature_pos AS polygon", *ENDS)
+        crossings = crossing_routes(routes, edges, self._bounds, 2 * self._cell)
+        counts = aggregate(crossings, ["polygon"], routes="sum(copies)").withColumnRenamed("polygon", "feature_pos")
+        return self._zones.select("feature_pos", "zone").join(counts, "feature_pos", "left").fillna({"routes": 0})
 
     @cached_property
     def _cells(self) -> Lookup:
         """Per cell: the zone that takes all of it, or else the rivals for it in order of priority."""
-        tiles = polygon_tiles(self._edges, ["priority", "zone"], f"{self._cell!r}D")
+        tiles = polygon_tiles(self._edges, ["feature_pos"], f"{self._cell!r}D")
         cells = aggregate(tiles, ["col", "row"], rivals="sort_array(collect_list(struct(priority, zone, tile)))")
         settled = "size(rivals[0].tile.edges) = 0"
         return store_lookup(

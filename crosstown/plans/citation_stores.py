@@ -44,16 +44,16 @@ class TopicCountStore:
         """The network of everything counted so far, with every pair scored afresh."""
         counts = self._read("topic").selectExpr("topic_a AS topic", "cnt")
         pairs = self._read("pair").select("topic_a", "topic_b", "cnt")
-        return TopicNetwork(counts, pairs, self._read("records").first().cnt, threshold)
+        return TopicNetwork(topics.Tally(self._read("records").first().cnt, counts, pairs), threshold)
 
     def _read(self, kind: str) -> DataFrame:
         return self._counts.read().where(f"kind = '{kind}'")
 
     def _add(self, delivery: str, records: DataFrame, xml: str, file_ids: DataFrame) -> None:
-        added = TopicNetwork.from_baskets(topics.major_topics(records, xml, self._layout).good)
+        added = topics.tally(topics.major_topics(records, xml, self._layout).good)
         parts = [
             added.pairs.selectExpr("'pair' AS kind", "*"),
-            added.counts.selectExpr("'topic' AS kind", "topic AS topic_a", "cnt"),
+            added.topics.selectExpr("'topic' AS kind", "topic AS topic_a", "cnt"),
             file_ids.selectExpr("'file' AS kind", "file_id", "1L AS cnt"),
             records.sparkSession.sql(f"SELECT 'records' AS kind, {added.records}L AS cnt"),
         ]

@@ -12,6 +12,7 @@ from crosstown.operators.sessions import hourly_waits
 from crosstown.operators.vectors import usable_vectors
 from crosstown.scratch import store
 from crosstown.sources.models import load_model, load_stages, save_model
+from crosstown.sources.tables import spread
 
 LONG_WAIT_SECONDS = 600
 SMALLEST_P_VALUE = 1e-6
@@ -28,7 +29,7 @@ def train_text_classifier(spark: SparkSession, texts_path: str, model_path: str)
 
     Tokenising, hashing and weights are saved as one model in `model_path`, in place of any before.
     """
-    texts = spark.read.parquet(texts_path)
+    texts = spread(spark.read.parquet(texts_path))
     model = classifiers.fit_text_classifier(classifiers.training_rows(texts))
     save_model(spark, model, model_path)
     return classifiers.score_texts(model, texts.where("split = 'test' AND text IS NOT NULL"))
@@ -48,7 +49,7 @@ def refit_saved_stages(stages_path: str, texts: DataFrame) -> DataFrame:
 
 def refit_vector_classifier(spark: SparkSession, vectors_path: str, dim: int, *overrides: Mapping[str, Any]) -> Refit:
     """Fit the standard model, refit it with merged overrides, and score the "test" rows with the refit."""
-    vectors = store(usable_vectors(spark.read.parquet(vectors_path), dim)).frame
+    vectors = usable_vectors(spread(spark.read.parquet(vectors_path)), dim)
     training = classifiers.training_rows(vectors)
     estimator = classifiers.logistic()
     base = classifiers.fit_with_overrides(estimator, training)
@@ -59,7 +60,7 @@ def refit_vector_classifier(spark: SparkSession, vectors_path: str, dim: int, *o
 
 def correlation_matrices(spark: SparkSession, vectors_path: str, dim: int) -> DataFrame:
     """The "pearson" and "spearman" matrix (`method`, `i`, `j`, `corr`) of dense and sparse vectors."""
-    vectors = usable_vectors(spark.read.parquet(vectors_path), dim)
+    vectors = usable_vectors(spread(spark.read.parquet(vectors_path)), dim)
     matrices = {"pearson": statistics.pearson_matrix, "spearman": statistics.spearman_matrix}
     return stack("method", {name: matrix(vectors, dim) for name, matrix in matrices.items()})
 

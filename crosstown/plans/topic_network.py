@@ -8,7 +8,6 @@ from crosstown.operators.frames import aggregate, union_all
 from crosstown.operators.graph.paths import LandmarkPaths, sample_landmarks
 from crosstown.operators.graph.structure import average_clustering, degrees
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD, TopicNetwork
-from crosstown.scratch import store
 from crosstown.sources.xml import read_xml_records
 
 
@@ -24,10 +23,8 @@ def topic_network_report(
     Gives `metrics` (one `value` per `metric`) and the tables behind them. Malformed records are kept
     in `malformed`; in strict mode they stop the job.
     """
-    parsed = topics.parse_citations(read_xml_records(spark, folder, layout.record), layout=layout)
-    parsed = store(parsed.selectExpr("file", "error", "topics", "if(error IS NULL, NULL, record) AS record")).frame
-    baskets, malformed = topics.quarantine_citations(parsed, strict)
-    network = TopicNetwork.from_baskets(baskets, threshold)
+    baskets, malformed = topics.stored_major_topics(read_xml_records(spark, folder, layout.record), layout, strict)
+    network = TopicNetwork(topics.tally(baskets), threshold)
     paths = LandmarkPaths(network.significant, sample_landmarks(network.vertices))
     return {
         "metrics": _metrics(network, paths, malformed),

@@ -61,15 +61,15 @@ def refit_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the unfitted text classifier, and retrain it from there on the quality labels of `documents`."""
     stages_path = scratch_path(spark, "stages")
     save_model(spark, classifiers.text_classifier(), stages_path)
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text").where("text IS NOT NULL")
+    documents = spread(read_table(spark, data_dir, "documents")).select("doc_id", "text").where("text IS NOT NULL")
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
-    labelled = spread(documents, "doc_id").join(labels, "doc_id", "left")
+    labelled = documents.join(labels, "doc_id", "left")
     return learning.refit_saved_stages(stages_path, labelled).select("doc_id", *_SCORES)
 
 
 def citation_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from titles whether an article has the commonest topic, and score the update files' records."""
-    files = spread(read_table(spark, data_dir, "citation_files").select("file_id", "file_text"), "file_id")
+    files = spread(read_table(spark, data_dir, "citation_files"))
     arrived = major_topics(cut_xml_records(files, "file_text", CitationLayout.record)).good
     return learning.predict_commonest_topic(baskets(spark, data_dir), arrived).select("file_id", "title", *_SCORES)
 
@@ -101,7 +101,7 @@ def vector_classifier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model of three classes on `coded_vectors`, and score its held-out rows."""
-    samples = usable_vectors(read_table(spark, data_dir, "coded_vectors"), CODED_DIM)
+    samples = usable_vectors(spread(read_table(spark, data_dir, "coded_vectors")), CODED_DIM)
     model = classifiers.fit_logistic(classifiers.training_rows(samples, classes=3))
     return classifiers.score(model, samples.where("split = 'test'")).selectExpr(
         "sample_id", "label", *(f"probability[{k}] AS p{k}" for k in range(3)), "prediction"
@@ -129,8 +129,8 @@ def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labeled_texts")
+    return spread(read_table(spark, data_dir, "labeled_texts"))
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_vectors(read_table(spark, data_dir, "feature_vectors"), FEATURE_DIM)
+    return usable_vectors(spread(read_table(spark, data_dir, "feature_vectors")), FEATURE_DIM)

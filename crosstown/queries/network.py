@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstown.operators.frames import aggregate, summarize
 from crosstown.operators.graph import components, paths, structure
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD, TopicNetwork
-from crosstown.operators.topics import with_hash_id
+from crosstown.operators.topics import tally, with_hash_id
 from crosstown.queries.topics import baskets, topic_counts
 
 SWEEP_THRESHOLDS = (3.84, SIGNIFICANCE_THRESHOLD, 100.0, 500.0)
@@ -163,7 +163,7 @@ def topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _network(spark: SparkSession, data_dir: str) -> TopicNetwork:
-    return TopicNetwork.from_baskets(baskets(spark, data_dir))
+    return TopicNetwork(tally(baskets(spark, data_dir)))
 
 
 def _paths(spark: SparkSession, data_dir: str) -> paths.LandmarkPaths:

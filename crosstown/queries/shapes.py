@@ -116,7 +116,7 @@ def polygon_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, table), KEY_COLUMNS[table])
+    return spread(read_table(spark, data_dir, table))
 
 
 def _features(spark: SparkSession, data_dir: str, table: str = "map_features") -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.operators import topic_sketches, topics
-from crosstown.operators.network import TopicNetwork
 from crosstown.scratch import store
 from crosstown.sources.tables import read_table, spread
 
@@ -21,7 +20,7 @@ USUAL_PARTNERS = """
 
 def baskets(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """`record_id`, `topics` and `title` of every well-formed citation."""
-    citations = spread(read_table(spark, data_dir, "citations").select("record_id", "record_xml"), "record_id")
+    citations = spread(read_table(spark, data_dir, "citations"))
     return topics.major_topics(citations, "record_xml", strict=strict).good.select("record_id", "topics", "title")
 
 
@@ -63,7 +62,7 @@ def search_topics(spark: SparkSession, data_dir: str, pattern: str = "%orvex%")
 
 def cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many records each pair of topics occurs."""
-    return TopicNetwork.from_baskets(baskets(spark, data_dir)).pairs
+    return topics.tally(baskets(spark, data_dir)).pairs
 
 
 def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

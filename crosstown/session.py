@@ -7,6 +7,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the split costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The spatial joins alone generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A file stream looks up its new files in a job, by default with one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams remember every id that they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark gives a scan task about this much of a file at least, however costly its rows are.
+BYTES_PER_SPLIT = 4 * 2**20
+BYTES_WORTH_A_TASK = 64 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -11,11 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table whose rows are costly to parse.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give more cores a share of a small table whose rows are costly to work on.
 
-    A table that already has enough file splits is returned as it is, so large inputs are never
+    A table with enough splits for half the cores is returned as it is, so large inputs are never
     shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if tasks > 2 * (size // BYTES_PER_SPLIT + 1) else scan

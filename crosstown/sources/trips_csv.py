@@ -1,5 +1,7 @@
 """Taxi-meter CSV files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.operators.trips import RAW_COLUMNS
@@ -11,10 +13,13 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     A missing trip column is an error, and so is a file whose header differs from the others'.
     `multi_line` allows line ends inside quoted fields, but then a file is read by a single task.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    if not raw.columns:
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    # Left to find the header itself, Spark would first start a task for every file in the folder.
+    first = spark.read.text(path).where("trim(value) != ''").select("_metadata.file_path").first()
+    if first is None:
         return spark.createDataFrame([], ", ".join(f"{name} string" for name in ["file", *RAW_COLUMNS]))
-    missing = [name for name in RAW_COLUMNS if name not in raw.columns]
+    header = spark.read.csv(unquote(first.file_path), **options).schema
+    missing = [name for name in RAW_COLUMNS if name not in header.names]
     if missing:
         raise ValueError(f"The trip files in {path} lack the columns: {', '.join(missing)}")
-    return raw.selectExpr("_metadata.file_path AS file", "*")
+    return spark.read.csv(path, header, **options).selectExpr("_metadata.file_path AS file", "*")

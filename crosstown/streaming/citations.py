@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstown.functions.citations import CitationLayout
 from crosstown.operators import topics
 from crosstown.operators.frames import aggregate
-from crosstown.scratch import store
 from crosstown.sources.ledger import AppendedTable, FoldedTable
 from crosstown.sources.xml import cut_xml_records
 from crosstown.streaming.job import StreamJob, arriving_files
@@ -30,11 +29,6 @@ class CooccurrenceCounts(StreamJob):
         return cut_xml_records(stream, "file_text", self._layout.record)
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
-        parsed = topics.parse_citations(rows, layout=self._layout)
-        parsed = store(
-            parsed.selectExpr("file", "error", "topics", "if(error IS NULL, NULL, record) AS record"),
-            wide=f"count_if(size(topics) > {topics.WIDE_BASKET})",
-        )
-        baskets, malformed = topics.quarantine_citations(parsed.frame)
+        baskets, malformed = topics.stored_major_topics(rows, self._layout)
         self.malformed.add(delivery, malformed)
-        self.counts.add(delivery, topics.cooccurrence_counts(baskets, spread_wide=parsed.measures["wide"] > 0))
+        self.counts.add(delivery, topics.tally(baskets).pairs)

@@ -69,7 +69,7 @@ def test_wide_baskets_are_counted_whole(spark, monkeypatch):
     monkeypatch.setattr(topics, "WIDE_BASKET", 5)
     lists = ["abcdefghijklmnopaab", "abcde", "abcdef", "ba"]
     expected = [(*pair, count) for pair, count in Network(lists).pairs.items()]
-    assert_rows(TopicNetwork.from_baskets(baskets(spark, lists)).pairs, expected)
+    assert_rows(topics.tally(baskets(spark, lists)).pairs, expected)
 
 
 def test_hash_ids(spark):
@@ -92,7 +92,7 @@ def test_edge_score(spark, counts, score):
 
 
 def test_a_small_network(spark):
-    network = TopicNetwork.from_baskets(baskets(spark, ["abc", "ab", "cd", "e", "", "fg"]), threshold=2)
+    network = TopicNetwork(topics.tally(baskets(spark, ["abc", "ab", "cd", "e", "", "fg"])), threshold=2)
     assert_rows(network.totals(), [(6, 5, 1)])
     assert network.significant.vertices.count() == 7
     assert_rows(network.component_sizes().where("graph = 'full'").select("size", "n_components"), [(4, 3), (2, 3), (1, 3)])
@@ -100,7 +100,7 @@ def test_a_small_network(spark):
 
 
 def test_a_network_without_topics(spark):
-    network = TopicNetwork.from_baskets(baskets(spark, ["", ""]))
+    network = TopicNetwork(topics.tally(baskets(spark, ["", ""])))
     assert_rows(network.degree_stats(), [(graph, 0, None, None, None, None) for graph in ("full", "significant")])
     assert_rows(network.threshold_sweep([1, 2]), [(1, 1.0, 0, 0, 0), (2, 2.0, 0, 0, 0)])
     assert_rows(topic_sketches.approx_frequent_pairs(baskets(spark, ["", "a"])), [])
