@@ -92,8 +92,3 @@ def squared_distance(segment: str, x: str, y: str) -> str:
     return f"""CASE WHEN {ax} * {dx} + {ay} * {dy} <= 0 THEN {ax} * {ax} + {ay} * {ay}
                     WHEN {bx} * {dx} + {by} * {dy} >= 0 THEN {bx} * {bx} + {by} * {by}
                     ELSE power({turn(s, x, y)}, 2) / ({dx} * {dx} + {dy} * {dy}) END"""
-
-
-def is_finite(*values: str) -> str:
-    """Whether no value is NaN or infinite. Spark orders NaN above infinity."""
-    return " AND ".join(f"abs({value}) < double('Infinity')" for value in values)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstown.functions import planar
+from crosstown.functions.numbers import all_finite
 from crosstown.operators.frames import fail_on_error, with_costly_columns
 
 WGS84 = 4326
@@ -30,7 +31,13 @@ JSON_KINDS = {
     "boolean": "BOOLEAN",
 }
 
+ID_TEXT = "nullif(to_json(id), 'null')"
+
+# Spark gives null both for broken JSON and for a value that is too large, which one this long may be.
+LONG_DOCUMENT_BYTES = 32 * 2**20
+
 _FEATURE = "struct<id: variant, properties: map<string, variant>, geometry: variant>"
+_COORDINATES = "array<array<array<array<double>>>>"
 _END_MARK = "end of the document"
 
 
@@ -38,8 +45,10 @@ def with_json(frame: DataFrame, text: str) -> DataFrame:
     """Replace a text column by `json`, its VARIANT value, null unless it is exactly one value."""
     # Spark's parser ignores whatever follows the first value; a mark after the text exposes that.
     marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    value = f"if(try_variant_get(json, '$[1]', 'string') = '{_END_MARK}', variant_get(json, '$[0]'), NULL)"
-    return frame.withColumn("json", F.expr(marked)).drop(text).withColumn("json", F.expr(value))
+    value = f"""CASE WHEN try_variant_get(json, '$[1]', 'string') = '{_END_MARK}' THEN variant_get(json, '$[0]')
+        WHEN octet_length({text}) > {LONG_DOCUMENT_BYTES}
+        THEN raise_error('A very long JSON document is broken or too large. Store it as one member per line.') END"""
+    return frame.withColumn("json", F.expr(marked)).withColumn("json", F.expr(value)).drop(text)
 
 
 def parse_geometries(frame: DataFrame) -> DataFrame:
@@ -48,23 +57,26 @@ def parse_geometries(frame: DataFrame) -> DataFrame:
     Coordinates must nest as the type prescribes, with no empty list. A position starts with two
     numbers, a line has at least two positions, and a ring at least four and is closed.
     """
-    padded = " ".join(
-        f"WHEN '{kind}' THEN {_padded('json.coordinates', depth)}" for kind, depth in NESTING.items()
-    )
-    parts = f"""transform(CASE json.type {padded} END, part -> transform(part, path ->
+    kind, coordinates = "try_variant_get(json, '$.type', 'string')", "to_json(variant_get(json, '$.coordinates'))"
+    # Text and booleans are no numbers, but after x and y they do no harm.
+    x_and_y = r"regexp_replace(_text, r'(\[[^\[\],]++,[^\[\],]++),[^\[\]]*+', '$1')"
+    numbers = f"""if(contains(_text, '"') OR contains(_text, 'e'), {x_and_y}, _text)"""
+    padding = f"CASE _type {' '.join(f'WHEN {name!r} THEN {FULL_NESTING - n}' for name, n in NESTING.items())} END"
+    nested = f"from_json(concat(repeat('[', {padding}), {numbers}, repeat(']', {padding})), '{_COORDINATES}')"
+    parts = f"""transform({nested}, part -> transform(part, path ->
         transform(path, position -> named_struct('x', get(position, 0), 'y', get(position, 1)))))"""
-    path_is_whole = f"""forall(path, point -> point.x IS NOT NULL AND point.y IS NOT NULL) AND
-        CASE {planar.dimension("json")} WHEN 0 THEN size(path) >= 1 WHEN 1 THEN size(path) >= 2
+
+    path_is_whole = f"""{all_finite("path.x")} AND {all_finite("path.y")} AND
+        CASE {planar.dimension("geometry")} WHEN 0 THEN size(path) >= 1 WHEN 1 THEN size(path) >= 2
              ELSE size(path) >= 4 AND get(path, 0) = try_element_at(path, -1) END"""
-    # The cast would take "1.5" and true for numbers, so look for those in the text.
-    readable = rf"""to_json(json.coordinates) NOT RLIKE r'\[(?:[^\[\],]++,)?["tf]' AND size(_parts) > 0
-        AND forall(_parts, part -> size(part) > 0 AND forall(part, path -> {path_is_whole}))"""
-
-    typed = frame.withColumn("json", F.expr("try_cast(json AS struct<type: string, coordinates: variant>)"))
-    geometry = f"if({readable}, named_struct('type', json.type, 'srid', {WGS84}, 'parts', _parts), NULL)"
-    return with_costly_columns(typed.withColumn("_parts", F.expr(parts)), geometry=geometry).drop(
-        "json", "_parts"
+    readable = f"""size(geometry.parts) > 0
+        AND forall(geometry.parts, part -> size(part) > 0 AND forall(part, path -> {path_is_whole}))"""
+
+    kept = [f"`{name}`" for name in frame.columns if name not in ("json", "geometry")]
+    unchecked = frame.selectExpr(*kept, f"{kind} AS _type", f"{coordinates} AS _text").selectExpr(
+        *kept, f"named_struct('type', _type, 'srid', {WGS84}, 'parts', {parts}) AS geometry"
     )
+    return with_costly_columns(unchecked, geometry=f"if({readable}, geometry, NULL)")
 
 
 def parse_features(frame: DataFrame) -> DataFrame:
@@ -77,7 +89,7 @@ def parse_features(frame: DataFrame) -> DataFrame:
         parse_geometries(members.withColumn("json", F.col("_feature.geometry")))
         .selectExpr(
             "*",
-            "if(is_variant_null(_feature.id), NULL, _feature.id) AS id",
+            "_feature.id",
             "_feature.properties",
             """CASE WHEN _feature IS NULL THEN 'bad_json'
                     WHEN _feature.properties IS NULL THEN 'bad_properties'
@@ -153,10 +165,3 @@ def feature_json() -> str:
     """SQL for the GeoJSON text of the columns `id`, `properties` and `geometry`, on one line."""
     return f"""concat('{{"type":"Feature",', coalesce(concat('"id":', to_json(id), ','), ''),
         '"properties":', to_json(properties), ',"geometry":', {geometry_json()}, '}}')"""
-
-
-def _padded(coordinates: str, depth: int) -> str:
-    """SQL that reads coordinates nested `depth` deep and wraps them to the full depth."""
-    padding = FULL_NESTING - depth
-    nested = f"try_cast({coordinates} AS {'array<' * depth}double{'>' * depth})"
-    return f"{'array(' * padding}{nested}{')' * padding}"

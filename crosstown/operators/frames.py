@@ -29,7 +29,9 @@ def with_costly_columns(frame: DataFrame, **columns: str) -> DataFrame:
 def fail_on_error(frame: DataFrame, subject: str, error: str = "error") -> DataFrame:
     """Pass all rows through, but stop the job at one for which the SQL `error` is not null."""
     cause = F.expr(error)
-    return frame.where(F.assert_true(cause.isNull(), F.concat(F.lit(f"{subject}: "), cause)).isNull())
+    # Always true, but not deterministic, so no later filter is moved ahead to drop a bad row unseen.
+    passes = F.spark_partition_id() >= 0
+    return frame.where(F.when(cause.isNull(), passes).otherwise(F.raise_error(F.concat(F.lit(f"{subject}: "), cause))))
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:

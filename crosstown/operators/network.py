@@ -140,7 +140,7 @@ class TopicNetwork:
             .join(degrees(self.full).toDF("id", "full_degree"), "id", "left")
             .join(nearest_landmark(graph, landmarks), "id", "left")
             .join(components, "id")
-            .join(component_sizes(components), "cid")
+            .join(store_lookup(component_sizes(components)).join_side, "cid")
             .selectExpr(
                 "topic",
                 "cnt",

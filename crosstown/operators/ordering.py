@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstown.operators.frames import aggregate
-from crosstown.scratch import Stored, store, store_lookup
+from crosstown.scratch import row_bytes, store, store_lookup
 
-MIN_BLOCK_ROWS = 25_000
-MAX_BLOCK_ROWS = 4_000_000
+# A block is a quarter of one core's share of the table, within bounds that a task sorts with ease.
+BLOCKS_PER_CORE = 4
+MIN_BLOCK_BYTES = 2 * 2**20
+MAX_BLOCK_BYTES = 256 * 2**20
 
 
 def cut_into_blocks(
@@ -26,19 +28,20 @@ def cut_into_blocks(
     Returns all rows, and those of the keys that had to be cut (None if there are none). Keys that
     were not cut have block 0.
     """
-    stored = store(frame)
-    block_rows = _block_rows(stored)
+    stored = store_lookup(frame)
+    share = stored.measures["bytes"] // (BLOCKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+    block_bytes = min(max(share, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     whole = stored.frame.withColumn("block", F.lit(0))
-    if stored.rows <= block_rows:
+    if stored.measures["bytes"] <= block_bytes:
         return whole, None
 
-    sizes = stored.frame.groupBy(*keys).count().where(f"count > {block_rows}")
-    hot = store_lookup(sizes.select(F.struct(*keys).alias("hot_key"), "count"), total="sum(count)")
+    sizes = aggregate(stored.frame, keys, size=f"sum({row_bytes(frame)})").where(f"size > {block_bytes}")
+    hot = store_lookup(sizes.select(F.struct(*keys).alias("hot_key"), "size"), total="sum(size)")
     if not hot.rows:
         return whole, None
 
     is_hot = F.struct(*keys) == F.col("hot_key")
-    blocks = math.ceil(hot.measures["total"] / block_rows)
+    blocks = math.ceil(hot.measures["total"] / block_bytes)
     cut = store(
         # The row id lets the range partitioner cut through a run of identical rows.
         stored.frame.withColumn("row_id", F.monotonically_increasing_id())
@@ -97,7 +100,7 @@ def medians(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         return f"min(value) FILTER (WHERE seq >= {rank})"
 
     return aggregate(
-        ranked.join(totals, F.struct(*keys) == F.col("group")),
+        ranked.join(store_lookup(totals).join_side, F.struct(*keys) == F.col("group")),
         keys,
         n="max(n)",
         mean="sum(value * count) / sum(count)",
@@ -105,12 +108,6 @@ def medians(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
-def _block_rows(stored: Stored) -> int:
-    """One core's share of the rows, within bounds that one task sorts with ease."""
-    share = stored.rows // stored.frame.sparkSession.sparkContext.defaultParallelism
-    return min(max(share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-
-
 def _carries(
     cut: DataFrame, keys: Sequence[str], order: Sequence[str], following: Sequence[str], weight: str
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from crosstown.functions import planar
+from crosstown.functions.numbers import not_null
 from crosstown.operators.frames import aggregate, union_all
-from crosstown.operators.spatial.segments import ENDS, explode_segments, not_null
+from crosstown.operators.spatial.segments import ENDS, explode_segments
 from crosstown.operators.spatial.tiles import polygon_tiles, tile_holds
 from crosstown.scratch import Lookup, store, store_lookup
 
@@ -129,8 +130,9 @@ class ShapeIndex:
     @cached_property
     def _members(self) -> Lookup:
         keys = ["digest", "check", "source"]
-        shapes = aggregate(self._rows, keys, shape="min(id)", copies="count(1)")
-        return store_lookup(self._rows.join(shapes, keys).select("source", "id", "dim", "shape", "copies"))
+        copied = store_lookup(aggregate(self._rows, keys, shape="min(id)", copies="count(1)").where("copies > 1"))
+        members = self._rows.join(copied.join_side, keys, "left")
+        return store_lookup(members.selectExpr("source", "id", "dim", "coalesce(shape, id) AS shape", "copies"))
 
     def _in_grids(self, segments: DataFrame, measure: str) -> DataFrame:
         """Repeat segments for each cell `size` in use, addressed to the other table's `side`."""

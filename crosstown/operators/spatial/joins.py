@@ -82,7 +82,7 @@ def distance_join(left: DataFrame, right: DataFrame | None = None, *, max_distan
 def disjoint_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """The `left_id` of every left shape that shares no point with any right shape."""
     index = ShapeIndex(left, right)
-    met = meeting_shapes(index).selectExpr("left_shape AS shape").distinct()
+    met = store_lookup(meeting_shapes(index).selectExpr("left_shape AS shape").distinct()).join_side
     return index.members.where("source = 0").join(met, "shape", "left_anti").selectExpr("id AS left_id")
 
 
@@ -115,8 +115,8 @@ def cluster_shapes(shapes: DataFrame) -> DataFrame:
     labels = component_labels(links).withColumnRenamed("id", "shape")
     labelled = index.members.join(labels, "shape", "left")
     labelled = store(labelled.selectExpr("id", "coalesce(cid, shape) AS cluster_id")).frame
-    sizes = aggregate(labelled, ["cluster_id"], size="count(1)")
-    return labelled.join(sizes, "cluster_id").select("id", "cluster_id", "size")
+    sizes = store_lookup(aggregate(labelled, ["cluster_id"], size="count(1)"))
+    return labelled.join(sizes.join_side, "cluster_id").select("id", "cluster_id", "size")
 
 
 def _ids(right: DataFrame | None, in_order: str = "left_id < right_id") -> list[str]:

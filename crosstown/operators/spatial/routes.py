@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from crosstown.functions import planar
+from crosstown.functions.numbers import is_finite, not_null
 from crosstown.operators.frames import aggregate, with_costly_columns
 from crosstown.operators.spatial.contacts import departures, explode_nodes
-from crosstown.operators.spatial.segments import ENDS, SEGMENT, Box, cells_along, not_null
+from crosstown.operators.spatial.segments import ENDS, SEGMENT, Box, cells_along
 from crosstown.scratch import store, store_lookup
 
 _PAIR = ["polygon", "copies", *ENDS]
@@ -23,9 +24,9 @@ def crossing_routes(routes: DataFrame, edges: DataFrame, bounds: Box, cell_size:
     def contacts(some: DataFrame, *keys: str) -> DataFrame:
         cells = cells_along(some, size, bounds).alias("a")
         near = cells.join(borders, ["col", "row", *keys]).where(planar.segments_meet("a", "b"))
-        return with_costly_columns(near.select(*_PAIR, "b").toDF(*_PAIR, "b"), a=SEGMENT)
+        return with_costly_columns(near.select(*_PAIR, "b").alias("route"), a=SEGMENT)
 
-    proper = routes.where(f"{planar.is_finite(*ENDS)} AND (x1 != x2 OR y1 != y2)")
+    proper = routes.where(f"{is_finite(*ENDS)} AND (x1 != x2 OR y1 != y2)")
     distinct = aggregate(proper.selectExpr(*(f"{not_null(name)} AS {name}" for name in ENDS)), ENDS, copies="count(1)")
     pairs = store(_with_clear_cuts(contacts(distinct))).frame
     doubtful = contacts(pairs.where("NOT cuts"), "polygon")

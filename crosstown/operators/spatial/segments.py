@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from crosstown.functions import planar
+from crosstown.functions.numbers import not_null
 
 ENDS = ["x1", "y1", "x2", "y2"]
 SEGMENT = f"struct({', '.join(ENDS)})"
@@ -10,11 +11,6 @@ SEGMENT = f"struct({', '.join(ENDS)})"
 Box = tuple[float, float, float, float]
 
 
-def not_null(number: str) -> str:
-    """Tell Spark that a number is never null, which halves the code that it generates for arithmetic."""
-    return f"coalesce({number}, 0)"
-
-
 def explode_segments(shapes: DataFrame) -> DataFrame:
     """Replace `geometry` by one row per segment, keeping the other columns.
 

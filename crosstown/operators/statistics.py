@@ -31,7 +31,7 @@ def pearson_matrix(vectors: DataFrame, dim: int) -> DataFrame:
         return f"(sum({a}{b}) + ({between}))"
 
     ratio = f"try_divide({pooled('i', 'j')}, sqrt({pooled('i', 'i')}) * sqrt({pooled('j', 'j')}))"
-    upper = aggregate(shifted, ["i", "j"], ratio=ratio).toDF("low", "high", "ratio")
+    upper = aggregate(shifted, ["i", "j"], ratio=f"nanvl({ratio}, NULL)").toDF("low", "high", "ratio")
     cells = vectors.sparkSession.range(dim * dim).selectExpr(f"int(id div {dim}) AS i", f"int(id % {dim}) AS j")
     return cells.join(upper, F.expr("low = least(i, j) AND high = greatest(i, j)"), "left").selectExpr(
         "i", "j", "CASE WHEN i = j THEN 1D WHEN abs(ratio) > 1 THEN signum(ratio) ELSE ratio END AS corr"

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from crosstown.functions.numbers import all_finite
+
 
 def usable_vectors(frame: DataFrame, dim: int, column: str = "features") -> DataFrame:
     """Keep the rows whose vector has `dim` finite components, and give it as a dense array.
@@ -18,7 +20,7 @@ def usable_vectors(frame: DataFrame, dim: int, column: str = "features") -> Data
         return _densified(frame, dim, column)
     values = F.col(column).cast("array<double>") if isinstance(kind, ArrayType) else vector_to_array(column)
     dense = frame.withColumn(column, F.when(F.col(column).isNotNull(), values))
-    return dense.where(f"size({column}) = {dim} AND {_all_finite(column)}")
+    return dense.where(f"size({column}) = {dim} AND {all_finite(column)}")
 
 
 def _densified(frame: DataFrame, dim: int, column: str) -> DataFrame:
@@ -26,13 +28,8 @@ def _densified(frame: DataFrame, dim: int, column: str) -> DataFrame:
     # The intersection drops indices that are null, repeated or out of range.
     sparse_fits = f"""size({indices}) = size({entries})
         AND size(array_intersect({indices}, sequence(0, {dim - 1}))) = size({entries})"""
-    usable = f"""{column}.dim = {dim} AND {_all_finite(entries)}
+    usable = f"""{column}.dim = {dim} AND {all_finite(entries)}
         AND if({indices} IS NULL, size({entries}) = {dim}, {sparse_fits})"""
     scattered = f"""transform(sequence(0, {dim - 1}), k ->
         coalesce(get({entries}, int(array_position({indices}, k)) - 1), 0D))"""
     return frame.where(usable).withColumn(column, F.expr(f"if({indices} IS NULL, {entries}, {scattered})"))
-
-
-def _all_finite(values: str) -> str:
-    """True if all values are finite. A null value makes it null, which a filter also rejects."""
-    return f"NOT arrays_overlap({values}, array(double('NaN'), double('Infinity'), double('-Infinity')))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstown.functions import planar
+from crosstown.functions.numbers import is_finite
 from crosstown.operators.features import feature_properties, with_area
 from crosstown.operators.frames import aggregate
 from crosstown.operators.ordering import with_sequence
@@ -91,14 +92,14 @@ class ZoneMap:
 
         Adds `feature_pos`, `zone` and `distance`. Near ties go to the zone with priority.
         """
-        labelled = self.assign(points.where(planar.is_finite(x, y)), x, y, default=None)
+        labelled = self.assign(points.where(is_finite(x, y)), x, y, default=None)
         strays = store(labelled.where("zone IS NULL").drop("zone"))
         tasks = max(points.sparkSession.sparkContext.defaultParallelism, strays.rows // SEARCHES_PER_TASK)
         places = strays.frame.selectExpr(f"{x} AS x", f"{y} AS y")
         tied = nearest_edges(places, self._edges, self._bounds, self._cell, TIE_DISTANCE, tasks)
         winners = aggregate(tied, ["x", "y"], best="min(struct(priority, zone))", distance="min(distance)")
         winners = winners.selectExpr(f"x AS {x}", f"y AS {y}", "best.priority.feature_pos", "best.zone", "distance")
-        return strays.frame.join(winners, [x, y])
+        return strays.frame.join(store_lookup(winners).join_side, [x, y])
 
     def count_crossings(self, routes: DataFrame) -> DataFrame:
         """Per zone shape: how many straight `routes` (x1, y1, x2, y2) run both inside and outside it."""

@@ -6,6 +6,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstown.functions.numbers import is_finite
 from crosstown.operators import classifiers, statistics, topics
 from crosstown.operators.frames import aggregate, stack
 from crosstown.operators.sessions import hourly_waits
@@ -67,7 +68,7 @@ def correlation_matrices(spark: SparkSession, vectors_path: str, dim: int) -> Da
 
 def independence_tests(spark: SparkSession, samples_path: str, dim: int) -> DataFrame:
     """Test each categorical feature against the label. A vanishing `p_value` is reported as 0."""
-    samples = usable_vectors(spark.read.parquet(samples_path), dim).where("abs(label) < double('Infinity')")
+    samples = usable_vectors(spark.read.parquet(samples_path), dim).where(is_finite("label"))
     tests = statistics.chi_square_test(samples)
     return tests.withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE!r}D, 0D, p_value)"))
 

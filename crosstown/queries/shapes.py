@@ -49,7 +49,7 @@ def write_geojson_features(spark: SparkSession, data_dir: str, folder: str | Non
     members = geojson.read_grouped_members(spark, f"{folder}/tiles", geojson.FEATURES, _TILE_SCHEMA)
     written = features.validate_features(members.selectExpr("*", "member AS feature"), "member")
     return features.describe_geometries(written).selectExpr(
-        *_TILE, "pos", "to_json(id) AS id", "size(properties) AS n_properties", "geometry_type", "n_positions", "feature"
+        *_TILE, "pos", f"{features.ID_TEXT} AS id", "size(properties) AS n_properties", "geometry_type", "n_positions", "feature"
     )
 
 
@@ -129,5 +129,5 @@ def _shapes(spark: SparkSession, data_dir: str, table: str = "map_features") ->
 
 def _tiled(shapes: DataFrame) -> DataFrame:
     """Add the map tile of each shape's first position, and store the result for both exports."""
-    tiles = (f"int(floor({TILES_PER_DEGREE} * geometry.parts[0][0][0].{axis})) AS tile_{axis}" for axis in "xy")
+    tiles = (f"try_cast(floor({TILES_PER_DEGREE} * geometry.parts[0][0][0].{axis}) AS int) AS tile_{axis}" for axis in "xy")
     return store(shapes.selectExpr("*", *tiles)).frame

@@ -40,7 +40,7 @@ class Lookup(Stored):
     @property
     def join_side(self) -> DataFrame:
         """The table, set to be broadcast if it is small and to be shuffled if it is not."""
-        small = (self.measures["bytes"] or 0) <= BROADCAST_LIMIT_BYTES
+        small = self.measures["bytes"] <= BROADCAST_LIMIT_BYTES
         return self.frame.hint("broadcast" if small else "merge")
 
 
@@ -57,12 +57,20 @@ def store(frame: DataFrame, **measures: str) -> Stored:
 
 
 def store_lookup(frame: DataFrame, **measures: str) -> Lookup:
-    """Like `store`, for a table that others will be joined to."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    stored = store(frame, bytes=f"sum(16L + {row_bytes})", **measures)
+    """Like `store`, for a table that others will be joined to.
+
+    Besides measuring it, this lets Spark split a hot key of the join, which it cannot do while
+    one side comes straight out of an aggregation.
+    """
+    stored = store(frame, bytes=f"coalesce(sum({row_bytes(frame)}), 0)", **measures)
     return Lookup(stored.frame, stored.measures)
 
 
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for the bytes that a row of the table takes in memory."""
+    return " + ".join(["16L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)])
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"

@@ -1,5 +1,7 @@
 """Access to any file system that Spark itself can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def folders_holding(spark: SparkSession, glob: str, file_name: str) -> list[str]:
     """The sorted names of the folders that match `glob` and hold a file of the given name."""
     files, pattern = locate(spark, f"{glob}/{file_name}")

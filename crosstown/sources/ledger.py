@@ -6,7 +6,7 @@ a time may write to a folder; any number may read it.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstown.sources import filesystem
 
 COMPLETE = "_SUCCESS"
+ENTRY = "entry"
 DELIVERIES_PER_SNAPSHOT = 16
 
 
@@ -31,7 +32,7 @@ class Ledger:
         self.path = path
 
     def entries(self) -> list[Entry]:
-        folders = filesystem.folders_holding(self.spark, f"{self.path}/[0-9]*-*-*", COMPLETE)
+        folders = filesystem.folders_holding(self.spark, f"{filesystem.literal(self.path)}/{ENTRY}=*", COMPLETE)
         return [Entry(unquote(folder.split("-", 2)[2]), f"{self.path}/{folder}") for folder in folders]
 
     def __contains__(self, name: str) -> bool:
@@ -39,16 +40,24 @@ class Ledger:
 
     def record(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a new subfolder, and mark it complete."""
-        folder = f"{self.path}/{len(self.entries()):010d}-{uuid.uuid4().hex}-{quote(name, safe='')}"
+        folder = f"{self.path}/{ENTRY}={len(self.entries()):010d}-{uuid.uuid4().hex}-{quote(name, safe='')}"
         write(folder)
         filesystem.touch(self.spark, f"{folder}/{COMPLETE}")
 
+    def read(self, entries: list[Entry]) -> DataFrame:
+        """The Parquet rows in some of the entries."""
+        if not entries:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+        paths = (filesystem.literal(entry.path) for entry in entries)
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(ENTRY)
+
 
 class AppendedTable:
-    """A Parquet table that takes each named delivery of rows once."""
+    """A Parquet table that takes each named delivery of rows once, partitioned by the given columns."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
+        self._partition_by = partition_by
         self._deliveries = Ledger(spark, f"{path}/deliveries")
 
     def has(self, delivery: str) -> bool:
@@ -60,15 +69,10 @@ class AppendedTable:
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Store the rows, unless a delivery of this name is already in."""
         if not self.has(delivery):
-            self._deliveries.record(delivery, rows.write.parquet)
+            self._deliveries.record(delivery, rows.write.partitionBy(*self._partition_by).parquet)
 
     def read(self) -> DataFrame:
-        return self._read(self._deliveries.entries())
-
-    def _read(self, entries: list[Entry]) -> DataFrame:
-        if not entries:
-            raise FileNotFoundError(f"Nothing has been stored in {self._deliveries.path} yet.")
-        return self._spark.read.parquet(*(entry.path for entry in entries))
+        return self._deliveries.read(self._deliveries.entries())
 
 
 class FoldedTable(AppendedTable):
@@ -85,14 +89,19 @@ class FoldedTable(AppendedTable):
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         super().add(delivery, rows)
-        if len(self._live_entries()) > DELIVERIES_PER_SNAPSHOT:
-            self._snapshots.record(str(len(self._deliveries.entries())), self.read().write.parquet)
+        deliveries = len(self._deliveries.entries())
+        if deliveries - self._newest_snapshot()[1] >= DELIVERIES_PER_SNAPSHOT:
+            self._snapshots.record(str(deliveries), self.read().write.parquet)
 
     def read(self) -> DataFrame:
-        return self._fold(self._read(self._live_entries()))
-
-    def _live_entries(self) -> list[Entry]:
-        """The newest snapshot, named for the number of deliveries in it, and the deliveries since."""
+        snapshot, covered = self._newest_snapshot()
+        if not snapshot:
+            return self._fold(super().read())
+        rows = self._snapshots.read(snapshot)
+        since = self._deliveries.entries()[covered:]
+        return self._fold(rows.unionByName(self._deliveries.read(since))) if since else rows
+
+    def _newest_snapshot(self) -> tuple[list[Entry], int]:
+        """The newest snapshot, if any, and the number of deliveries in it, for which it is named."""
         newest = self._snapshots.entries()[-1:]
-        covered = int(newest[0].name) if newest else 0
-        return newest + self._deliveries.entries()[covered:]
+        return newest, int(newest[0].name) if newest else 0

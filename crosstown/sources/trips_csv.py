@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.operators.trips import RAW_COLUMNS
+from crosstown.sources import filesystem
 
 
 def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -18,7 +19,7 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     first = spark.read.text(path).where("trim(value) != ''").select("_metadata.file_path").first()
     if first is None:
         return spark.createDataFrame([], ", ".join(f"{name} string" for name in ["file", *RAW_COLUMNS]))
-    header = spark.read.csv(unquote(first.file_path), **options).schema
+    header = spark.read.csv(filesystem.literal(unquote(first.file_path)), **options).schema
     missing = [name for name in RAW_COLUMNS if name not in header.names]
     if missing:
         raise ValueError(f"The trip files in {path} lack the columns: {', '.join(missing)}")

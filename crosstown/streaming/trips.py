@@ -9,7 +9,7 @@ from crosstown.operators.frames import aggregate
 from crosstown.operators.ordering import with_sequence
 from crosstown.operators.sessions import SESSION_ORDER, with_dropoff_zone
 from crosstown.operators.zones import ZoneMap
-from crosstown.scratch import Stored, store
+from crosstown.scratch import Stored, store, store_lookup
 from crosstown.sources.ledger import AppendedTable, FoldedTable
 from crosstown.streaming.job import StreamJob
 
@@ -69,7 +69,7 @@ class ZoneWaitStats(StreamJob):
     def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
         super().__init__(path)
         self._zones = zones
-        self._trips = AppendedTable(spark, f"{path}/trips")
+        self._trips = AppendedTable(spark, f"{path}/trips", partition_by=["day"])
         self._day_ends = FoldedTable(spark, f"{path}/day_ends", _day_ends)
         self._sums = FoldedTable(spark, f"{path}/sums", lambda rows: aggregate(rows, ["zone"], **self._SUMS))
 
@@ -84,8 +84,9 @@ class ZoneWaitStats(StreamJob):
         # The sums go first: they must be worked out while the batch is not yet among the known trips.
         if not self._sums.has(delivery):
             self._sums.add(delivery, self._change(new))
-        self._trips.add(delivery, new.frame.sortWithinPartitions("day"))
-        self._day_ends.add(delivery, _day_ends(new.frame.selectExpr("*", "trip AS earliest", "trip AS latest")))
+        if new.rows:
+            self._trips.add(delivery, new.frame.hint("rebalance", "day"))
+            self._day_ends.add(delivery, _day_ends(new.frame.selectExpr("*", "trip AS earliest", "trip AS latest")))
 
     def stats(self) -> DataFrame:
         """Per `zone`: `n`, `avg_s` and `stddev_s`, as `sessions.zone_wait_stats` gives them."""
@@ -106,7 +107,7 @@ class ZoneWaitStats(StreamJob):
         )
 
     def _neighbours(self, new: Stored) -> DataFrame:
-        touched = new.frame.selectExpr("license AS new_license", "day AS new_day").distinct()
+        touched = store_lookup(new.frame.selectExpr("license AS new_license", "day AS new_day").distinct()).join_side
         same_license = F.expr("license <=> new_license")
         same_day = same_license & F.expr("day = new_day")
         recent = self._trips.read().where(F.col("day").isin(new.measures["days"])).join(touched, same_day, "left_semi")

@@ -49,7 +49,7 @@ def duck(data_dir):
 def as_if_large(spark, monkeypatch):
     """Send small inputs down the ways of large ones: no broadcasts, cut keys, many partitions."""
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(ordering, "MIN_BLOCK_BYTES", 1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

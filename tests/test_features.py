@@ -26,7 +26,7 @@ BAD_GEOMETRIES = [
     geometry("point", [1, 2]),
     geometry(["Point"], [1, 2]),
     {"type": "GeometryCollection", "geometries": [POINT]},
-    *(geometry("Point", value) for value in ([], [1], ["1", 2], [1, "2"], [1, None], [True, 2], [[1, 2]], "[1,2]", 1, [1, {}])),
+    *(geometry("Point", value) for value in ([], [1], ["1", 2], [1, "2"], [1, None], [1, "NaN"], [True, 2], [[1, 2]], "[1,2]", 1, [1, {}])),
     *(geometry("MultiPoint", value) for value in ([], [1, 2], [[1, 2], []], [[1, 2], None])),
     geometry("LineString", [[1, 2]]),
     geometry("MultiLineString", [[[0, 0], [1, 1]], []]),
@@ -55,6 +55,13 @@ def test_status(spark):
     assert_rows(features.validate_features(frame).select("text", "status"), expected)
 
 
+def test_a_long_document_is_never_skipped_silently(spark, monkeypatch):
+    monkeypatch.setattr(features, "LONG_DOCUMENT_BYTES", 10)
+    texts = spark.createDataFrame([(json.dumps(feature(POINT))[:-1],)], "feature_json string")
+    with pytest.raises(Exception, match="one member per line"):
+        features.validate_features(texts).collect()
+
+
 def test_properties_are_not_coerced(spark):
     cases = [
         ({"code": -7, "name": " é\"", "height": 3, "active": False}, (-7, ' é"', 3.0, False, None)),
@@ -88,7 +95,7 @@ def test_reading_keeps_positions_and_skips_the_unreadable(spark, tmp_path):
         cut_off='{"type":"FeatureCollection","features":[',
         empty="",
     )
-    assert_rows(geojson.read_geojson_features(spark, folder).selectExpr("pos", "to_json(id)"), [(0, '"a"'), (2, None), (0, "7")])
+    assert_rows(geojson.read_geojson_features(spark, folder).selectExpr("pos", features.ID_TEXT), [(0, '"a"'), (2, None), (0, "7")])
     found = geojson.read_geojson_geometries(spark, folder).select("pos", "geometry.type", "geometry.srid")
     assert_rows(found, [(1, "LineString", 4326), (0, "Point", 4326)])
 
@@ -104,7 +111,7 @@ def test_reading_keeps_positions_and_skips_the_unreadable(spark, tmp_path):
 
 def test_lines_make_a_round_trip(spark, tmp_path):
     originals = [feature(shape, note="a\nb", none=None, tags={"deep": [1, 2.5]}) | {"id": f"f{n}"} for n, shape in enumerate(EVERY_TYPE)]
-    originals.append(feature(POINT))
+    originals += [feature(POINT), feature(POINT) | {"id": None}]
     geojson.write_geojson_features(feature_table(spark, originals), f"{tmp_path}/once", order_by=["feature_pos"])
     geojson.write_geojson_features(geojson.read_geojson_features(spark, f"{tmp_path}/once", lines=True), f"{tmp_path}/twice")
     once, twice = (concatenated(tmp_path / name).splitlines() for name in ("once", "twice"))

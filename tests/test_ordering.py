@@ -57,7 +57,7 @@ def test_medians(skewed):
 
 
 def test_no_block_is_large_even_if_all_rows_are_equal(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("crosstown.operators.ordering.MAX_BLOCK_ROWS", 500)
+    monkeypatch.setattr("crosstown.operators.ordering.MAX_BLOCK_BYTES", 20_000)
     blocks, _ = cut_into_blocks(spark.range(8000).selectExpr("'hot' AS key", "7 AS time"), ["key"], ["time"])
     sizes = [row["count"] for row in blocks.groupBy("block").count().collect()]
     assert sum(sizes) == 8000

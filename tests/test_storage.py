@@ -46,7 +46,7 @@ def test_a_delivery_counts_once_and_only_when_complete(spark, tmp_path):
 
 
 def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger, "DELIVERIES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(ledger, "DELIVERIES_PER_SNAPSHOT", 5)
     table = ledger.FoldedTable(spark, str(tmp_path), lambda rows: aggregate(rows, ["id"], cnt="sum(cnt)"))
     for number in (1, 2, 3, 4, 5, 6, 1):
         table.add(f"day {number}", spark.range(number).selectExpr("id", "1L AS cnt"))

@@ -49,7 +49,7 @@ def test_each_record_is_parsed_once(spark):
 def test_strict_mode_stops_at_a_malformed_record(spark):
     assert topics.major_topics(records(spark, [citation("a")]), strict=True).good.count() == 1
     with pytest.raises(Exception, match="Malformed citation"):
-        topics.major_topics(records(spark, [citation("a"), "<a>"]), strict=True).good.count()
+        topics.topic_counts(topics.major_topics(records(spark, [citation("a"), "<a>"]), strict=True).good).count()
 
 
 def test_another_layout(spark):

@@ -54,7 +54,7 @@ def test_every_row_has_one_outcome(spark):
     assert_rows(trips.outcome_counts(parsed), zip(trips.OUTCOMES, [1, 1, 1, 2]))
     assert_rows(trips.outcome_counts(parsed.limit(0)), zip(trips.OUTCOMES, [0, 0, 0, 0]))
     with pytest.raises(Exception, match="Unparsable trip field: dropoff_datetime"):
-        trips.quarantine_trips(parsed, "fail").good.count()
+        trips.filter_duration(trips.quarantine_trips(parsed, "fail").good).count()
 
 
 def test_cleaning_parses_each_field_once(spark):
