@@ -28,7 +28,12 @@ ARGUMENTS = {
     "store": {"help": "folder for the stream's tables and progress"},
     "kind": {"choices": TRIP_STREAMS},
     "--dim": {"type": int, "required": True, "help": "number of components of a usable vector"},
-    "--override": {"type": json.loads, "action": "append", "default": [], "help": "parameters as JSON; may be repeated"},
+    "--override": {
+        "type": json.loads,
+        "action": "append",
+        "default": [],
+        "help": "parameters as JSON; may be repeated",
+    },
     "--threshold": {"type": float, "default": SIGNIFICANCE_THRESHOLD, "help": "score that a significant link exceeds"},
     "--strict": {"action": "store_true", "help": "stop at the first unreadable record"},
     "--every": {"help": "keep running, such as '1 minute'; by default, take what has arrived and stop"},
@@ -64,8 +69,13 @@ def score_texts(spark: SparkSession, table: str, model: str) -> Tables:
 def refit_vectors(spark: SparkSession, table: str, dim: int, override: list[dict]) -> Tables:
     """Fit logistic regression on vectors, refit it with overrides, and score the held-out rows."""
     refit = learning.refit_vector_classifier(spark, table, dim, *override)
-    settings = [(name, str(refit.base_parameters.get(name)), str(value)) for name, value in refit.refit_parameters.items()]
-    return {"parameters": spark.createDataFrame(settings, "name string, base string, refit string"), "scores": refit.scores}
+    settings = [
+        (name, str(refit.base_parameters.get(name)), str(value)) for name, value in refit.refit_parameters.items()
+    ]
+    return {
+        "parameters": spark.createDataFrame(settings, "name string, base string, refit string"),
+        "scores": refit.scores,
+    }
 
 
 def correlations(spark: SparkSession, table: str, dim: int) -> Tables:

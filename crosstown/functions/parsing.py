@@ -1,7 +1,7 @@
 """Strict readings of raw text fields, as SQL. A missing field reads as 0 and junk as null."""
 
 # The accepted spellings of a time (yyyy-MM-dd HH:mm:ss) and of a coordinate.
-TIME_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 NUMBER_PATTERN = r"^ *(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *\z"
 
 HOUR_MS = 3_600_000

@@ -59,7 +59,9 @@ def fit_text_classifier(texts: DataFrame, stages: Pipeline | None = None) -> Pip
     return PipelineModel([*featurizer.stages, fit_with_overrides(classifier, featurizer.transform(examples))])
 
 
-def fit_logistic(vectors: DataFrame, max_iter: int = MAX_ITERATIONS, reg_param: float = L2_STRENGTH) -> LogisticRegressionModel:
+def fit_logistic(
+    vectors: DataFrame, max_iter: int = MAX_ITERATIONS, reg_param: float = L2_STRENGTH
+) -> LogisticRegressionModel:
     """Fit `logistic` on `features` and `label`."""
     return fit_with_overrides(logistic(max_iter, reg_param), vectors)
 
@@ -71,8 +73,12 @@ def fit_with_overrides(
     merged = {estimator.getParam(name): value for override in overrides for name, value in override.items()}
     chosen = estimator.copy(merged)
     inputs = [chosen.getOrDefault(name) for name in ("featuresCol", "labelCol", "weightCol") if chosen.isDefined(name)]
+    label = chosen.getLabelCol()
     # MLlib reads its input twice before it caches it, so work out the features only once.
-    return chosen.fit(store(_as_ml_vectors(vectors).select(*inputs)).frame)
+    examples = store(_as_ml_vectors(vectors).select(*inputs), varied=f"min(`{label}`) < max(`{label}`)")
+    if not examples.measures["varied"]:
+        raise ValueError("Training needs examples of at least two labels.")
+    return chosen.fit(examples.frame)
 
 
 def score(model: Model, frame: DataFrame) -> DataFrame:

@@ -95,11 +95,12 @@ def approx_reach(graph: Graph, max_hops: int = 8) -> DataFrame:
     its neighbours at each hop (Boldi, Rosa and Vigna, "HyperANF", 2011).
     """
     arcs = _arcs(graph)
-    balls = aggregate(graph.vertices, ["id"], ball=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})")
+    balls = aggregate(graph.vertices, ["id"], ball=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})", grew="true")
     sizes = []
     for hop in range(1, max_hops + 1):
-        offers = balls.join(arcs, "id").selectExpr("target AS id", "ball")
-        balls = store(aggregate(offers, ["id"], ball="hll_union_agg(ball)")).frame
+        offers = balls.selectExpr("*", _ways("grew")).join(arcs, ["id", "moves"])
+        merged = aggregate(offers, ["target"], ball="hll_union_agg(ball)", before="max(ball) FILTER (WHERE NOT moves)")
+        balls = store(merged.selectExpr("target AS id", "ball", "ball != before AS grew")).frame
         sizes.append(balls.selectExpr(f"{hop} AS hop", "coalesce(sum(hll_sketch_estimate(ball)), 0) AS pairs"))
     # An estimate also holds for all later hops, so that noise cannot make the curve fall.
     onward = union_all(sizes).selectExpr(f"explode(sequence(hop, {max_hops})) AS hops", "pairs")
@@ -112,6 +113,11 @@ def _arcs(graph: Graph) -> DataFrame:
     return store_lookup(steps.unionByName(graph.vertices.selectExpr("id", "id AS target", "false AS moves"))).join_side
 
 
+def _ways(has_news: str) -> str:
+    """SQL that picks a row's arcs: it always stays in place, and also `moves` if it has news."""
+    return f"explode(if({has_news}, array(false, true), array(false))) AS moves"
+
+
 def _search(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Spread the seeds' bits until none moves. Gives the `sources` that first reach `id` at `dist`."""
     arcs = _arcs(graph)
@@ -142,7 +148,7 @@ def _hop(state: DataFrame, arcs: DataFrame, hop: int) -> DataFrame:
     """
     frontier = f"new_{hop}"
     own = [name for name in state.columns if name not in ("id", "word")]
-    sent = state.selectExpr("*", f"explode(if({frontier} = 0, array(false), array(false, true))) AS moves")
+    sent = state.selectExpr("*", _ways(f"{frontier} != 0"))
     received = aggregate(
         sent.join(arcs, ["id", "moves"]),
         ["target", "word"],

@@ -26,13 +26,23 @@ def crossing_routes(routes: DataFrame, edges: DataFrame, bounds: Box, cell_size:
         near = cells.join(borders, ["col", "row", *keys]).where(planar.segments_meet("a", "b"))
         return with_costly_columns(near.select(*_PAIR, "b").alias("route"), a=SEGMENT)
 
-    proper = routes.where(f"{is_finite(*ENDS)} AND (x1 != x2 OR y1 != y2)")
-    distinct = aggregate(proper.selectExpr(*(f"{not_null(name)} AS {name}" for name in ENDS)), ENDS, copies="count(1)")
-    pairs = store(_with_clear_cuts(contacts(distinct))).frame
+    pairs = store(_with_clear_cuts(contacts(_distinct_routes(routes, bounds)))).frame
     doubtful = contacts(pairs.where("NOT cuts"), "polygon")
     return pairs.where("cuts").select(*_PAIR).unionByName(_going_both_ways(doubtful))
 
 
+def _distinct_routes(routes: DataFrame, bounds: Box) -> DataFrame:
+    """Each route starts at its end nearer to the polygons, so that a far-off end costs no precision."""
+    first, second = (f"abs(x{end} - {bounds[0]!r}D) + abs(y{end} - {bounds[1]!r}D)" for end in (1, 2))
+    ends = [
+        f"{not_null(f'if({first} <= {second}, {axis}{end}, {axis}{3 - end})')} AS {axis}{end}"
+        for end in (1, 2)
+        for axis in "xy"
+    ]
+    proper = routes.where(f"{is_finite(*ENDS)} AND (x1 != x2 OR y1 != y2)")
+    return aggregate(proper.selectExpr(*ends), ENDS, copies="count(1)")
+
+
 def _with_clear_cuts(contacts: DataFrame) -> DataFrame:
     """Per pair: `cuts`, if the route only passes cleanly through edges, and first through just one.
 

@@ -42,10 +42,17 @@ def approx_frequent_pairs(baskets: DataFrame, support: float = 0.0002, error: fl
     )
     partial = aggregate(items, ["merge_group"], n="count(1)", sketch=f"approx_top_k_accumulate(item, {tracked})")
     # Grouped by a constant, since Spark cannot combine no sketches at all.
-    merged = aggregate(partial.selectExpr("*", "0 AS everything"), ["everything"], total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+    merged = aggregate(
+        partial.selectExpr("*", "0 AS everything"),
+        ["everything"],
+        total="sum(n)",
+        sketch=f"approx_top_k_combine(sketch, {tracked})",
+    )
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(f"count >= total * {support - error / 2!r}D")
         .selectExpr("split(item, ':', 2) AS parts", "count AS estimate")
-        .selectExpr("left(parts[1], int(parts[0])) AS topic_a", "substr(parts[1], int(parts[0]) + 1) AS topic_b", "estimate")
+        .selectExpr(
+            "left(parts[1], int(parts[0])) AS topic_a", "substr(parts[1], int(parts[0]) + 1) AS topic_b", "estimate"
+        )
     )

@@ -17,7 +17,8 @@ from crosstown.scratch import store
 CONTENT_COLUMNS = ["topics", "pmid", "title"]
 
 # The pairs of a basket with more topics than this are too many to leave to one task.
-WIDE_BASKET = 1000
+WIDE_BASKET = 500
+TOPICS_PER_RUN = 50
 
 
 def parse_citations(records: DataFrame, xml: str = "record", layout: CitationLayout = CitationLayout()) -> DataFrame:
@@ -56,24 +57,24 @@ def topic_pairs(baskets: DataFrame, spread_wide: bool = False) -> DataFrame:
     """Replace `topics` by each of its pairs once, `topic_a <= topic_b`.
 
     A topic pairs with itself if the basket holds it twice. Pairs are produced one topic at a time,
-    so memory grows with a basket's length, not its square. `spread_wide` shares the topics of very
-    wide baskets out among tasks, at the price of reading the baskets twice.
+    so memory grows with a basket's length, not its square. `spread_wide` shares very wide baskets
+    out among tasks in runs of topics, at the price of reading the baskets twice.
     """
     kept = [name for name in baskets.columns if name != "topics"]
-
-    def leading_topics(some: DataFrame) -> DataFrame:
-        ordered = some.selectExpr(*kept, "sort_array(topics) AS topics")
-        each = ordered.selectExpr("*", "posexplode(topics) AS (place, topic_a)")
-        return each.where("NOT topic_a <=> get(topics, place - 1)")
-
+    ordered = baskets.selectExpr(*kept, "sort_array(topics) AS topics")
+    runs = ordered.selectExpr("*", "0 AS run_start", "size(topics) AS run_length")
     if spread_wide:
+        wide = ordered.where(f"size(topics) > {WIDE_BASKET}").selectExpr(
+            "*", f"explode(sequence(0, size(topics) - 1, {TOPICS_PER_RUN})) AS run_start", f"{TOPICS_PER_RUN} AS run_length"
+        )
         cores = baskets.sparkSession.sparkContext.defaultParallelism
-        wide = leading_topics(baskets.where(f"size(topics) > {WIDE_BASKET}")).repartition(cores, "place")
-        leads = leading_topics(baskets.where(f"size(topics) <= {WIDE_BASKET}")).unionByName(wide)
-    else:
-        leads = leading_topics(baskets)
-    later = "array_distinct(slice(topics, place + 2, size(topics)))"
-    return leads.selectExpr(*kept, "topic_a", f"explode({later}) AS topic_b")
+        runs = runs.where(f"size(topics) <= {WIDE_BASKET}").unionByName(wide.repartition(cores, "run_start"))
+    later = "array_distinct(slice(topics, run_start + step + 2, size(topics)))"
+    return (
+        runs.selectExpr("*", "posexplode(slice(topics, run_start + 1, run_length)) AS (step, topic_a)")
+        .where("NOT topic_a <=> get(topics, run_start + step - 1)")
+        .selectExpr(*kept, "topic_a", f"explode({later}) AS topic_b")
+    )
 
 
 def topic_counts(baskets: DataFrame) -> DataFrame:
@@ -122,6 +123,12 @@ def with_hash_id(frame: DataFrame, column: str) -> DataFrame:
     return frame.withColumn("id", F.expr(hash_id(column)))
 
 
+def graph_edges(pairs: DataFrame) -> DataFrame:
+    """Pair counts as edges between topic ids: `src <= dst`, whatever the order of the names, and `cnt`."""
+    ids = pairs.selectExpr(f"{hash_id('topic_a')} AS id_a", f"{hash_id('topic_b')} AS id_b", "cnt")
+    return ids.selectExpr("least(id_a, id_b) AS src", "greatest(id_a, id_b) AS dst", "cnt")
+
+
 def sql_topic_views(baskets: DataFrame, query: str) -> DataFrame:
     """Answer SQL over four temporary views of the baskets.
 

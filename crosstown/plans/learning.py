@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,10 @@ def score_saved_model(model_path: str, texts: DataFrame) -> DataFrame:
     return classifiers.score_texts(load_model(texts.sparkSession, model_path), texts)
 
 
-def refit_saved_stages(stages_path: str, texts: DataFrame) -> DataFrame:
-    """Fit stored, unfitted stages on the labelled texts, and score all texts."""
+def refit_saved_stages(stages_path: str, texts: DataFrame) -> PipelineModel:
+    """Fit stored, unfitted stages on new labelled texts, with their parameters as they were saved."""
     stages = load_stages(texts.sparkSession, stages_path)
-    model = classifiers.fit_text_classifier(classifiers.training_rows(texts), stages)
-    return classifiers.score_texts(model, texts)
+    return classifiers.fit_text_classifier(classifiers.training_rows(texts), stages)
 
 
 def refit_vector_classifier(spark: SparkSession, vectors_path: str, dim: int, *overrides: Mapping[str, Any]) -> Refit:
@@ -90,5 +90,7 @@ def predict_commonest_topic(known: DataFrame, arrived: DataFrame) -> DataFrame:
 def predict_long_waits(waits: DataFrame, long_wait_seconds: int = LONG_WAIT_SECONDS) -> DataFrame:
     """Per drop-off `zone` and `hour`: its `n` positive waits, `n_long` long ones, and the fitted `probability`."""
     categories = ["zone", "hour"]
-    groups = aggregate(hourly_waits(waits), categories, n="count(1)", n_long=f"count_if(seconds > {long_wait_seconds:d})")
+    groups = aggregate(
+        hourly_waits(waits), categories, n="count(1)", n_long=f"count_if(seconds > {long_wait_seconds:d})"
+    )
     return classifiers.fit_group_rates(groups, categories, "n", "n_long")

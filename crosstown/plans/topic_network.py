@@ -53,7 +53,9 @@ def _metrics(network: TopicNetwork, paths: LandmarkPaths, malformed: DataFrame)
         rows += [
             _measure(graph.edges, f"{name}_", edges="count(1)"),
             _measure(sizes, f"{name}_", components="count(1)", largest_component="max(size)"),
-            _measure(degrees(graph), f"{name}_degree_", mean="avg(degree)", stddev="stddev_pop(degree)", max="max(degree)"),
+            _measure(
+                degrees(graph), f"{name}_degree_", mean="avg(degree)", stddev="stddev_pop(degree)", max="max(degree)"
+            ),
         ]
     return union_all(rows)
 

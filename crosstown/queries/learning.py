@@ -8,7 +8,7 @@ from crosstown.operators.topics import major_topics
 from crosstown.operators.vectors import usable_vectors
 from crosstown.plans import learning
 from crosstown.queries.topics import baskets
-from crosstown.scratch import scratch_path
+from crosstown.scratch import scratch_path, store_lookup
 from crosstown.sources.models import save_model
 from crosstown.sources.tables import read_table, spread, table_path
 from crosstown.sources.xml import cut_xml_records
@@ -62,9 +62,9 @@ def refit_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     stages_path = scratch_path(spark, "stages")
     save_model(spark, classifiers.text_classifier(), stages_path)
     documents = spread(read_table(spark, data_dir, "documents")).select("doc_id", "text").where("text IS NOT NULL")
-    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
-    labelled = documents.join(labels, "doc_id", "left")
-    return learning.refit_saved_stages(stages_path, labelled).select("doc_id", *_SCORES)
+    labels = store_lookup(read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")).join_side
+    model = learning.refit_saved_stages(stages_path, documents.join(labels, "doc_id"))
+    return classifiers.score(model, documents).join(labels, "doc_id", "left").select("doc_id", *_SCORES)
 
 
 def citation_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,9 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the same regression under the merged `REFIT_OVERRIDES`."""
     training = classifiers.training_rows(_vectors(spark, data_dir))
-    return classifiers.coefficients(spark, classifiers.fit_with_overrides(classifiers.logistic(), training, *REFIT_OVERRIDES))
+    return classifiers.coefficients(
+        spark, classifiers.fit_with_overrides(classifiers.logistic(), training, *REFIT_OVERRIDES)
+    )
 
 
 def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_classifier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, refit with the merged `REFIT_OVERRIDES`, and score the held-out vectors."""
-    refit = learning.refit_vector_classifier(spark, table_path(data_dir, "feature_vectors"), FEATURE_DIM, *REFIT_OVERRIDES)
+    refit = learning.refit_vector_classifier(
+        spark, table_path(data_dir, "feature_vectors"), FEATURE_DIM, *REFIT_OVERRIDES
+    )
     return refit.scores.select("vector_id", "label", "my_probability", "prediction")
 
 

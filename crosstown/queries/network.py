@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstown.operators import topics
 from crosstown.operators.frames import aggregate, summarize
 from crosstown.operators.graph import components, paths, structure
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD, TopicNetwork
-from crosstown.operators.topics import tally, with_hash_id
-from crosstown.queries.topics import baskets, topic_counts
+from crosstown.queries.topics import baskets, cooccurrence_counts, topic_counts
 
 SWEEP_THRESHOLDS = (3.84, SIGNIFICANCE_THRESHOLD, 100.0, 500.0)
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic with its stable 64-bit id."""
-    return with_hash_id(topic_counts(spark, data_dir).select("topic"), "topic")
+    return topics.with_hash_id(topic_counts(spark, data_dir).select("topic"), "topic")
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted edge list, by topic id."""
-    return _network(spark, data_dir).scored_pairs.select("src", "dst", "cnt")
+    return topics.graph_edges(cooccurrence_counts(spark, data_dir))
 
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _network(spark: SparkSession, data_dir: str) -> TopicNetwork:
-    return TopicNetwork(tally(baskets(spark, data_dir)))
+    return TopicNetwork(topics.tally(baskets(spark, data_dir)))
 
 
 def _paths(spark: SparkSession, data_dir: str) -> paths.LandmarkPaths:

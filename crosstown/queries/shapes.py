@@ -20,7 +20,10 @@ _TILE_SCHEMA = "tile_x int, tile_y int"
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored features are readable, and why the others are not."""
-    tables = {name: _rows(spark, data_dir, name).selectExpr(f"{key} AS row_id", "feature_json") for name, key in KEY_COLUMNS.items()}
+    tables = {
+        name: _rows(spark, data_dir, name).selectExpr(f"{key} AS row_id", "feature_json")
+        for name, key in KEY_COLUMNS.items()
+    }
     return features.validate_features(stack("source", tables)).select("source", "row_id", "status")
 
 
@@ -32,7 +35,9 @@ def feature_properties(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def feature_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planar area of every map feature."""
-    return features.with_area(_features(spark, data_dir)).selectExpr("feature_id", "geometry.type AS geometry_type", "area")
+    return features.with_area(_features(spark, data_dir)).selectExpr(
+        "feature_id", "geometry.type AS geometry_type", "area"
+    )
 
 
 def service_area_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,9 @@ def write_geojson_geometries(spark: SparkSession, data_dir: str, folder: str | N
 
 def contains_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map features that each service area contains."""
-    return joins.contains_join(_shapes(spark, data_dir, "service_areas"), _shapes(spark, data_dir)).toDF("area_id", "feature_id")
+    return joins.contains_join(
+        _shapes(spark, data_dir, "service_areas"), _shapes(spark, data_dir)
+    ).toDF("area_id", "feature_id")
 
 
 def within_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +136,7 @@ def _shapes(spark: SparkSession, data_dir: str, table: str = "map_features") ->
 
 def _tiled(shapes: DataFrame) -> DataFrame:
     """Add the map tile of each shape's first position, and store the result for both exports."""
-    tiles = (f"try_cast(floor({TILES_PER_DEGREE} * geometry.parts[0][0][0].{axis}) AS int) AS tile_{axis}" for axis in "xy")
+    tiles = (
+        f"try_cast(floor({TILES_PER_DEGREE} * geometry.parts[0][0][0].{axis}) AS int) AS tile_{axis}" for axis in "xy"
+    )
     return store(shapes.selectExpr("*", *tiles)).frame

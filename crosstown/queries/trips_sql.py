@@ -11,7 +11,7 @@ _COORDINATES = {
     "dropoff_latitude": "dropoff_y",
 }
 _TIME = """CASE WHEN coalesce({0}, '') = '' THEN 0
-    WHEN strftime(try_strptime({0}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {0}
+    WHEN strftime(try_strptime({0}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {0} AND {0} > '0001'
     THEN epoch_ms(try_strptime({0}, '%Y-%m-%d %H:%M:%S')) END AS {1}"""
 _COORDINATE = r"""CASE WHEN coalesce({0}, '') = '' THEN 0
     WHEN regexp_full_match({0}, ' *([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN) *')

@@ -1,14 +1,28 @@
 """Access to any file system that Spark itself can reach."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class _Matches(Sequence[str]):
+    """Paths that stay in the JVM until they are asked for, as a long listing is slow to bring over."""
+
+    def __init__(self, statuses: Sequence[JavaObject]):
+        self._statuses = statuses
+
+    def __len__(self) -> int:
+        return len(self._statuses)
+
+    def __getitem__(self, index: int) -> str:
+        return self._statuses[index].getPath().toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,10 +31,15 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def folders_holding(spark: SparkSession, glob: str, file_name: str) -> list[str]:
-    """The sorted names of the folders that match `glob` and hold a file of the given name."""
-    files, pattern = locate(spark, f"{glob}/{file_name}")
-    return sorted(hit.getPath().getParent().getName() for hit in files.globStatus(pattern) or [])
+def glob(spark: SparkSession, pattern: str) -> Sequence[str]:
+    """The paths that match a pattern, sorted."""
+    files, location = locate(spark, pattern)
+    return _Matches(files.globStatus(location) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    return files.exists(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:

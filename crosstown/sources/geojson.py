@@ -51,12 +51,16 @@ def read_geojson_geometries(spark: SparkSession, path: str, strict: bool = False
     return parsed.where("geometry IS NOT NULL")
 
 
-def write_geojson_features(frame: DataFrame, path: str, group_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
+def write_geojson_features(
+    frame: DataFrame, path: str, group_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> None:
     """Write `id`, `properties` and `geometry` as one Feature per line, or one collection per group."""
     _write(frame, features.feature_json(), path, FEATURES, group_by, order_by)
 
 
-def write_geojson_geometries(frame: DataFrame, path: str, group_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
+def write_geojson_geometries(
+    frame: DataFrame, path: str, group_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> None:
     """Write `geometry` as one bare geometry per line, or one collection per group."""
     _write(frame, features.geometry_json(), path, GEOMETRIES, group_by, order_by)
 
@@ -91,7 +95,9 @@ def _read_members(spark: SparkSession, path: str, kind: Collection, strict: bool
     return listed.selectExpr("file", "posexplode(coalesce(members, array())) AS (pos, json)")
 
 
-def _write(frame: DataFrame, member: str, path: str, kind: Collection, keys: Sequence[str], order: Sequence[str]) -> None:
+def _write(
+    frame: DataFrame, member: str, path: str, kind: Collection, keys: Sequence[str], order: Sequence[str]
+) -> None:
     """Write one member per line, with each group in a folder of its own, wrapped as a collection.
 
     Lines stream to the file, so no group is held in memory. A group is one file, unless it is too

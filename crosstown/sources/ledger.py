@@ -7,79 +7,87 @@ a time may write to a folder; any number may read it.
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.sources import filesystem
 
-COMPLETE = "_SUCCESS"
-ENTRY = "entry"
 DELIVERIES_PER_SNAPSHOT = 16
 
-
-class Entry(NamedTuple):
-    name: str
-    path: str
+_COMPLETE = "_SUCCESS"
+_ENTRY = "entry"
 
 
 class Ledger:
-    """The completed subfolders of a folder, in the order in which they were written."""
+    """The subfolders `entry=<position>-<random>@<name>` of a folder, in the order of their writing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._pattern = f"{filesystem.literal(path)}/{_ENTRY}=*"
 
-    def entries(self) -> list[Entry]:
-        folders = filesystem.folders_holding(self.spark, f"{filesystem.literal(self.path)}/{ENTRY}=*", COMPLETE)
-        return [Entry(unquote(folder.split("-", 2)[2]), f"{self.path}/{folder}") for folder in folders]
+    def __len__(self) -> int:
+        """The number of attempts so far, complete or not."""
+        return len(filesystem.glob(self.spark, self._pattern))
 
     def __contains__(self, name: str) -> bool:
-        return any(entry.name == name for entry in self.entries())
+        return bool(filesystem.glob(self.spark, f"{self._pattern}@{quote(name, safe='')}/{_COMPLETE}"))
 
     def record(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a new subfolder, and mark it complete."""
-        folder = f"{self.path}/{ENTRY}={len(self.entries()):010d}-{uuid.uuid4().hex}-{quote(name, safe='')}"
+        folder = f"{self.path}/{_ENTRY}={len(self):010d}-{uuid.uuid4().hex}@{quote(name, safe='')}"
         write(folder)
-        filesystem.touch(self.spark, f"{folder}/{COMPLETE}")
+        filesystem.touch(self.spark, f"{folder}/{_COMPLETE}")
+
+    def folders(self, start: int = 0) -> list[str]:
+        """The complete subfolders, leaving out the first `start` attempts."""
+        attempts = filesystem.glob(self.spark, self._pattern)
+        return list(filter(self._is_complete, (attempts[n] for n in range(start, len(attempts)))))
+
+    def newest(self) -> str | None:
+        """The last complete subfolder."""
+        return next(filter(self._is_complete, reversed(filesystem.glob(self.spark, self._pattern))), None)
 
-    def read(self, entries: list[Entry]) -> DataFrame:
-        """The Parquet rows in some of the entries."""
-        if not entries:
+    def read(self, folders: Sequence[str]) -> DataFrame:
+        """The Parquet rows in some of the subfolders."""
+        if not folders:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        paths = (filesystem.literal(entry.path) for entry in entries)
-        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(ENTRY)
+        reader = self.spark.read.option("basePath", self.path)
+        return reader.parquet(*map(filesystem.literal, folders)).drop(_ENTRY)
+
+    def _is_complete(self, folder: str) -> bool:
+        return filesystem.exists(self.spark, f"{folder}/{_COMPLETE}")
 
 
 class AppendedTable:
     """A Parquet table that takes each named delivery of rows once, partitioned by the given columns."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._spark = spark
-        self._partition_by = partition_by
+        self._partition_by = list(partition_by)
         self._deliveries = Ledger(spark, f"{path}/deliveries")
 
     def has(self, delivery: str) -> bool:
         return delivery in self._deliveries
 
     def is_empty(self) -> bool:
-        return not self._deliveries.entries()
+        return self._deliveries.newest() is None
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Store the rows, unless a delivery of this name is already in."""
         if not self.has(delivery):
-            self._deliveries.record(delivery, rows.write.partitionBy(*self._partition_by).parquet)
+            self._deliveries.record(delivery, rows.write.partitionBy(self._partition_by).parquet)
 
     def read(self) -> DataFrame:
-        return self._deliveries.read(self._deliveries.entries())
+        return self._deliveries.read(self._deliveries.folders())
 
 
 class FoldedTable(AppendedTable):
     """A table whose content is a fold of its deliveries, such as their sums or latest versions.
 
     `fold` must keep the schema and may be applied to its own output. Adding costs only the new
-    rows. Now and then the fold so far is kept as a snapshot, so a read covers few deliveries.
+    rows. Now and then the fold so far is kept as a snapshot, named for the position that it reaches,
+    so a read covers few deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
@@ -89,19 +97,18 @@ class FoldedTable(AppendedTable):
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         super().add(delivery, rows)
-        deliveries = len(self._deliveries.entries())
-        if deliveries - self._newest_snapshot()[1] >= DELIVERIES_PER_SNAPSHOT:
-            self._snapshots.record(str(deliveries), self.read().write.parquet)
+        position = len(self._deliveries)
+        if position - _reach(self._snapshots.newest()) >= DELIVERIES_PER_SNAPSHOT:
+            self._snapshots.record(str(position), self.read().write.parquet)
 
     def read(self) -> DataFrame:
-        snapshot, covered = self._newest_snapshot()
-        if not snapshot:
+        snapshot = self._snapshots.newest()
+        if snapshot is None:
             return self._fold(super().read())
-        rows = self._snapshots.read(snapshot)
-        since = self._deliveries.entries()[covered:]
+        rows = self._snapshots.read([snapshot])
+        since = self._deliveries.folders(_reach(snapshot))
         return self._fold(rows.unionByName(self._deliveries.read(since))) if since else rows
 
-    def _newest_snapshot(self) -> tuple[list[Entry], int]:
-        """The newest snapshot, if any, and the number of deliveries in it, for which it is named."""
-        newest = self._snapshots.entries()[-1:]
-        return newest, int(newest[0].name) if newest else 0
+
+def _reach(snapshot: str | None) -> int:
+    return int(snapshot.rpartition("@")[2]) if snapshot else 0

@@ -27,5 +27,4 @@ def load_stages(spark: SparkSession, path: str) -> Pipeline:
 
 
 def _current(spark: SparkSession, path: str) -> str:
-    versions = Ledger(spark, path).entries()
-    return versions[-1].path if versions else path
+    return Ledger(spark, path).newest() or path

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstown.operators.frames import aggregate
+from crosstown.scratch import store_lookup
 
 # Larger files are read in splits by many tasks, unless they are compressed.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -16,11 +17,11 @@ def read_xml_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
     A record runs from `<tag ` (with the space) through the next `</tag>`. Matching is textual, so a
     record need not be well-formed. A start that no end follows in its file gives nothing.
     """
-    in_splits = F.expr(f"_metadata.file_size > {WHOLE_FILE_BYTES} AND _metadata.file_name NOT RLIKE r'{COMPRESSED_NAME}'")
+    in_splits = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     whole = spark.read.text(path, wholetext=True).where(~in_splits)
     records = cut_xml_records(whole.selectExpr("_metadata.file_path AS file", "value"), "value", tag)
     large = spark.read.text(path, lineSep=f"</{tag}>").where(in_splits)
-    return records.unionByName(_from_start_tag(_closed_stretches(large, tag), tag))
+    return records if large.isEmpty() else records.unionByName(_from_start_tag(_closed_stretches(large, tag), tag))
 
 
 def cut_xml_records(files: DataFrame, text: str, tag: str) -> DataFrame:
@@ -51,6 +52,8 @@ def _closed_stretches(lines: DataFrame, tag: str) -> DataFrame:
         "value AS stretch",
     )
     end_bytes = len(f"</{tag}>".encode())
-    files = aggregate(numbered, ["file", "file_size"], place="max(place)", closed_size=f"sum(octet_length(stretch) + {end_bytes}L)")
-    tails = files.where("closed_size > file_size").select("file", "place")
-    return numbered.join(tails, ["file", "place"], "left_anti").select("file", "stretch")
+    files = aggregate(
+        numbered, ["file", "file_size"], place="max(place)", closed_size=f"sum(octet_length(stretch) + {end_bytes}L)"
+    )
+    tails = store_lookup(files.where("closed_size > file_size").select("file", "place"))
+    return numbered.join(tails.join_side, ["file", "place"], "left_anti").select("file", "stretch")

@@ -22,7 +22,9 @@ class CooccurrenceCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, layout: CitationLayout = CitationLayout()):
         super().__init__(path)
         self._layout = layout
-        self.counts = FoldedTable(spark, f"{path}/counts", lambda rows: aggregate(rows, ["topic_a", "topic_b"], cnt="sum(cnt)"))
+        self.counts = FoldedTable(
+            spark, f"{path}/counts", lambda rows: aggregate(rows, ["topic_a", "topic_b"], cnt="sum(cnt)")
+        )
         self.malformed = AppendedTable(spark, f"{path}/malformed")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

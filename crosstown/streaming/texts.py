@@ -19,7 +19,9 @@ class TextScoring:
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; see `start_stream`."""
         scores = score_texts(self._model, stream.where("text IS NOT NULL")).drop("text")
-        return start_stream(scores.writeStream.format("parquet").option("path", f"{self._path}/scores"), self._path, every)
+        return start_stream(
+            scores.writeStream.format("parquet").option("path", f"{self._path}/scores"), self._path, every
+        )
 
     def scores(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._path}/scores")

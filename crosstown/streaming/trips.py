@@ -1,5 +1,9 @@
 """Jobs on a stream of raw trip rows. No row is ever too late, so none of them has a watermark."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from crosstown.streaming.job import StreamJob
 
 
 class TripIngest(StreamJob):
-    """Stores each `trip_id` once: in `clean`, typed and with its zone, or raw in `quarantine`."""
+    """Stores each `trip_id` once: in `clean`, typed and with its zone, or raw in `quarantine`.
+
+    The ids seen so far are the stream's state, so run it on RocksDB, as `build_session` does.
+    """
 
     def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
         super().__init__(path)
@@ -24,7 +31,7 @@ class TripIngest(StreamJob):
         self.quarantine = AppendedTable(spark, f"{path}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["trip_id"])
+        return stream.mapInArrow(_without_local_copies, stream.schema).dropDuplicates(["trip_id"])
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         judged = store(trips.with_outcome(trips.parse_trips(rows))).frame
@@ -93,7 +100,9 @@ class ZoneWaitStats(StreamJob):
         # Centre on the whole part of the mean in exact arithmetic before going to doubles.
         centred = self._sums.read().where("n > 0").selectExpr("*", "total div n AS centre", "total % n AS rest")
         spread = "double(squares - centre * (total + rest)) - power(rest, 2) / n"
-        return centred.selectExpr("zone", "n", "double(total) / n AS avg_s", f"sqrt(try_divide({spread}, n - 1)) AS stddev_s")
+        return centred.selectExpr(
+            "zone", "n", "double(total) / n AS avg_s", f"sqrt(try_divide({spread}, n - 1)) AS stddev_s"
+        )
 
     def _change(self, new: Stored) -> DataFrame:
         timelines = new.frame.selectExpr("license", "trip.*", "1 AS sign")
@@ -101,9 +110,13 @@ class ZoneWaitStats(StreamJob):
             known = self._neighbours(new).selectExpr("license", "trip.*", "explode(array(1, -1)) AS sign")
             timelines = timelines.unionByName(known)
         ordered = with_sequence(timelines, ["sign", "license"], SESSION_ORDER, following=["pickup_ms"])
-        waits = ordered.selectExpr("zone", "sign", "CAST((next_pickup_ms - dropoff_ms) div 1000 AS decimal(38)) AS seconds")
+        waits = ordered.selectExpr(
+            "zone", "sign", "CAST((next_pickup_ms - dropoff_ms) div 1000 AS decimal(38)) AS seconds"
+        )
         return aggregate(
-            waits.where("seconds > 0"), ["zone"], n="sum(sign)", total="sum(sign * seconds)", squares="sum(sign * seconds * seconds)"
+            waits.where(
+                "seconds > 0"
+            ), ["zone"], n="sum(sign)", total="sum(sign * seconds)", squares="sum(sign * seconds * seconds)"
         )
 
     def _neighbours(self, new: Stored) -> DataFrame:
@@ -116,5 +129,11 @@ class ZoneWaitStats(StreamJob):
         return recent.select("license", "trip").unionByName(ends)
 
 
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats within each Arrow batch, so that a flood of one trip does not all go to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["trip_id"], return_index=True)[1])
+
+
 def _day_ends(rows: DataFrame) -> DataFrame:
     return aggregate(rows, ["license", "day"], earliest="min(earliest)", latest="max(latest)")

@@ -32,7 +32,9 @@ class Shape:
         self.points = [tuple(point) for path in self.paths for point in path]
         xs, ys = zip(*self.points)
         self.box = (min(xs), min(ys), max(xs), max(ys))
-        self.segments = [(tuple(p), tuple(q)) for path in self.paths for p, q in pairwise(path if self.dim else path * 2)]
+        self.segments = [
+            (tuple(p), tuple(q)) for path in self.paths for p, q in pairwise(path if self.dim else path * 2)
+        ]
         ends = Counter(tuple(path[end]) for path in self.paths for end in (0, -1))
         self.ends = {point for point, count in ends.items() if count % 2}
 

@@ -67,7 +67,9 @@ def chi_square_tail(statistic, dof):
     if dof == 0 or half == 0:
         return 1.0
     powers = np.arange(dof % 2 / 2, dof / 2)
-    return dof % 2 * math.erfc(half**0.5) + sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in powers)
+    return dof % 2 * math.erfc(half**0.5) + sum(
+        math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in powers
+    )
 
 
 def independence(values, labels):

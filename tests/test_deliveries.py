@@ -40,7 +40,11 @@ def stop_before_writing(table):
 @pytest.fixture(scope="module")
 def zones(spark):
     west, east = (geometry("Polygon", [box(x, 0, x + 2, 2)]) for x in (0, 2))
-    return ZoneMap(zone_table(feature_table(spark, [feature(west, boroughCode=1, borough="W"), feature(east, boroughCode=2, borough="E")])))
+    return ZoneMap(
+        zone_table(
+            feature_table(spark, [feature(west, boroughCode=1, borough="W"), feature(east, boroughCode=2, borough="E")])
+        )
+    )
 
 
 def trip_deliveries():
@@ -51,7 +55,9 @@ def trip_deliveries():
         pickup = datetime(2023, 3, 1) + timedelta(minutes=30 * generator.randrange(900))
         dropoff = pickup + timedelta(minutes=generator.choice([5, 20, 90, 600]))
         licence = generator.choice([None, "fleet", "fleet", f"cab {generator.randrange(12)}"])
-        return number, licence, str(pickup), str(dropoff), "1", "1", generator.choice("11335") if number % 20 else "junk", generator.choice("1111111110")
+        return number, licence, str(pickup), str(
+            dropoff
+        ), "1", "1", generator.choice("11335") if number % 20 else "junk", generator.choice("1111111110")
 
     made = [trip(number) for number in range(400)]
     return [made[:200] + made[:20], made[200:390] + made[10:40], made[390:]]
@@ -86,7 +92,9 @@ def test_zone_hourly_counts(spark, tmp_path, zones):
 
 def test_zone_wait_stats(spark, tmp_path, zones):
     job = ZoneWaitStats(spark, f"{tmp_path}/store", zones)
-    zoned = sessions.with_dropoff_zone(trips.clean_trips(feed_trips(spark, job, f"{tmp_path}/inbox", "day_ends")), zones)
+    zoned = sessions.with_dropoff_zone(
+        trips.clean_trips(feed_trips(spark, job, f"{tmp_path}/inbox", "day_ends")), zones
+    )
     assert_rows(job.stats(), rows(sessions.zone_wait_stats(sessions.trip_waits(sessions.sessionize(zoned)))))
 
 
@@ -105,7 +113,10 @@ def test_cooccurrence_counts(spark, tmp_path):
 
 
 def test_text_scoring(spark, tmp_path):
-    texts = spark.createDataFrame([(1, "good day", 1.0), (2, "bad day", 0.0), (3, None, 0.0), (4, "GOOD", None)], "id long, text string, label double")
+    texts = spark.createDataFrame(
+        [(1, "good day", 1.0), (2, "bad day", 0.0), (3, None, 0.0), (4, "GOOD", None)],
+        "id long, text string, label double",
+    )
     model = classifiers.fit_text_classifier(classifiers.training_rows(texts))
     save_model(spark, model, f"{tmp_path}/model")
     for delivery in ("id <= 1", "id > 1", "false"):
@@ -117,7 +128,9 @@ def test_text_scoring(spark, tmp_path):
 
 def test_topic_counts_take_each_file_once(spark, tmp_path):
     def files(*numbered):
-        return spark.createDataFrame([(key, citation(*basket) + BROKEN) for key, basket in numbered], "file_id long, file_text string")
+        return spark.createDataFrame(
+            [(key, citation(*basket) + BROKEN) for key, basket in numbered], "file_id long, file_text string"
+        )
 
     store = TopicCountStore(spark, f"{tmp_path}/counts")
     base = spark.createDataFrame([(citation(*basket),) for basket in ("ab", "", "cd")], "record string")
@@ -129,7 +142,10 @@ def test_topic_counts_take_each_file_once(spark, tmp_path):
     store.merge_files(files((3, "abb")))
     store.add_records("base", base)
     exact = Network(["ab", "", "cd", "abb", "e", "abb"])
-    assert_rows(store.network(threshold=-1).significant_pairs(), [(*pair, n, exact.scores[pair]) for pair, n in exact.pairs.items()])
+    assert_rows(
+        store.network(threshold=-1).significant_pairs(),
+        [(*pair, n, exact.scores[pair]) for pair, n in exact.pairs.items()],
+    )
 
 
 @pytest.mark.parametrize("order", ["abca", "cba"])

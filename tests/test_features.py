@@ -26,27 +26,55 @@ BAD_GEOMETRIES = [
     geometry("point", [1, 2]),
     geometry(["Point"], [1, 2]),
     {"type": "GeometryCollection", "geometries": [POINT]},
-    *(geometry("Point", value) for value in ([], [1], ["1", 2], [1, "2"], [1, None], [1, "NaN"], [True, 2], [[1, 2]], "[1,2]", 1, [1, {}])),
+    *(
+        geometry("Point", value)
+        for value in ([], [1], ["1", 2], [1, "2"], [1, None], [1, "NaN"], [True, 2], [[1, 2]], "[1,2]", 1, [1, {}])
+    ),
     *(geometry("MultiPoint", value) for value in ([], [1, 2], [[1, 2], []], [[1, 2], None])),
     geometry("LineString", [[1, 2]]),
     geometry("MultiLineString", [[[0, 0], [1, 1]], []]),
-    *(geometry("Polygon", value) for value in ([], [[]], [box(0, 0, 1, 1)[:-1]], [[[0, 0], [1, 1], [0, 0]]], box(0, 0, 1, 1))),
+    *(
+        geometry("Polygon", value)
+        for value in ([], [[]], [box(0, 0, 1, 1)[:-1]], [[[0, 0], [1, 1], [0, 0]]], box(0, 0, 1, 1))
+    ),
     *(geometry("MultiPolygon", value) for value in ([], [[]], [[box(0, 0, 1, 1)], None])),
 ]
 
 
 def write(folder, **documents):
     for name, document in documents.items():
-        (folder / f"{name}.geojson").write_text(document if isinstance(document, str) else json.dumps(document, indent=1))
+        (folder / f"{name}.geojson").write_text(
+            document if isinstance(document, str) else json.dumps(document, indent=1)
+        )
     return str(folder)
 
 
 def test_status(spark):
     whole = json.dumps(feature(POINT))
-    readable = [*EVERY_TYPE, geometry("Point", [1, 2, 3]), geometry("Point", [1, 2, None]), geometry("Point", [1, 2, "high"])]
+    readable = [
+        *EVERY_TYPE,
+        geometry("Point", [1, 2, 3]),
+        geometry("Point", [1, 2, None]),
+        geometry("Point", [1, 2, "high"]),
+    ]
     cases = {
-        "ok": [f"\n {whole} \n", json.dumps({"properties": {}, "geometry": POINT}), *(json.dumps(feature(g)) for g in readable)],
-        "bad_json": [None, "", "null", "[]", "7", whole[:-1], whole + "}", whole + "]", f"{whole},{whole}", whole.replace('"', "'")],
+        "ok": [
+            f"\n {whole} \n",
+            json.dumps({"properties": {}, "geometry": POINT}),
+            *(json.dumps(feature(g)) for g in readable),
+        ],
+        "bad_json": [
+            None,
+            "",
+            "null",
+            "[]",
+            "7",
+            whole[:-1],
+            whole + "}",
+            whole + "]",
+            f"{whole},{whole}",
+            whole.replace('"', "'"),
+        ],
         "bad_properties": ["{}", *(json.dumps({"properties": value, "geometry": POINT}) for value in (None, [], "{}"))],
         "bad_geometry": ['{"properties":{}}', *(json.dumps(feature(shape)) for shape in BAD_GEOMETRIES)],
     }
@@ -87,7 +115,9 @@ def test_areas_and_descriptions(spark):
 def test_reading_keeps_positions_and_skips_the_unreadable(spark, tmp_path):
     folder = write(
         tmp_path,
-        features={"type": "FeatureCollection", "features": [feature(POINT) | {"id": "a"}, None, feature(POINT) | {"id": None}]},
+        features={
+            "type": "FeatureCollection", "features": [feature(POINT) | {"id": "a"}, None, feature(POINT) | {"id": None}]
+        },
         single=feature(POINT) | {"id": 7},
         geometries={"type": "GeometryCollection", "geometries": [None, EVERY_TYPE[2]]},
         bare=POINT,
@@ -95,7 +125,10 @@ def test_reading_keeps_positions_and_skips_the_unreadable(spark, tmp_path):
         cut_off='{"type":"FeatureCollection","features":[',
         empty="",
     )
-    assert_rows(geojson.read_geojson_features(spark, folder).selectExpr("pos", features.ID_TEXT), [(0, '"a"'), (2, None), (0, "7")])
+    assert_rows(
+        geojson.read_geojson_features(spark, folder).selectExpr("pos", features.ID_TEXT),
+        [(0, '"a"'), (2, None), (0, "7")],
+    )
     found = geojson.read_geojson_geometries(spark, folder).select("pos", "geometry.type", "geometry.srid")
     assert_rows(found, [(1, "LineString", 4326), (0, "Point", 4326)])
 
@@ -110,10 +143,15 @@ def test_reading_keeps_positions_and_skips_the_unreadable(spark, tmp_path):
 
 
 def test_lines_make_a_round_trip(spark, tmp_path):
-    originals = [feature(shape, note="a\nb", none=None, tags={"deep": [1, 2.5]}) | {"id": f"f{n}"} for n, shape in enumerate(EVERY_TYPE)]
+    originals = [
+        feature(shape, note="a\nb", none=None, tags={"deep": [1, 2.5]}) | {"id": f"f{n}"}
+        for n, shape in enumerate(EVERY_TYPE)
+    ]
     originals += [feature(POINT), feature(POINT) | {"id": None}]
     geojson.write_geojson_features(feature_table(spark, originals), f"{tmp_path}/once", order_by=["feature_pos"])
-    geojson.write_geojson_features(geojson.read_geojson_features(spark, f"{tmp_path}/once", lines=True), f"{tmp_path}/twice")
+    geojson.write_geojson_features(
+        geojson.read_geojson_features(spark, f"{tmp_path}/once", lines=True), f"{tmp_path}/twice"
+    )
     once, twice = (concatenated(tmp_path / name).splitlines() for name in ("once", "twice"))
     assert list(map(json.loads, once)) == originals
     assert sorted(twice) == sorted(once)
@@ -128,7 +166,10 @@ def test_each_group_is_one_collection(spark, request, tmp_path, large):
     geojson.write_geojson_geometries(table, f"{tmp_path}/tiles", ["tile"], ["feature_pos"])
     groups = [shapes[:10], shapes[10:20], shapes[20:30], shapes[30:]]
     for tile, group in enumerate(groups):
-        assert json.loads(concatenated(tmp_path / f"tiles/tile={tile}")) == {"type": "GeometryCollection", "geometries": group}
+        assert json.loads(concatenated(tmp_path / f"tiles/tile={tile}")) == {
+            "type": "GeometryCollection",
+            "geometries": group,
+        }
     assert (len(list(tmp_path.glob("tiles/tile=3/part-*"))) > 1) == large
 
     members = rows(geojson.read_grouped_members(spark, f"{tmp_path}/tiles", geojson.GEOMETRIES, "tile int"))

@@ -12,7 +12,9 @@ from tests.helpers import assert_rows, rows
 
 def both_forms(spark, vertices, edges):
     edges = sorted({tuple(sorted(edge)) for edge in edges})
-    frames = spark.createDataFrame([(v,) for v in vertices], "id long"), spark.createDataFrame(edges, "src long, dst long")
+    frames = spark.createDataFrame([(v,) for v in vertices], "id long"), spark.createDataFrame(
+        edges, "src long, dst long"
+    )
     return structure.Graph(*frames), brute.Graph(vertices, edges)
 
 

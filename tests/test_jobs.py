@@ -100,5 +100,7 @@ def test_refit_vectors(spark, run, tmp_path):
     spark.createDataFrame(vectors, "features array<double>, label double, split string").write.parquet(f"{tmp_path}/t")
     overrides = ["--override", '{"maxIter": 20}', "--override", '{"maxIter": 30, "probabilityCol": "p"}']
     table = run("refit-vectors", tmp_path / "t", "--dim", 1, *overrides)
-    assert_rows(table("parameters").where("base != refit"), [("maxIter", "10", "30"), ("probabilityCol", "probability", "p")])
+    assert_rows(
+        table("parameters").where("base != refit"), [("maxIter", "10", "30"), ("probabilityCol", "probability", "p")]
+    )
     assert_rows(table("scores").selectExpr("p > 0.9", "prediction"), [(True, 1)])

@@ -25,7 +25,9 @@ def test_usable_vectors(spark):
     broken = [None, (4, [0], [1.0]), (None, [], []), (3, None, None), (3, None, [1.0]), (3, [0, 1], [1.0])]
     broken += [(3, indices, [1.0, 1.0]) for indices in ([0, 0], [0, 3], [-1, 0], [0, None])]
     broken += [(3, [0], [value]) for value in (None, math.nan, math.inf)]
-    frame = spark.createDataFrame([(v,) for v in usable + broken], "features struct<dim: int, indices: array<int>, entries: array<double>>")
+    frame = spark.createDataFrame(
+        [(v,) for v in usable + broken], "features struct<dim: int, indices: array<int>, entries: array<double>>"
+    )
     assert_rows(usable_vectors(frame, 3), [([1.0, 0.0, 2.0],)] * 2 + [([0.0] * 3,)])
 
     ml_vectors = spark.createDataFrame([(Vectors.sparse(3, {1: 5.0}),), (Vectors.dense(1.0),), (None,)], ["features"])
@@ -49,7 +51,9 @@ def test_correlation_of_too_few_vectors(spark, values):
 def test_chi_square_test(spark):
     table = [(0, 0.5, 10), (0, 1.5, 20), (1, 1.5, 30), (0, 3.5, 30), (0, 3.5, 40), (1, 3.5, 40)]
     frame = samples(spark, [(float(label), [a, float(b), -0.0 if label else 0.0]) for label, a, b in table])
-    assert_rows(statistics.chi_square_test(frame), [(0, 0.75, 2, 0.687289), (1, 1.5, 3, 0.682270), (2, 0.0, 0, 1.0)], 1e-6)
+    assert_rows(
+        statistics.chi_square_test(frame), [(0, 0.75, 2, 0.687289), (1, 1.5, 3, 0.682270), (2, 0.0, 0, 1.0)], 1e-6
+    )
 
 
 def test_tokens_and_buckets(spark):
@@ -65,7 +69,9 @@ def test_tokens_and_buckets(spark):
 def test_the_last_override_wins_and_the_estimator_is_unchanged(spark):
     training = samples(spark, [(1.0, [0.0, 1.0]), (0.0, [2.0, 1.5]), (0.0, [3.0, 0.5]), (1.0, [0.5, 2.0])])
     estimator = classifiers.logistic()
-    model = classifiers.fit_with_overrides(estimator, training, {"maxIter": 20, "probabilityCol": "p"}, {"maxIter": 30, "threshold": 0.999})
+    model = classifiers.fit_with_overrides(
+        estimator, training, {"maxIter": 20, "probabilityCol": "p"}, {"maxIter": 30, "threshold": 0.999}
+    )
     assert classifiers.parameters(model).items() >= {"maxIter": 30, "regParam": 0.01, "threshold": 0.999}.items()
     assert (estimator.getMaxIter(), estimator.getThreshold()) == (10, 0.5)
     assert [(row.p > 0.5, row.prediction) for row in classifiers.score(model, training).collect()] == [
@@ -73,6 +79,11 @@ def test_the_last_override_wins_and_the_estimator_is_unchanged(spark):
     ]
 
 
+def test_training_needs_two_labels(spark):
+    with pytest.raises(ValueError, match="two labels"):
+        classifiers.fit_logistic(samples(spark, [(1.0, [0.0]), (1.0, [2.0])]))
+
+
 def test_fitting_counted_groups_equals_fitting_their_examples(spark):
     groups = [("a", 30, 25), ("b", 4, 0), ("c", 9, 3)]
     indicators = {name: [name == other for other, *_ in groups] for name, *_ in groups}

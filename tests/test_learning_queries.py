@@ -53,7 +53,9 @@ def test_tokenize(spark, data_dir, texts):
 
 
 def test_hashing_tf(spark, data_dir, texts):
-    expected = [(row["text_id"], *term) for row in texts if row["text"] is not None for term in buckets(row["text"]).items()]
+    expected = [
+        (row["text_id"], *term) for row in texts if row["text"] is not None for term in buckets(row["text"]).items()
+    ]
     assert_rows(learning.hashing_tf(spark, data_dir), expected)
 
 
@@ -106,12 +108,16 @@ def test_coefficients_nearly_minimise_the_objective(spark, data_dir, exact, quer
     assert exact.objective(weights[0], coefficients) == pytest.approx(exact.minimum(), rel=0.001)
 
 
-@pytest.mark.parametrize(("query", "threshold"), [(learning.vector_classifier_refit, 0.55), (learning.score_vectors, 0.5)])
+@pytest.mark.parametrize(
+    ("query", "threshold"), [(learning.vector_classifier_refit, 0.55), (learning.score_vectors, 0.5)]
+)
 def test_held_out_vectors(spark, data_dir, vectors, exact, query, threshold):
     held_out = sorted((row for row in vectors if row["split"] == "test"), key=lambda row: row["vector_id"])
     scores = sorted(rows(query(spark, data_dir)))
     assert [row[:2] for row in scores] == [(row["vector_id"], row["label"]) for row in held_out]
-    assert [row[2] for row in scores] == pytest.approx(exact.predict([row["features"] for row in held_out])[:, 1], abs=0.01)
+    assert [row[2] for row in scores] == pytest.approx(
+        exact.predict([row["features"] for row in held_out])[:, 1], abs=0.01
+    )
     assert all(prediction == (chance > threshold) for *_, chance, prediction in scores)
 
 
@@ -120,7 +126,9 @@ def test_multiclass_logistic(spark, data_dir, coded):
     scores = sorted(rows(learning.multiclass_logistic(spark, data_dir)), key=lambda row: row[0])
     chances = np.array([row[2:5] for row in scores])
     assert [row[:2] for row in scores] == [(row["sample_id"], row["label"]) for row in held_out]
-    assert chances == pytest.approx(exact_fit(coded, (0, 1, 2)).predict([row["features"] for row in held_out]), abs=0.03)
+    assert chances == pytest.approx(
+        exact_fit(coded, (0, 1, 2)).predict([row["features"] for row in held_out]), abs=0.03
+    )
     assert [row[5] for row in scores] == chances.argmax(axis=1).tolist()
 
 

@@ -33,7 +33,9 @@ def test_xml_records(spark, tmp_path, monkeypatch, request, in_splits):
     files = {f"{n}.xml": text for n, text in enumerate(XML_FILES)} | {"packed.xml.gz": XML_FILES[3]}
     for name, text in files.items():
         (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-    found = xml.read_xml_records(spark, str(tmp_path), "MedlineCitation").selectExpr("substring_index(file, '/', -1)", "record")
+    found = xml.read_xml_records(spark, str(tmp_path), "MedlineCitation").selectExpr(
+        "substring_index(file, '/', -1)", "record"
+    )
     assert_rows(found, [(name, record) for name, text in files.items() for record in cut_records(text)])
 
 
@@ -43,7 +45,9 @@ def test_another_record_tag(spark):
 
 
 def test_trip_fields_are_found_by_name_and_left_as_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(f'{HEADER}\r\n"x,y", 7 ,"6,5","",,3,2,\\\r\n\r\nx,7\r\nx,7,6,5,4,3,2,1,surplus'.encode())
+    (tmp_path / "a.csv").write_bytes(
+        f'{HEADER}\r\n"x,y", 7 ,"6,5","",,3,2,\\\r\n\r\nx,7\r\nx,7,6,5,4,3,2,1,surplus'.encode()
+    )
     (tmp_path / "header_only.csv").write_text(HEADER)
     (tmp_path / "empty.csv").write_text("")
     expected = [("\\", "2", "3", None, None, "6,5", " 7 "), (*[None] * 6, "7"), tuple("1234567")]

@@ -37,7 +37,9 @@ def scored_edges(net):
 
 
 def test_major_topics(spark, data_dir, baskets):
-    expected = [(record, *place) for record, basket in baskets.items() for place in list(enumerate(basket, 1)) or [(0, None)]]
+    expected = [
+        (record, *place) for record, basket in baskets.items() for place in list(enumerate(basket, 1)) or [(0, None)]
+    ]
     assert_rows(topics.major_topics(spark, data_dir), expected)
 
 
@@ -96,10 +98,14 @@ def test_vertices_and_landmarks(spark, data_dir, net):
     vertices = [(topic, topic_id(topic)) for topic in net.counts]
     assert_rows(network.graph_vertices(spark, data_dir), vertices)
     assert_rows(network.sample_landmarks(spark, data_dir), [row for row in vertices if is_landmark(row[0])])
-    assert_rows(network.sample_landmarks(spark, data_dir, 0.3, 7), [row for row in vertices if is_landmark(row[0], 0.3, 7)])
+    assert_rows(
+        network.sample_landmarks(spark, data_dir, 0.3, 7), [row for row in vertices if is_landmark(row[0], 0.3, 7)]
+    )
 
 
-@pytest.mark.parametrize(("query", "width"), [(network.graph_edges, 3), (network.edge_triplets, 5), (network.chi_square_edges, 6)])
+@pytest.mark.parametrize(
+    ("query", "width"), [(network.graph_edges, 3), (network.edge_triplets, 5), (network.chi_square_edges, 6)]
+)
 def test_edges(spark, data_dir, net, query, width):
     assert_rows(query(spark, data_dir), [edge[:width] for edge in scored_edges(net)])
 
@@ -114,7 +120,9 @@ def test_degrees(spark, data_dir, net):
     degrees = {name: graph.degree.items() for name, graph in net.graphs.items()}
     assert_rows(network.vertex_degrees(spark, data_dir), [(topic_id(topic), n) for topic, n in degrees["full"]])
     assert_rows(network.topic_degrees(spark, data_dir), [(name, *row) for name in degrees for row in degrees[name]])
-    assert_rows(network.degree_stats(spark, data_dir), [(name, *summary(n for _, n in degrees[name])) for name in degrees])
+    assert_rows(
+        network.degree_stats(spark, data_dir), [(name, *summary(n for _, n in degrees[name])) for name in degrees]
+    )
     best = [(name, *row) for name in degrees for row in ranked(degrees[name], 10, lambda row: (-row[1], row[0]))]
     assert_rows(network.top_degree_topics(spark, data_dir), best)
 
@@ -122,14 +130,18 @@ def test_degrees(spark, data_dir, net):
 def test_triangles_and_clustering(spark, data_dir, net):
     graph = net.significant
     assert_rows(network.triangle_counts(spark, data_dir), [(topic, graph.triangles(topic)) for topic in net.counts])
-    local = [(topic, degree, graph.triangles(topic), graph.coefficient(topic)) for topic, degree in graph.degree.items()]
+    local = [
+        (topic, degree, graph.triangles(topic), graph.coefficient(topic)) for topic, degree in graph.degree.items()
+    ]
     assert_rows(network.local_clustering(spark, data_dir), local)
     assert_rows(network.average_clustering(spark, data_dir), [graph.average_clustering()])
 
 
 def test_components(spark, data_dir, net):
     full, significant = cids(net.full), cids(net.significant)
-    assert_rows(network.connected_components(spark, data_dir), [(t, topic_id(t), full[t], significant[t]) for t in full])
+    assert_rows(
+        network.connected_components(spark, data_dir), [(t, topic_id(t), full[t], significant[t]) for t in full]
+    )
     assert_rows(network.topic_components(spark, data_dir), [(topic_id(t), t, full[t]) for t in full])
     assert_rows(network.component_count(spark, data_dir), [(len(set(full.values())),)])
 
@@ -169,7 +181,9 @@ def test_landmark_distances(spark, data_dir, net):
 
 def test_paths(spark, data_dir, net):
     paths = net.significant.paths(net.landmarks)
-    assert_rows(network.distinct_paths(spark, data_dir), [(*sorted(map(topic_id, ends)), hops) for ends, hops in paths.items()])
+    assert_rows(
+        network.distinct_paths(spark, data_dir), [(*sorted(map(topic_id, ends)), hops) for ends, hops in paths.items()]
+    )
     assert_rows(network.path_length_stats(spark, data_dir), [summary(hops for hops in paths.values() if hops)])
     assert_rows(network.path_length_histogram(spark, data_dir), Counter(paths.values()).items())
 
@@ -189,7 +203,9 @@ def test_top_related_topics(spark, data_dir, net):
             partners[a].append((b, count, score))
             partners[b].append((a, count, score))
     expected = [
-        (topic, *row) for topic in partners for row in ranked(partners[topic], 5, lambda p: (-p[1], net.counts[p[0]], p[0]))
+        (topic, *row) for topic in partners for row in ranked(
+            partners[topic], 5, lambda p: (-p[1], net.counts[p[0]], p[0])
+        )
     ]
     assert_rows(network.top_related_topics(spark, data_dir), expected)
 

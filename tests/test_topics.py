@@ -67,6 +67,7 @@ def test_pairs_are_ordered_by_code_point(spark):
 
 def test_wide_baskets_are_counted_whole(spark, monkeypatch):
     monkeypatch.setattr(topics, "WIDE_BASKET", 5)
+    monkeypatch.setattr(topics, "TOPICS_PER_RUN", 2)
     lists = ["abcdefghijklmnopaab", "abcde", "abcdef", "ba"]
     expected = [(*pair, count) for pair, count in Network(lists).pairs.items()]
     assert_rows(topics.tally(baskets(spark, lists)).pairs, expected)
@@ -95,7 +96,9 @@ def test_a_small_network(spark):
     network = TopicNetwork(topics.tally(baskets(spark, ["abc", "ab", "cd", "e", "", "fg"])), threshold=2)
     assert_rows(network.totals(), [(6, 5, 1)])
     assert network.significant.vertices.count() == 7
-    assert_rows(network.component_sizes().where("graph = 'full'").select("size", "n_components"), [(4, 3), (2, 3), (1, 3)])
+    assert_rows(
+        network.component_sizes().where("graph = 'full'").select("size", "n_components"), [(4, 3), (2, 3), (1, 3)]
+    )
     assert_rows(average_clustering(network.full), [(7 / 18, 1 / 3)])
 
 
@@ -107,7 +110,9 @@ def test_a_network_without_topics(spark):
 
 
 def test_all_four_views_answer_sql(spark):
-    query = "SELECT " + ", ".join(f"(SELECT count(*) FROM {view})" for view in ("topics", "topic_dist", "topic_pairs", "cooccurs"))
+    query = "SELECT " + ", ".join(
+        f"(SELECT count(*) FROM {view})" for view in ("topics", "topic_dist", "topic_pairs", "cooccurs")
+    )
     assert_rows(topics.sql_topic_views(baskets(spark, ["abc", "ab", "d", "e"]), query), [(7, 5, 4, 3)])
 
 

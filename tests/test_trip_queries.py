@@ -12,7 +12,9 @@ from tests.brute_force import geometry
 from tests.brute_force.models import Logistic
 from tests.helpers import assert_matches_sql, assert_rows, rows, table
 
-STATED_IN_SQL = [name.lower() for name in dir(trips_sql) if name.isupper() and name.lower() in dir(trips) and name[0] != "_"]
+STATED_IN_SQL = [
+    name.lower() for name in dir(trips_sql) if name.isupper() and name.lower() in dir(trips) and name[0] != "_"
+]
 
 
 @pytest.fixture(scope="module")

@@ -20,8 +20,16 @@ def test_times(spark):
         None: 0,
         "": 0,
     }
-    junk = ["2023-02-29 00:00:00", "2023-3-12 12:00:00", "2023-03-12T12:00:00", "2023-03-12 24:00:00", "2023-03-12 12:00"]
-    cases |= dict.fromkeys([*junk, f" {NOON}", f"{NOON}\n", f"{NOON} UTC", f"{NOON}.5", " ", "now"])
+    junk = [
+        "2023-02-29 00:00:00",
+        "2023-3-12 12:00:00",
+        "2023-03-12T12:00:00",
+        "2023-03-12 24:00:00",
+        "2023-03-12 12:00",
+    ]
+    cases |= dict.fromkeys(
+        [*junk, f" {NOON}", f"{NOON}\n", f"{NOON} UTC", f"{NOON}.5", " ", "now", "0000-01-01 00:00:00"]
+    )
     frame = spark.createDataFrame([(text,) for text in cases], "text string")
     assert_rows(trips.with_epoch_ms(frame, {"text": "ms"}), cases.items())
 
@@ -33,7 +41,16 @@ def test_times_in_another_format(spark):
 
 
 def test_coordinates(spark):
-    cases = {" -40.5 ": -40.5, "+.5": 0.5, "5.": 5.0, "-405E-1": -40.5, "NaN": math.nan, "-Infinity": -math.inf, None: 0.0, "": 0.0}
+    cases = {
+        " -40.5 ": -40.5,
+        "+.5": 0.5,
+        "5.": 5.0,
+        "-405E-1": -40.5,
+        "NaN": math.nan,
+        "-Infinity": -math.inf,
+        None: 0.0,
+        "": 0.0,
+    }
     cases |= dict.fromkeys(["40,5", "1.2.3", "1d", "0x1p3", "inf", "nan", "-NaN", "\t1", "1\n", " ", ".", "1e", "١"])
     frame = spark.createDataFrame([(text,) for text in cases], "text string")
     assert_rows(trips.with_coordinates(frame, {"text": "degrees"}), cases.items())

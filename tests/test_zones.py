@@ -45,7 +45,16 @@ def zone_of(point):
 
 def test_zone_priority(spark):
     found = zone_priority(city(spark)).select("zone", "area", "priority_asc", "priority_desc")
-    assert_rows(found, [("North", 60.0, 1, 1), ("Market", 4.0, 2, 3), ("East", 80.0, 3, 2), ("South", 41.5, 4, 4), ("Isles", 9.0, 5, 5)])
+    assert_rows(
+        found,
+        [
+            ("North", 60.0, 1, 1),
+            ("Market", 4.0, 2, 3),
+            ("East", 80.0, 3, 2),
+            ("South", 41.5, 4, 4),
+            ("Isles", 9.0, 5, 5),
+        ],
+    )
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -66,17 +75,24 @@ def test_nearest(spark):
     strays = [place for place in LATTICE if zone_of(place) == "NA"] + [(500.0, -70.0)] * 2
     distances = np.array([brute.outline_distance(strays, shape) for shape in SHAPES])
     winners = (distances <= distances.min(axis=0) + 1e-12).argmax(axis=0).tolist()
-    expected = [(*place, zone, CITY[zone][1], gap) for place, zone, gap in zip(strays, winners, distances.min(axis=0).tolist())]
-    assert_rows(ZoneMap(city(spark)).nearest(points(spark, LATTICE + strays[-2:] + NOT_FINITE), "x", "y"), expected)
+    expected = [
+        (*place, zone, CITY[zone][1], gap) for place, zone, gap in zip(strays, winners, distances.min(axis=0).tolist())
+    ]
+    found = ZoneMap(city(spark)).nearest(points(spark, [*LATTICE, *strays[-2:], (1e200, 1.0), *NOT_FINITE]), "x", "y")
+    assert_rows(found, [*expected, (1e200, 1.0, 0, "North", 1e200)])
 
 
 def test_count_crossings(spark):
     generator = random.Random(1)
     routes = [[float(generator.randint(-9, 9)) for _ in range(4)] for _ in range(1500)]
     routes += [[-1e9, 3.0, 1e9, 3.0]] * 3 + [[-8.0, -9.0, -8.0, 9.0], [1.0, 1.0, 1.0, 1.0]]
-    frame = spark.createDataFrame(routes + [[math.nan, 0.0, 1.0, 1.0]], "x1 double, y1 double, x2 double, y2 double")
+    odd = [[math.nan, 0.0, 1.0, 1.0], [1e200, 5e199, -9.0, -1.5]]
+    frame = spark.createDataFrame(routes + odd, "x1 double, y1 double, x2 double, y2 double")
+    routes.append([-9.0, -1.5, 1e200, 5e199])
     counts = [brute.count_crossing_routes(np.array(routes).reshape(-1, 2, 2), shape) for shape in SHAPES]
-    assert_rows(ZoneMap(city(spark)).count_crossings(frame), [(pos, CITY[pos][1], count) for pos, count in enumerate(counts)])
+    assert_rows(
+        ZoneMap(city(spark)).count_crossings(frame), [(pos, CITY[pos][1], count) for pos, count in enumerate(counts)]
+    )
 
 
 def test_without_zones(spark):
