@@ -3,7 +3,8 @@
 Each segment lives in the grid whose cells are just large enough for it, and looks for partners in
 that grid and the coarser ones in use. So there is no cell size to tune: a crowd of tiny shapes gets
 tiny cells, and a shape that spans the map is not repeated in every one of them. Equal geometries
-are worked out once, under the smallest of their ids.
+are worked out once, under the smallest of their ids. A cell that is crowded all the same is salted,
+so that its pairs are shared out among tasks.
 """
 
 from functools import cached_property
@@ -20,7 +21,12 @@ from crosstown.scratch import Lookup, store, store_lookup
 # The cells of grid level k have the side 4^k. Points live in the finest level.
 FINEST_LEVEL = -14
 
-_CELL = ["col", "row", "size", "side"]
+# One task takes about this many of the segments that live in a cell, and of those that look there.
+RESIDENTS_PER_TASK = 2_000
+VISITORS_PER_TASK = 20_000
+CROWD_SAMPLE = 0.02
+
+_CELL = ["col", "row", "size"]
 _SHAPE_BOX = ["west", "south", "east", "north"]
 _SHAPE_FIELDS = ["shape", "source", "dim", "paths", *_SHAPE_BOX]
 _SEGMENT_FIELDS = [*_SHAPE_FIELDS, "path", "step", "closes", *ENDS]
@@ -60,6 +66,8 @@ class ShapeIndex:
             own_sizes="collect_set(own_size)",
             tile_sizes="collect_set(if(dim = 2, tile_size, NULL))",
         )
+        self._own_sizes = set(self._segments.measures["own_sizes"])
+        self._tile_sizes = set(self._segments.measures["tile_sizes"])
         self._has_copies = self._segments.measures["shapes"] < rows.rows
 
     @property
@@ -71,39 +79,26 @@ class ShapeIndex:
 
     def nearby_segments(self) -> DataFrame:
         """Every pair of segments `a` and `b` of different shapes whose boxes are within reach, once."""
-        boxes = self._segments.frame.selectExpr(
-            "*",
-            *(f"least({c}1, {c}2) - {self._margin} AS min_{c}" for c in "xy"),
-            *(f"greatest({c}1, {c}2) + {self._margin} AS max_{c}" for c in "xy"),
-        )
-        homes = _box_cells(boxes.selectExpr("*", "source AS side", "own_size AS size"))
-        probes = _box_cells(self._in_grids(boxes, "own_sizes").where("size >= own_size"))
         # Two boxes may share several cells; only the one with their overlap's low corner counts.
         once = f"""a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y
             AND floor(greatest(a.min_x, b.min_x) / a.size) = a.col
             AND floor(greatest(a.min_y, b.min_y) / a.size) = a.row
             AND (a.own_size < a.size OR {comes_first("a", "b")})"""
-        return (
-            probes.alias("a")
-            .join(homes.hint("merge").alias("b"), _CELL)
-            .where(f"{once} AND {self._worth_pairing}")
-            .selectExpr(_packed(_SEGMENT_FIELDS))
-        )
+        segments = self._segments.frame
+        residents = self._box_cells(segments.selectExpr("*", "source AS side", "own_size AS size"))
+        pairs = self._join_cells(self._visitors(segments, self._own_sizes), residents)
+        return pairs.where(f"{once} AND {self._worth_pairing}").selectExpr(_packed(_SEGMENT_FIELDS))
 
     def enclosed_starts(self) -> DataFrame:
         """One row per path of a shape `a` that starts in the interior of another polygon `b`."""
         segments = self._segments.frame
         edges = segments.where("dim = 2").selectExpr(*_SHAPE_FIELDS, *ENDS, "tile_size AS size")
         tiles = polygon_tiles(edges, ["shape", "source"], "size").selectExpr("*", "source AS side")
-        starts = self._in_grids(segments.where("step = 0"), "tile_sizes")
         in_box = "a.x1 > b.west AND a.x1 < b.east AND a.y1 > b.south AND a.y1 < b.north"
-        return (
-            starts.selectExpr("*", "floor(x1 / size) AS col", "floor(y1 / size) AS row")
-            .alias("a")
-            .join(tiles.hint("merge").alias("b"), _CELL)
-            .where(f"{in_box} AND {self._worth_pairing} AND {tile_holds('b.tile', 'a.x1', 'a.y1', 'a.size')}")
-            .selectExpr(_packed(_SHAPE_FIELDS))
-        )
+        inside = tile_holds("b.tile", "a.x1", "a.y1", "a.size")
+        starts = self._in_grids(segments.where("step = 0"), self._tile_sizes)
+        pairs = self._join_cells(starts.selectExpr("*", "floor(x1 / size) AS col", "floor(y1 / size) AS row"), tiles)
+        return pairs.where(f"{in_box} AND {self._worth_pairing} AND {inside}").selectExpr(_packed(_SHAPE_FIELDS))
 
     def to_rows(self, pairs: DataFrame, **between_copies: str) -> DataFrame:
         """Turn pairs of shapes (`left_shape`, `right_shape`) into pairs of rows (`left_id`, `right_id`).
@@ -134,11 +129,56 @@ class ShapeIndex:
         members = self._rows.join(copied.join_side, keys, "left")
         return store_lookup(members.selectExpr("source", "id", "dim", "coalesce(shape, id) AS shape", "copies"))
 
-    def _in_grids(self, segments: DataFrame, measure: str) -> DataFrame:
-        """Repeat segments for each cell `size` in use, addressed to the other table's `side`."""
-        sizes = ", ".join(f"{size!r}D" for size in sorted(self._segments.measures[measure] or [1.0]))
+    @cached_property
+    def _crowded_cells(self) -> Lookup:
+        """The cells that are too much for one task, with the number of parts for each side.
+
+        A sample is enough to find them: the parts only share out the work and never change a result.
+        """
+        sample = self._segments.frame.sample(CROWD_SAMPLE, seed=1)
+        parts = aggregate(
+            self._visitors(sample, self._own_sizes | self._tile_sizes),
+            _CELL,
+            a_parts=f"count(1) div {VISITORS_PER_TASK * CROWD_SAMPLE:.0f} + 1",
+            b_parts=f"count_if(size = own_size) div {RESIDENTS_PER_TASK * CROWD_SAMPLE:.0f} + 1",
+        )
+        return store_lookup(parts.where("a_parts * b_parts > 1"))
+
+    def _join_cells(self, a: DataFrame, b: DataFrame) -> DataFrame:
+        """Join visitors `a` to residents `b`. In a crowded cell each part of one meets each part of the other."""
+        keys = [*_CELL, "side"]
+        if self._segments.rows > RESIDENTS_PER_TASK and self._crowded_cells.rows:
+            a, b, keys = self._salted(a, "a", "b"), self._salted(b, "b", "a"), [*keys, "a_part", "b_part"]
+        return a.alias("a").join(b.hint("merge").alias("b"), keys)
+
+    def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one part of its `own` side, and repeat it for every part of the `other`."""
+        identity = ", ".join(name for name in ("shape", "x1", "y1") if name in rows.columns)
+        return rows.join(self._crowded_cells.join_side, _CELL, "left").selectExpr(
+            *rows.columns,
+            f"coalesce(pmod(xxhash64({identity}), {own}_parts), 0) AS {own}_part",
+            f"explode(sequence(0L, coalesce({other}_parts, 1) - 1)) AS {other}_part",
+        )
+
+    def _visitors(self, segments: DataFrame, sizes: set[float]) -> DataFrame:
+        """Segments in the cells where they look for partners: in their own grid and the coarser ones."""
+        return self._box_cells(self._in_grids(segments, sizes).where("size >= own_size"))
+
+    def _box_cells(self, segments: DataFrame) -> DataFrame:
+        """Repeat segments for each cell of their box, grown by half the reach."""
+        boxes = segments.selectExpr(
+            "*",
+            *(f"least({c}1, {c}2) - {self._margin} AS min_{c}" for c in "xy"),
+            *(f"greatest({c}1, {c}2) + {self._margin} AS max_{c}" for c in "xy"),
+        )
+        columns = boxes.selectExpr("*", "explode(sequence(floor(min_x / size), floor(max_x / size))) AS col")
+        return columns.selectExpr("*", "explode(sequence(floor(min_y / size), floor(max_y / size))) AS row")
+
+    def _in_grids(self, segments: DataFrame, sizes: set[float]) -> DataFrame:
+        """Repeat segments for each cell `size`, addressed to the other table's `side`."""
+        listed = ", ".join(f"{size!r}D" for size in sorted(sizes or {1.0}))
         side = "source" if self._is_self_join else "1 - source"
-        return segments.selectExpr("*", f"{side} AS side", f"explode(array({sizes})) AS size")
+        return segments.selectExpr("*", f"{side} AS side", f"explode(array({listed})) AS size")
 
 
 def comes_first(a: str, b: str) -> str:
@@ -172,11 +212,6 @@ def _cell_size(length: str) -> str:
     return not_null(f"power(4D, greatest(ceil(log2({length}) / 2), {FINEST_LEVEL}))")
 
 
-def _box_cells(boxes: DataFrame) -> DataFrame:
-    columns = boxes.selectExpr("*", "explode(sequence(floor(min_x / size), floor(max_x / size))) AS col")
-    return columns.selectExpr("*", "explode(sequence(floor(min_y / size), floor(max_y / size))) AS row")
-
-
 def _packed(fields: list[str]) -> str:
     """The two sides of a join as the structs `a` and `b`.
 

@@ -64,9 +64,8 @@ def topic_pairs(baskets: DataFrame, spread_wide: bool = False) -> DataFrame:
     ordered = baskets.selectExpr(*kept, "sort_array(topics) AS topics")
     runs = ordered.selectExpr("*", "0 AS run_start", "size(topics) AS run_length")
     if spread_wide:
-        wide = ordered.where(f"size(topics) > {WIDE_BASKET}").selectExpr(
-            "*", f"explode(sequence(0, size(topics) - 1, {TOPICS_PER_RUN})) AS run_start", f"{TOPICS_PER_RUN} AS run_length"
-        )
+        starts = f"explode(sequence(0, size(topics) - 1, {TOPICS_PER_RUN})) AS run_start"
+        wide = ordered.where(f"size(topics) > {WIDE_BASKET}").selectExpr("*", starts, f"{TOPICS_PER_RUN} AS run_length")
         cores = baskets.sparkSession.sparkContext.defaultParallelism
         runs = runs.where(f"size(topics) <= {WIDE_BASKET}").unionByName(wide.repartition(cores, "run_start"))
     later = "array_distinct(slice(topics, run_start + step + 2, size(topics)))"

@@ -54,7 +54,13 @@ def write_geojson_features(spark: SparkSession, data_dir: str, folder: str | Non
     members = geojson.read_grouped_members(spark, f"{folder}/tiles", geojson.FEATURES, _TILE_SCHEMA)
     written = features.validate_features(members.selectExpr("*", "member AS feature"), "member")
     return features.describe_geometries(written).selectExpr(
-        *_TILE, "pos", f"{features.ID_TEXT} AS id", "size(properties) AS n_properties", "geometry_type", "n_positions", "feature"
+        *_TILE,
+        "pos",
+        f"{features.ID_TEXT} AS id",
+        "size(properties) AS n_properties",
+        "geometry_type",
+        "n_positions",
+        "feature",
     )
 
 

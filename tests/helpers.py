@@ -40,7 +40,8 @@ def physical_plan(frame):
 
 def citation(*topics, pmid="1", title="A title"):
     headings = "".join(f'<DescriptorName MajorTopicYN="Y">{escape(topic)}</DescriptorName>' for topic in topics)
-    return f'<MedlineCitation Owner="T"><PMID>{pmid}</PMID><ArticleTitle>{title}</ArticleTitle>{headings}</MedlineCitation>'
+    content = f"<PMID>{pmid}</PMID><ArticleTitle>{title}</ArticleTitle>{headings}"
+    return f'<MedlineCitation Owner="T">{content}</MedlineCitation>'
 
 
 def box(x1, y1, x2, y2):
