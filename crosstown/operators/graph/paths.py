@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from crosstown.functions.hashing import in_sample
 from crosstown.operators.frames import aggregate, union_all
 from crosstown.operators.graph.structure import Graph
-from crosstown.scratch import store, store_lookup
+from crosstown.scratch import Lookup, store, store_lookup
 
 LANDMARK_FRACTION = 0.02
 LANDMARK_SEED = 1729
@@ -98,7 +98,7 @@ def approx_reach(graph: Graph, max_hops: int = 8) -> DataFrame:
     balls = aggregate(graph.vertices, ["id"], ball=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})", grew="true")
     sizes = []
     for hop in range(1, max_hops + 1):
-        offers = balls.selectExpr("*", _ways("grew")).join(arcs, ["id", "moves"])
+        offers = balls.selectExpr("*", _ways("grew")).join(arcs.join_side, ["id", "moves"])
         merged = aggregate(offers, ["target"], ball="hll_union_agg(ball)", before="max(ball) FILTER (WHERE NOT moves)")
         balls = store(merged.selectExpr("target AS id", "ball", "ball != before AS grew")).frame
         sizes.append(balls.selectExpr(f"{hop} AS hop", "coalesce(sum(hll_sketch_estimate(ball)), 0) AS pairs"))
@@ -107,10 +107,10 @@ def approx_reach(graph: Graph, max_hops: int = 8) -> DataFrame:
     return aggregate(onward, ["hops"], pairs="max(pairs)")
 
 
-def _arcs(graph: Graph) -> DataFrame:
+def _arcs(graph: Graph) -> Lookup:
     """The steps from `id` to `target`: along each edge both ways (`moves`), and staying in place."""
     steps = graph.edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (id, target)", "true AS moves")
-    return store_lookup(steps.unionByName(graph.vertices.selectExpr("id", "id AS target", "false AS moves"))).join_side
+    return store_lookup(steps.unionByName(graph.vertices.selectExpr("id", "id AS target", "false AS moves")))
 
 
 def _ways(has_news: str) -> str:
@@ -125,8 +125,11 @@ def _search(graph: Graph, seeds: DataFrame) -> DataFrame:
     last = f"new_{HOPS_PER_WRITE}"
     history = []
     while True:
+        if arcs.is_small:
+            # With the arcs at hand everywhere, each word's searches can go on with no shuffle between hops.
+            state = state.repartition(seeds.sparkSession.sparkContext.defaultParallelism, "word")
         for hop in range(HOPS_PER_WRITE):
-            state = _hop(state, arcs, hop)
+            state = _hop(state, arcs.join_side, hop)
         stored = store(state, moving=f"count_if({last} != 0)")
         history.append(stored.frame.selectExpr("*", f"{len(history) * HOPS_PER_WRITE} AS depth"))
         if not stored.measures["moving"]:

@@ -26,7 +26,11 @@ RESIDENTS_PER_TASK = 2_000
 VISITORS_PER_TASK = 20_000
 CROWD_SAMPLE = 0.02
 
+# Long lists of ids travel in bundles of about this many.
+IDS_PER_BUNDLE = 256
+
 _CELL = ["col", "row", "size"]
+_DIGEST = ["digest", "check", "source"]
 _SHAPE_BOX = ["west", "south", "east", "north"]
 _SHAPE_FIELDS = ["shape", "source", "dim", "paths", *_SHAPE_BOX]
 _SEGMENT_FIELDS = [*_SHAPE_FIELDS, "path", "step", "closes", *ENDS]
@@ -55,7 +59,7 @@ class ShapeIndex:
         # About as many tiles as edges, however large the polygon is.
         tile_side = f"2 * greatest(east - west, north - south) / sqrt(size({planar.vertices('geometry')}))"
         shapes = (
-            aggregate(self._rows, ["digest", "check", "source"], shape=not_null("min(id)"), geometry="first(geometry)")
+            aggregate(self._rows, _DIGEST, shape=not_null("min(id)"), geometry="first(geometry)")
             .selectExpr("source", "shape", "geometry", *box)
             .selectExpr("*", f"{_cell_size(tile_side)} AS tile_size")
         )
@@ -72,10 +76,11 @@ class ShapeIndex:
 
     @property
     def members(self) -> DataFrame:
-        """Per input row: its `source`, `id` and `dim`, and the `shape` that stands for it."""
-        if self._has_copies:
-            return self._members.frame
-        return self._rows.selectExpr("source", "id", "dim", "id AS shape")
+        """Per input row: its `source` and `id`, and the `shape` that stands for it."""
+        if not self._has_copies:
+            return self._rows.selectExpr("source", "id", "id AS shape")
+        rows = self._rows.join(self._copied.join_side, _DIGEST, "left")
+        return rows.selectExpr("source", "id", "coalesce(shape, id) AS shape")
 
     def nearby_segments(self) -> DataFrame:
         """Every pair of segments `a` and `b` of different shapes whose boxes are within reach, once."""
@@ -109,25 +114,38 @@ class ShapeIndex:
         if not self._has_copies:
             return pairs.selectExpr("left_shape AS left_id", "right_shape AS right_id", *between_copies)
         if self._is_self_join:
-            twins = self._members.frame.where("copies > 1 AND id = shape").selectExpr(
+            twins = self._copied.frame.selectExpr(
                 "shape AS left_shape",
                 "shape AS right_shape",
                 *(f"{sql} AS {name}" for name, sql in between_copies.items()),
             )
             pairs = pairs.unionByName(twins)
         for name, source in (("left", 0), ("right", 0 if self._is_self_join else 1)):
-            rows = self._members.join_side.where(f"source = {source}")
-            pairs = pairs.join(rows.selectExpr(f"shape AS {name}_shape", f"id AS {name}_id"), f"{name}_shape")
+            bundles = self._bundles.join_side.where(f"source = {source}")
+            pairs = pairs.join(
+                bundles.select("shape", "ids").toDF(f"{name}_shape", f"{name}_ids"), f"{name}_shape", "left"
+            )
+        if self._bundles.rows > self._copied.rows:
+            pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism)
+        for name in ("left", "right"):
+            pairs = pairs.selectExpr("*", f"explode(coalesce({name}_ids, array({name}_shape))) AS {name}_id")
         if self._is_self_join:
             pairs = pairs.where("left_shape != right_shape OR left_id < right_id")
         return pairs.select("left_id", "right_id", *between_copies)
 
     @cached_property
-    def _members(self) -> Lookup:
-        keys = ["digest", "check", "source"]
-        copied = store_lookup(aggregate(self._rows, keys, shape="min(id)", copies="count(1)").where("copies > 1"))
-        members = self._rows.join(copied.join_side, keys, "left")
-        return store_lookup(members.selectExpr("source", "id", "dim", "coalesce(shape, id) AS shape", "copies"))
+    def _copied(self) -> Lookup:
+        """The shapes that stand for more than one row."""
+        shapes = aggregate(self._rows, _DIGEST, shape="min(id)", dim="min(dim)", copies="count(1)")
+        return store_lookup(shapes.where("copies > 1"))
+
+    @cached_property
+    def _bundles(self) -> Lookup:
+        """The `ids` of each copied shape, in as many bundles as it takes to unpack them in parallel."""
+        copies = self._rows.join(self._copied.join_side, _DIGEST).selectExpr(
+            "source", "shape", "id", f"pmod(xxhash64(id), copies div {IDS_PER_BUNDLE} + 1) AS bundle"
+        )
+        return store_lookup(aggregate(copies, ["source", "shape", "bundle"], ids="collect_list(id)"))
 
     @cached_property
     def _crowded_cells(self) -> Lookup:

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame
 from crosstown.functions import planar
 from crosstown.operators.frames import aggregate
 from crosstown.operators.graph.components import component_labels
-from crosstown.operators.spatial.index import ShapeIndex, left_and_right
+from crosstown.operators.spatial.index import IDS_PER_BUNDLE, ShapeIndex, left_and_right
 from crosstown.operators.spatial.relations import meeting_shapes, relate
 from crosstown.scratch import store, store_lookup
 
-IDS_PER_BUNDLE = 2048
-
 
 def contains_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
     """Pairs whose interiors meet while no point of the right shape lies outside the left one."""

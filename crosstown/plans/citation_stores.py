@@ -30,7 +30,7 @@ class TopicCountStore:
     def add_records(self, delivery: str, records: DataFrame, xml: str = "record") -> None:
         """Count a table of records, unless a delivery of this name is already in."""
         if not self._counts.has(delivery):
-            self._add(delivery, records, xml, records.selectExpr("0L AS file_id").limit(0))
+            self._add(delivery, records, xml)
 
     def merge_files(self, files: DataFrame) -> None:
         """Count the records of those files (`file_id`, `file_text`) that have not been merged yet."""
@@ -38,7 +38,8 @@ class TopicCountStore:
         if not self._counts.is_empty():
             fresh = fresh.join(self._read("file"), "file_id", "left_anti")
         records = cut_xml_records(fresh, "file_text", self._layout.record)
-        self._add(f"files-{uuid.uuid4().hex}", records, "record", fresh.select("file_id"))
+        receipts = fresh.selectExpr("'file' AS kind", "file_id", "1L AS cnt")
+        self._add(f"files-{uuid.uuid4().hex}", records, "record", receipts)
 
     def network(self, threshold: float = SIGNIFICANCE_THRESHOLD) -> TopicNetwork:
         """The network of everything counted so far, with every pair scored afresh."""
@@ -49,13 +50,13 @@ class TopicCountStore:
     def _read(self, kind: str) -> DataFrame:
         return self._counts.read().where(f"kind = '{kind}'")
 
-    def _add(self, delivery: str, records: DataFrame, xml: str, file_ids: DataFrame) -> None:
+    def _add(self, delivery: str, records: DataFrame, xml: str, *receipts: DataFrame) -> None:
         added = topics.tally(topics.major_topics(records, xml, self._layout).good)
         parts = [
             added.pairs.selectExpr("'pair' AS kind", "*"),
             added.topics.selectExpr("'topic' AS kind", "topic AS topic_a", "cnt"),
-            file_ids.selectExpr("'file' AS kind", "file_id", "1L AS cnt"),
-            records.sparkSession.sql(f"SELECT 'records' AS kind, {added.records}L AS cnt"),
+            records.sparkSession.sql(f"SELECT 'records' AS kind, bigint(NULL) AS file_id, {added.records}L AS cnt"),
+            *receipts,
         ]
         self._counts.add(delivery, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 

@@ -90,8 +90,9 @@ _ZONES = """
     GROUP BY x, y
 )"""
 
-_CITY = _TRIPS + _ZONES
-_AT_DROPOFF = "JOIN places ON x = dropoff_x AND y = dropoff_y"
+# The start of a statement, with all the tables above, and two pieces for the rest of it.
+WITH_CITY = _TRIPS + _ZONES
+AT_DROPOFF = "JOIN places ON x = dropoff_x AND y = dropoff_y"
 _AT_BOTH_ENDS = """JOIN places AS origin ON origin.x = pickup_x AND origin.y = pickup_y
     JOIN places AS goal ON goal.x = dropoff_x AND goal.y = dropoff_y"""
 _SPREAD = "count(*) AS n, avg({0}) AS avg_s, stddev_samp({0}) AS stddev_s"
@@ -123,38 +124,26 @@ SELECT license, count(*) AS trips, sum(greatest((dropoff_ms - pickup_ms) // 1000
     occupied_s / nullif(occupied_s + waiting_s, 0) AS utilization
 FROM sessions GROUP BY license"""
 
-ZONE_PRIORITY = f"{_CITY} SELECT * FROM zones"
-ASSIGN_ZONE = f"""{_CITY}
+ZONE_PRIORITY = f"{WITH_CITY} SELECT * FROM zones"
+ASSIGN_ZONE = f"""{WITH_CITY}
 SELECT trip_id, origin.zone AS pickup_zone, goal.zone AS dropoff_zone FROM good {_AT_BOTH_ENDS}"""
-ZONE_COUNTS = f"""{_CITY}
+ZONE_COUNTS = f"""{WITH_CITY}
 SELECT zone, count(*) AS cnt_before, count(*) FILTER (located) AS cnt_after
-FROM good {_AT_DROPOFF} WHERE hours BETWEEN 0 AND 3 GROUP BY ALL"""
-ZONE_FLOW_MATRIX = f"""{_CITY}
+FROM good {AT_DROPOFF} WHERE hours BETWEEN 0 AND 3 GROUP BY ALL"""
+ZONE_FLOW_MATRIX = f"""{WITH_CITY}
 SELECT origin.zone AS pickup_zone, goal.zone AS dropoff_zone, count(*) AS trips,
     avg((dropoff_ms - pickup_ms) / 1000) AS avg_s
 FROM clean {_AT_BOTH_ENDS} GROUP BY ALL"""
-TRIP_WAITS = f"""{_CITY}
-SELECT license, seq, trip_id, zone, seconds FROM sessions {_AT_DROPOFF} WHERE seconds IS NOT NULL"""
-NEXT_TRIP_DURATIONS = f"""{_CITY}
-SELECT license, seq, trip_id, zone, duration_ms FROM sessions {_AT_DROPOFF} WHERE duration_ms IS NOT NULL"""
-ZONE_WAIT_STATS = f"""{_CITY}
-SELECT zone, {_SPREAD.format("seconds")} FROM sessions {_AT_DROPOFF} WHERE seconds > 0 GROUP BY ALL"""
-LARGEST_ZONE_WAIT_STATS = f"""{_CITY}
-SELECT largest_zone AS zone, {_SPREAD.format("seconds")} FROM sessions {_AT_DROPOFF} WHERE seconds > 0 GROUP BY 1"""
-ZONE_NEXT_TRIP_STATS = f"""{_CITY}
+TRIP_WAITS = f"""{WITH_CITY}
+SELECT license, seq, trip_id, zone, seconds FROM sessions {AT_DROPOFF} WHERE seconds IS NOT NULL"""
+NEXT_TRIP_DURATIONS = f"""{WITH_CITY}
+SELECT license, seq, trip_id, zone, duration_ms FROM sessions {AT_DROPOFF} WHERE duration_ms IS NOT NULL"""
+ZONE_WAIT_STATS = f"""{WITH_CITY}
+SELECT zone, {_SPREAD.format("seconds")} FROM sessions {AT_DROPOFF} WHERE seconds > 0 GROUP BY ALL"""
+ZONE_NEXT_TRIP_STATS = f"""{WITH_CITY}
 SELECT zone, {_SPREAD.format("duration_ms // 1000")}
-FROM sessions {_AT_DROPOFF} WHERE duration_ms IS NOT NULL GROUP BY ALL"""
-ZONE_HOURLY_WAITS = f"""{_CITY}
+FROM sessions {AT_DROPOFF} WHERE duration_ms IS NOT NULL GROUP BY ALL"""
+ZONE_HOURLY_WAITS = f"""{WITH_CITY}
 SELECT zone, hour(epoch_ms(dropoff_ms))::INTEGER AS hour, count(*) AS n, avg(seconds) AS avg_s,
     median(seconds) AS median_s
-FROM sessions {_AT_DROPOFF} WHERE seconds > 0 GROUP BY ALL"""
-ZONE_HOURLY_COUNTS = f"""{_CITY}
-SELECT zone, epoch_ms(date_trunc('hour', epoch_ms(dropoff_ms))) AS hour_start_ms, count(*) AS cnt
-FROM clean {_AT_DROPOFF} GROUP BY ALL"""
-OUTCOME_PER_TRIP = f"""{_CITY}
-SELECT DISTINCT trip_id,
-    CASE WHEN error IS NOT NULL THEN 'parse_failed' WHEN hours NOT BETWEEN 0 AND 3 THEN 'bad_duration'
-        WHEN NOT located THEN 'zero_coordinate' ELSE 'clean' END AS outcome,
-    if(outcome = 'clean', places.zone, NULL) AS zone
-FROM parsed LEFT {_AT_DROPOFF}"""
-ZONED_SESSIONS = f"{_CITY} SELECT {_TRIP}, zone, seconds FROM sessions {_AT_DROPOFF}"
+FROM sessions {AT_DROPOFF} WHERE seconds > 0 GROUP BY ALL"""

@@ -37,11 +37,14 @@ class Stored:
 class Lookup(Stored):
     """A checkpointed table whose size in memory is known."""
 
+    @property
+    def is_small(self) -> bool:
+        return self.measures["bytes"] <= BROADCAST_LIMIT_BYTES
+
     @property
     def join_side(self) -> DataFrame:
         """The table, set to be broadcast if it is small and to be shuffled if it is not."""
-        small = self.measures["bytes"] <= BROADCAST_LIMIT_BYTES
-        return self.frame.hint("broadcast" if small else "merge")
+        return self.frame.hint("broadcast" if self.is_small else "merge")
 
 
 def store(frame: DataFrame, **measures: str) -> Stored:

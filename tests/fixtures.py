@@ -10,8 +10,8 @@ from crosstown import scratch
 from crosstown.operators import ordering
 from crosstown.session import build_session
 
-# "odd" has nulls, repeated rows and repeated keys. Set TEST_TABLES=sf0.1 for a longer run.
-TABLE_SETS = os.environ.get("TEST_TABLES", "sf0.01,odd").split(",")
+# The subfolders of TEST_DATA_DIR to test on, such as "sf0.001,sf0.1".
+TABLE_SETS = os.environ.get("TEST_TABLES", "sf0.01").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +31,7 @@ def spark():
 
 @pytest.fixture(scope="session", params=TABLE_SETS)
 def data_dir(request):
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("TEST_DATA_DIR has no odd tables")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from crosstown.operators.graph import components, paths, structure
 from tests.brute_force import network as brute
@@ -34,6 +37,14 @@ def test_components(graphs):
     assert_rows(components.connected_components(graph), [(v, min(members)) for v, members in plain.component.items()])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1))
+def test_merging_within_a_task_finds_the_smallest_id_reached(edges):
+    ids, roots = components._smallest_reached(*np.array(edges).T)
+    plain = brute.Graph({end for edge in edges for end in edge}, edges)
+    assert dict(zip(ids, roots)) == {vertex: min(members) for vertex, members in plain.component.items()}
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_spread_over_many_tasks_is_one_component(spark, as_if_large, shuffled):
     ids = random.Random(1).sample(range(3000), 3000) if shuffled else list(range(3000))

@@ -13,7 +13,7 @@ from tests.helpers import assert_rows, citation
 XML_FILES = [
     "",
     '<MedlineCitationSet Kind="update"></MedlineCitationSet>',
-    f'<MedlineCitationSet Kind="new">\r\n{citation("a", title="two\r\nlines é")}\r\n{citation("b")}</MedlineCitationSet>',
+    f'<MedlineCitationSet Kind="new">\r\n{citation("a", title="A\r\né")}\r\n{citation("b")}</MedlineCitationSet>',
     citation("ends with its end tag") * 2,
     f"<MedlineCitation>no attributes</MedlineCitation>{citation('c')}",
     f"{citation('cut')[:50]}{citation('swallowed')}",

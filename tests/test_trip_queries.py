@@ -19,7 +19,8 @@ STATED_IN_SQL = [
 
 @pytest.fixture(scope="module")
 def clean(duck):
-    return duck.sql(trips_sql.ZONED_SESSIONS).to_arrow_table().to_pylist()
+    sessions = f"{trips_sql.WITH_CITY} SELECT * FROM sessions {trips_sql.AT_DROPOFF}"
+    return duck.sql(sessions).to_arrow_table().to_pylist()
 
 
 @pytest.fixture(scope="module")
