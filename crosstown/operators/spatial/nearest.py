@@ -42,8 +42,8 @@ def nearest_edges(
     search = search.selectExpr("*", f"inline(array(struct({height} AS level, 0L AS col, 0L AS row)))")
     for _ in range(height):
         search = _promising(search.join(branches, ["level", "col", "row"]), tolerance)
-    # From so far away that a square would overflow, an edge is no more than a point.
-    distance = f"""if(abs(x) + abs(y) < 1e150D, sqrt({planar.squared_distance("edge", "x", "y")}),
+    # From very far away an edge is no more than a point, and a square would lose digits or overflow.
+    distance = f"""if(abs(x) + abs(y) < 1e16D, sqrt({planar.squared_distance("edge", "x", "y")}),
         hypot(x - edge.x1, y - edge.y1)) AS distance"""
     return (
         search.join(leaves.join_side, ["col", "row"])

@@ -14,6 +14,7 @@ from crosstown.operators import features
 from crosstown.operators.frames import aggregate, fail_on_error, with_costly_columns
 from crosstown.operators.ordering import cut_into_blocks, with_sequence
 from crosstown.scratch import store_lookup
+from crosstown.sources import filesystem
 
 
 class Collection(NamedTuple):
@@ -70,6 +71,8 @@ def read_grouped_members(spark: SparkSession, path: str, kind: Collection, group
 
     `groups` is the DDL schema of the group columns. Adds `pos`, from 0, and `member`, the JSON text.
     """
+    if not filesystem.glob(spark, f"{path}/*=*"):
+        return spark.createDataFrame([], f"{groups}, pos int, member string")
     lines = spark.read.schema(f"value string, {groups}").text(path)
     keys = lines.columns[1:]
     members = lines.where(~F.col("value").isin(kind.opening, CLOSING)).selectExpr(

@@ -177,5 +177,10 @@ def test_each_group_is_one_collection(spark, request, tmp_path, large):
     assert_rows([(tile, pos, json.loads(text)) for tile, pos, text in members], expected)
 
 
+def test_no_groups_at_all(spark, tmp_path):
+    geojson.write_geojson_features(feature_table(spark, [], key="tile"), f"{tmp_path}/tiles", ["tile"])
+    assert_rows(geojson.read_grouped_members(spark, f"{tmp_path}/tiles", geojson.FEATURES, "tile long"), [])
+
+
 def concatenated(folder: Path):
     return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
