@@ -13,17 +13,21 @@ def epoch_ms(text: str, time_format: str | None = None) -> str:
 
     `time_format` is a Spark datetime pattern, for feeds that do not use yyyy-MM-dd HH:mm:ss.
     """
-    in_utc = f"concat({text}, 'Z')"
     if time_format is None:
-        instant = f"if({text} RLIKE r'{TIME_PATTERN}', try_cast({in_utc} AS TIMESTAMP_LTZ), NULL)"
+        # A time without a zone counts its seconds as if in UTC.
+        ms = f"1000 * unix_timestamp(if({text} RLIKE r'{TIME_PATTERN}', try_cast({text} AS TIMESTAMP_NTZ), NULL))"
     else:
-        instant = f'try_to_timestamp({in_utc}, r"{time_format}X")'
-    return f"if({_is_missing(text)}, 0L, unix_millis({instant}))"
+        ms = f"""unix_millis(try_to_timestamp(concat({text}, 'Z'), r"{time_format}X"))"""
+    return f"if({_is_missing(text)}, 0L, {ms})"
 
 
 def coordinate(text: str) -> str:
     """A decimal number, NaN or Infinity, with any spaces around it."""
-    number = f"if({text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS DOUBLE), NULL)"
+    # What else the cast would take starts with white space, ends in no digit or is hexadecimal.
+    # Ruling that out spares nearly all rows the slower pattern.
+    plain = f"""{text} >= '-' AND right({text}, 1) >= '0' AND right({text}, 1) <= '9'
+        AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"""
+    number = f"if({plain} OR {text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS DOUBLE), NULL)"
     return f"if({_is_missing(text)}, 0D, {number})"
 
 

@@ -10,9 +10,6 @@ from crosstown.operators.ordering import medians, with_sequence
 from crosstown.operators.trips import NO_ZERO_COORDINATE
 from crosstown.operators.zones import ZoneMap
 
-# Trips without an id, as in a meter's CSV export, settle ties by zone so that results are repeatable.
-SESSION_ORDER = ["pickup_ms", "dropoff_ms", "trip_id", "zone"]
-
 QUANTILE_ACCURACY = 2000
 LICENSE_SKETCH_BITS = 14
 
@@ -44,13 +41,18 @@ def zone_flows(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
+def session_order(trips: DataFrame) -> list[str]:
+    """The columns that order a licence's trips. Without an id, as in a meter's CSV, the zone settles ties."""
+    return [name for name in ("pickup_ms", "dropoff_ms", "trip_id", "zone") if name in trips.columns]
+
+
 def sessionize(trips: DataFrame) -> DataFrame:
     """Put each licence's trips in pickup order. No gap ends a session; null licences form one.
 
     Keeps `license`, the two times and, where present, `trip_id` and `zone`. Adds `seq` from 1, the
     `seconds` until the next pickup and the next trip's `duration_ms`, both null for a last trip.
     """
-    order = [name for name in SESSION_ORDER if name in trips.columns]
+    order = session_order(trips)
     ordered = with_sequence(trips.select("license", *order), ["license"], order, following=["pickup_ms", "dropoff_ms"])
     return ordered.selectExpr(
         "license",

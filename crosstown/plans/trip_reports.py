@@ -12,9 +12,9 @@ from crosstown.sources.trips_csv import read_trips_csv
 
 
 def read_zone_map(spark: SparkSession, zone_file: str, area_order: Literal["asc", "desc"] = "asc") -> ZoneMap:
-    """The zones of one GeoJSON FeatureCollection file."""
-    features = read_geojson_features(spark, zone_file).withColumnRenamed("pos", "feature_pos")
-    return ZoneMap(zone_table(features), area_order)
+    """The zones of one GeoJSON FeatureCollection file. A file of any other kind is an error."""
+    features = read_geojson_features(spark, zone_file, skip_other_files=False)
+    return ZoneMap(zone_table(features.withColumnRenamed("pos", "feature_pos")), area_order)
 
 
 def trip_wait_report(

@@ -34,13 +34,15 @@ GEOMETRIES = Collection("GeometryCollection", "geometries", tuple(features.NESTI
 CLOSING = "]}"
 
 
-def read_geojson_features(spark: SparkSession, path: str, strict: bool = False, lines: bool = False) -> DataFrame:
+def read_geojson_features(
+    spark: SparkSession, path: str, strict: bool = False, lines: bool = False, skip_other_files: bool = True
+) -> DataFrame:
     """The readable features of Feature and FeatureCollection files.
 
-    Columns: `file`, `pos` (from 0 within its document), `id`, `properties` and `geometry`. Other
-    files and unreadable members are skipped; in strict mode they stop the job.
+    Columns: `file`, `pos` (from 0 within its document), `id`, `properties` and `geometry`. Unreadable
+    members are skipped, and by default so are other files. In strict mode either stops the job.
     """
-    members = _read_members(spark, path, FEATURES, strict, lines)
+    members = _read_members(spark, path, FEATURES, strict or not skip_other_files, lines)
     return features.usable_features(features.parse_features(members), strict)
 
 

@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give more cores a share of a small table whose rows are costly to work on.
 
-    A table with enough splits for half the cores is returned as it is, so large inputs are never
+    A table with splits for over half the cores is returned as it is, so large inputs are never
     shuffled for this.
     """
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks) if tasks > 2 * (size // BYTES_PER_SPLIT + 1) else scan
+    return scan.repartition(tasks) if tasks >= 2 * (size // BYTES_PER_SPLIT + 1) else scan

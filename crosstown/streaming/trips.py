@@ -11,7 +11,7 @@ from crosstown.functions import parsing
 from crosstown.operators import trips
 from crosstown.operators.frames import aggregate
 from crosstown.operators.ordering import with_sequence
-from crosstown.operators.sessions import SESSION_ORDER, with_dropoff_zone
+from crosstown.operators.sessions import session_order, with_dropoff_zone
 from crosstown.operators.zones import ZoneMap
 from crosstown.scratch import Stored, store, store_lookup
 from crosstown.sources.ledger import AppendedTable, FoldedTable
@@ -82,9 +82,8 @@ class ZoneWaitStats(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         zoned = with_dropoff_zone(trips.clean_trips(stream), self._zones)
-        return zoned.selectExpr(
-            "license", f"floor(pickup_ms / {parsing.DAY_MS}) AS day", f"struct({', '.join(SESSION_ORDER)}) AS trip"
-        )
+        trip = f"struct({', '.join(session_order(zoned))}) AS trip"
+        return zoned.selectExpr("license", f"floor(pickup_ms / {parsing.DAY_MS}) AS day", trip)
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         new = store(rows, days="collect_set(day)")
@@ -109,7 +108,7 @@ class ZoneWaitStats(StreamJob):
         if not self._trips.is_empty():
             known = self._neighbours(new).selectExpr("license", "trip.*", "explode(array(1, -1)) AS sign")
             timelines = timelines.unionByName(known)
-        ordered = with_sequence(timelines, ["sign", "license"], SESSION_ORDER, following=["pickup_ms"])
+        ordered = with_sequence(timelines, ["sign", "license"], session_order(timelines), following=["pickup_ms"])
         waits = ordered.selectExpr(
             "zone", "sign", "CAST((next_pickup_ms - dropoff_ms) div 1000 AS decimal(38)) AS seconds"
         )

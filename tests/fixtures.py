@@ -17,7 +17,7 @@ TABLE_SETS = os.environ.get("TEST_TABLES", "sf0.01").split(",")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from crosstown.operators.features import usable_features, validate_features
+from crosstown.operators.trips import RAW_COLUMNS
+
+RAW_SCHEMA = "trip_id long, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
 
 def table(data_dir, name):

@@ -16,8 +16,7 @@ from crosstown.streaming.job import arriving_files
 from crosstown.streaming.texts import TextScoring
 from crosstown.streaming.trips import TripIngest, ZoneHourlyCounts, ZoneWaitStats
 from tests.brute_force.network import Network
-from tests.helpers import assert_rows, box, citation, feature, feature_table, geometry, rows
-from tests.test_trips import RAW_SCHEMA
+from tests.helpers import RAW_SCHEMA, assert_rows, box, citation, feature, feature_table, geometry, rows
 
 BROKEN = '<MedlineCitation Owner="T"><Open></MedlineCitation>'
 

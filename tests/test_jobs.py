@@ -6,7 +6,9 @@ import pytest
 
 from crosstown.cli import main
 from crosstown.operators.trips import RAW_COLUMNS
+from crosstown.plans.trip_reports import read_zone_map
 from crosstown.streaming.citations import CooccurrenceCounts
+from crosstown.streaming.trips import ZoneWaitStats
 from tests.brute_force.network import Network, is_landmark
 from tests.helpers import assert_rows, box, citation, feature, geometry
 
@@ -53,6 +55,21 @@ def test_trip_waits(run, city):
         run("trip-waits", *city, "--strict")
 
 
+def test_a_wrong_zone_file_stops_the_job(run, city):
+    trips, _ = city
+    with pytest.raises(Exception, match="Not a file of features"):
+        run("trip-waits", trips, trips)
+
+
+def test_following_trips(spark, city, tmp_path):
+    trips, zones = map(str, city)
+    spark.read.csv(trips, header=True).write.parquet(f"{tmp_path}/inbox")
+    for _ in range(2):
+        main(["follow-trips", "wait-stats", f"{tmp_path}/inbox", zones, f"{tmp_path}/store"])
+    stats = ZoneWaitStats(spark, f"{tmp_path}/store", read_zone_map(spark, zones)).stats()
+    assert_rows(stats, [("Small", 1, 600.0, None), ("NA", 1, 300.0, None)])
+
+
 def test_next_trips(run, city):
     table = run("next-trips", *city)
     assert_rows(table("next_trip_stats"), [("Small", 1, 4200.0, None), ("NA", 1, 300.0, None)])

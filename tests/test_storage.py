@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from crosstown import scratch
 from crosstown.operators.classifiers import text_classifier
@@ -23,6 +24,17 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
         assert join in physical_plan(spark.range(5).join(lookup.join_side, "id"))
 
 
+def test_measures_are_exact_when_tasks_fail_and_run_again(spark):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+
+    stored = scratch.store(spark.range(100_000).mapInArrow(lost_at_first, "id long"), total="sum(id)")
+    assert stored.measures == {"rows": 100_000, "total": sum(range(100_000))}
+    assert stored.frame.count() == 100_000
+
+
 def test_scratch_space_is_under_the_session_checkpoint_folder(tmp_path):
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

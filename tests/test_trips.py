@@ -1,13 +1,14 @@
 """Parsing, cleaning and sessions on small trips. Licences and junk fields are made up for the tests."""
 
 import math
+import re
+from itertools import product
 
 import pytest
 
 from crosstown.operators import sessions, trips
-from tests.helpers import assert_rows, physical_plan
+from tests.helpers import RAW_SCHEMA, assert_rows, physical_plan
 
-RAW_SCHEMA = "trip_id long, " + ", ".join(f"{name} string" for name in trips.RAW_COLUMNS)
 NOON = "2023-03-12 12:00:00"
 MINUTE = 60_000
 
@@ -15,6 +16,7 @@ MINUTE = 60_000
 def test_times(spark):
     cases = {
         "1970-01-01 00:00:01": 1000,
+        "1969-12-31 23:59:59": -1000,
         "2023-03-12 02:30:00": 1678588200000,
         "2024-02-29 00:00:00": 1709164800000,
         None: 0,
@@ -56,6 +58,13 @@ def test_coordinates(spark):
     assert_rows(trips.with_coordinates(frame, {"text": "degrees"}), cases.items())
 
 
+def test_every_short_spelling_of_a_coordinate(spark):
+    texts = ["".join(letters) for length in range(1, 6) for letters in product("0-+.eXpd \t", repeat=length)]
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    parsed = trips.with_coordinates(spark.createDataFrame(texts, "string"), {"value": "degrees"})
+    assert_rows(parsed.where("degrees IS NOT NULL"), [(text, 0.0) for text in texts if decimal.fullmatch(text)])
+
+
 def test_every_row_has_one_outcome(spark):
     raw = [
         (1, "", NOON, NOON, "1", "1", "NaN", "1"),
