@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD
 from crosstown.plans import learning, trip_reports
+from crosstown.plans.citation_stores import ArticleStore, TopicCountStore
 from crosstown.plans.topic_network import topic_network_report
 from crosstown.session import build_session
 from crosstown.streaming.citations import CooccurrenceCounts, citation_file_stream
@@ -25,7 +26,9 @@ ARGUMENTS = {
     "zones": {"help": "GeoJSON FeatureCollection of the zones"},
     "table": {"help": "Parquet table"},
     "model": {"help": "model folder"},
-    "store": {"help": "folder for the stream's tables and progress"},
+    "files": {"help": "Parquet table of citation files: file_id, delivered_at and file_text"},
+    "delivery": {"help": "name of this delivery; a name that is already in the store is skipped"},
+    "store": {"help": "folder for the stored tables and their progress"},
     "kind": {"choices": TRIP_STREAMS},
     "--dim": {"type": int, "required": True, "help": "number of components of a usable vector"},
     "--override": {
@@ -88,6 +91,20 @@ def independence(spark: SparkSession, table: str, dim: int) -> Tables:
     return {"tests": learning.independence_tests(spark, table, dim)}
 
 
+def merge_citations(spark: SparkSession, files: str, store: str, threshold: float) -> Tables:
+    """Add a delivery of citation files to the stored counts, and refresh the significant links."""
+    counts = TopicCountStore(spark, store)
+    counts.merge_files(spark.read.parquet(files))
+    return {"significant_pairs": counts.network(threshold).significant_pairs()}
+
+
+def upsert_citations(spark: SparkSession, files: str, store: str, delivery: str) -> Tables:
+    """Take a delivery of citation files into the stored current versions of the articles."""
+    articles = ArticleStore(spark, store)
+    articles.upsert_files(delivery, spark.read.parquet(files))
+    return {"articles": articles.current(), "rejected": articles.rejected()}
+
+
 def follow_citations(spark: SparkSession, citations: str, store: str, every: str | None) -> None:
     """Keep topic pair counts current as citation files arrive."""
     CooccurrenceCounts(spark, store).start(citation_file_stream(spark, citations), every).awaitTermination()
@@ -113,6 +130,8 @@ COMMANDS: dict[Callable[..., Tables | None], str] = {
     refit_vectors: "table --dim --override --output",
     correlations: "table --dim --output",
     independence: "table --dim --output",
+    merge_citations: "files store --threshold --output",
+    upsert_citations: "files store delivery --output",
     follow_citations: "citations store --every",
     follow_trips: "kind trips zones store --every",
     follow_texts: "table model store --every",

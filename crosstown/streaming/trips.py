@@ -113,9 +113,11 @@ class ZoneWaitStats(StreamJob):
             "zone", "sign", "CAST((next_pickup_ms - dropoff_ms) div 1000 AS decimal(38)) AS seconds"
         )
         return aggregate(
-            waits.where(
-                "seconds > 0"
-            ), ["zone"], n="sum(sign)", total="sum(sign * seconds)", squares="sum(sign * seconds * seconds)"
+            waits.where("seconds > 0"),
+            ["zone"],
+            n="sum(sign)",
+            total="sum(sign * seconds)",
+            squares="sum(sign * seconds * seconds)",
         )
 
     def _neighbours(self, new: Stored) -> DataFrame:

@@ -54,9 +54,9 @@ def trip_deliveries():
         pickup = datetime(2023, 3, 1) + timedelta(minutes=30 * generator.randrange(900))
         dropoff = pickup + timedelta(minutes=generator.choice([5, 20, 90, 600]))
         licence = generator.choice([None, "fleet", "fleet", f"cab {generator.randrange(12)}"])
-        return number, licence, str(pickup), str(
-            dropoff
-        ), "1", "1", generator.choice("11335") if number % 20 else "junk", generator.choice("1111111110")
+        dropoff_x = generator.choice("11335") if number % 20 else "junk"
+        dropoff_y = generator.choice("1111111110")
+        return number, licence, str(pickup), str(dropoff), "1", "1", dropoff_x, dropoff_y
 
     made = [trip(number) for number in range(400)]
     return [made[:200] + made[:20], made[200:390] + made[10:40], made[390:]]

@@ -102,6 +102,25 @@ def test_topic_network_of_an_empty_folder(run, tmp_path):
     assert_rows(run("topic-network", tmp_path)("metrics"), Network([]).metrics(malformed=0))
 
 
+def test_repeating_a_delivery_of_citation_files(spark, run, tmp_path):
+    text = citation("a", "b", pmid="1") + citation("c", pmid="2")
+    files = spark.createDataFrame([(1, 5, text)], "file_id long, delivered_at long, file_text string")
+    files.write.parquet(f"{tmp_path}/files")
+    for _ in range(2):
+        links = run("merge-citations", tmp_path / "files", tmp_path / "counts", "--threshold", -1)
+        versions = run("upsert-citations", tmp_path / "files", tmp_path / "articles", "monday")
+    assert_rows(links("significant_pairs"), [("a", "b", 1, 0.0)])
+    assert_rows(versions("articles").select("pmid", "topics"), [("1", ["a", "b"]), ("2", ["c"])])
+
+
+def test_statistics(spark, run, tmp_path):
+    samples = [([1.0, 4.0], 0.0), ([2.0, 2.0], 1.0), ([3.0], 1.0)]
+    spark.createDataFrame(samples, "features array<double>, label double").write.parquet(f"{tmp_path}/t")
+    correlations = run("correlations", tmp_path / "t", "--dim", 2)("correlations").where("i < j")
+    assert_rows(correlations, [("pearson", 0, 1, -1.0), ("spearman", 0, 1, -1.0)])
+    assert_rows(run("independence", tmp_path / "t", "--dim", 2)("tests").drop("p_value"), [(0, 2.0, 1), (1, 2.0, 1)])
+
+
 def test_training_again_replaces_the_saved_model(spark, run, tmp_path):
     for name, good in (("first", 1.0), ("second", 0.0)):
         texts = [("good", good, "train"), ("bad", 1 - good, "train"), ("GOOD", None, "test"), (None, None, "test")]
