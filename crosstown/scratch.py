@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,6 @@ def _shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="crosstown-")
-    if not in_use:
+    if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
