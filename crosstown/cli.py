@@ -147,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             table.write.parquet(f"{output}/{name}")
         else:
             print(name)
-            table.show(truncate=60)
+            table.show(50, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,10 +1,12 @@
 """From a folder of XML citations to the size, connectivity and path lengths of their topic network."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstown.functions.citations import CitationLayout
 from crosstown.operators import topics
-from crosstown.operators.frames import aggregate, union_all
+from crosstown.operators.frames import union_all
+from crosstown.operators.graph.components import component_sizes
 from crosstown.operators.graph.paths import LandmarkPaths, sample_landmarks
 from crosstown.operators.graph.structure import average_clustering, degrees
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD, TopicNetwork
@@ -29,13 +31,13 @@ def topic_network_report(
     return {
         "metrics": _metrics(network, paths, malformed),
         "malformed": malformed,
-        "topic_counts": network.vertices.select("topic", "cnt"),
+        "topic_counts": network.vertices.select("topic", "cnt").orderBy(F.desc("cnt"), "topic"),
         "topic_count_distribution": topics.topic_count_distribution(network.vertices),
         "top_pairs": topics.top_pairs(network.pairs),
         "components": network.components,
-        "component_sizes": network.component_sizes(),
+        "component_sizes": network.component_sizes().orderBy(F.desc("size"), "graph", "cid"),
         "top_degree_topics": network.top_degree_topics(),
-        "path_length_histogram": paths.length_histogram(),
+        "path_length_histogram": paths.length_histogram().orderBy("dist"),
     }
 
 
@@ -49,7 +51,7 @@ def _metrics(network: TopicNetwork, paths: LandmarkPaths, malformed: DataFrame)
         paths.length_histogram().selectExpr("concat('paths_', dist) AS metric", "double(cnt) AS value"),
     ]
     for name, graph in {"full": network.full, "significant": network.significant}.items():
-        sizes = aggregate(network.components.where(f"graph = '{name}'"), ["cid"], size="count(1)")
+        sizes = component_sizes(network.components.where(f"graph = '{name}'"))
         rows += [
             _measure(graph.edges, f"{name}_", edges="count(1)"),
             _measure(sizes, f"{name}_", components="count(1)", largest_component="max(size)"),

@@ -42,7 +42,7 @@ def trip_next_duration_report(
     """
     run = _prepare(read_trips_csv(spark, trip_folder, multi_line), read_zone_map(spark, zone_file, "asc"), strict)
     return {
-        "next_trip_stats": sessions.zone_next_trip_stats(sessions.next_trip_durations(run.sessions)),
+        "next_trip_stats": sessions.zone_next_trip_stats(sessions.next_trip_durations(run.sessions)).orderBy("avg_s"),
         "next_trip_histogram": sessions.next_trip_histogram(run.clean),
         **run.accounts,
     }
@@ -72,6 +72,6 @@ def _prepare(raw: DataFrame, zones: ZoneMap, strict: bool) -> _Prepared:
     accounts = {
         "quarantine": bad.select("error", "raw.*"),
         "parse_counts": trips.parse_outcome_counts(parsed),
-        "zone_counts": sessions.zone_counts(zoned),
+        "zone_counts": sessions.zone_counts(zoned).orderBy("cnt_after"),
     }
     return _Prepared(good, clean, sessions.sessionize(clean), accounts)

@@ -14,7 +14,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from crosstown.sources import filesystem
 
@@ -89,6 +89,11 @@ def _bytes_sql(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, VariantType):
+        return _bytes_sql(f"to_json({value})", StringType())
+    if isinstance(kind, MapType):
+        halves = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_bytes_sql(f"{half}({value})", ArrayType(item), depth) for half, item in halves.items())
     if isinstance(kind, StructType):
         fields = (_bytes_sql(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)
         return " + ".join(["16", *fields])

@@ -14,12 +14,12 @@ from crosstown.sources.models import load_stages, save_model
 from tests.helpers import assert_rows, physical_plan
 
 
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
+@pytest.mark.parametrize("nested", ["array(struct(text))", "map(1, CAST(text AS variant))"])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch, nested):
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 100_000)
     for length, join in ((10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")):
-        lookup = scratch.store_lookup(
-            spark.range(20).selectExpr("id", f"array(struct(repeat('x', {length}))) AS nested")
-        )
+        texts = spark.range(20).selectExpr("id", f"repeat('x', {length}) AS text")
+        lookup = scratch.store_lookup(texts.selectExpr("id", f"{nested} AS nested"))
         assert lookup.rows == 20
         assert join in physical_plan(spark.range(5).join(lookup.join_side, "id"))
 
