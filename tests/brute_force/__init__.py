@@ -1 +1 @@
-"""Slow, plain Python versions of the jobs, which share no code or method with the library."""
+"""Slow, plain Python versions of the jobs, which share no code with the library."""
