@@ -15,6 +15,23 @@ class Split(NamedTuple):
     bad: DataFrame
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def free_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the tables has yet."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_costly_columns(frame: DataFrame, **columns: str) -> DataFrame:
     """Add columns given as SQL, each evaluated once per row.
 
@@ -22,7 +39,7 @@ def with_costly_columns(frame: DataFrame, **columns: str) -> DataFrame:
     parsed column would be parsed again for every test on it. Filters stop at a generator.
     """
     fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
-    kept = [f"`{name}`" for name in frame.columns if name not in columns]
+    kept = [quoted(name) for name in frame.columns if name not in columns]
     return frame.selectExpr(*kept, f"inline(array(named_struct({fields})))")
 
 
