@@ -78,6 +78,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets_of(is_word)[lists.offsets.to_numpy()])
 
 
+def python_values(values: pa.Array) -> list:
+    """Texts or bytes as Python objects, several times faster than by `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the offsets that divide them. Null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

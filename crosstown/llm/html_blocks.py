@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crosstown.llm.batches import split_words
+from crosstown.llm.batches import python_values, split_words
 
 # What a tag, class, id or role says about the part of a page that it encloses.
 CUES = {
@@ -139,7 +139,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     """A row of bytes per block: its tag path, the shares of its hashed words, its length, links and last mark."""
     paths = np.frombuffer(b"".join(block.path.to_bytes(PATH_BYTES) for block in blocks), np.uint8)
     words = split_words(pa.array([block.text for block in blocks], pa.large_string()))
-    spelled = pc.utf8_lower(words.distinct).cast(pa.large_binary()).to_pylist()
+    spelled = python_values(pc.utf8_lower(words.distinct).cast(pa.large_binary()))
     buckets = np.fromiter(map(zlib.crc32, spelled), np.int64) % WORD_BUCKETS
     counts = np.bincount(words.text_numbers * WORD_BUCKETS + buckets[words.codes], minlength=len(blocks) * WORD_BUCKETS)
     lengths = np.diff(words.offsets)

@@ -21,7 +21,8 @@ STOCK_WORDS = {
     "form": "Search Email Password Name Submit Send",
     "comments": "Reply says wrote Like Report ago Thanks",
 }
-FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore."
+# Stands in for the words of a page that has none. Only their hashes matter, so they are many.
+FILLER = [f"word{number}" for number in range(500)]
 SEMANTIC_TAGS = {
     "content": "article",
     "menu": "nav",
@@ -38,7 +39,7 @@ _MARK = chr(0xE000)
 
 def rearranged(words: Sequence[str], chance: random.Random) -> tuple[list[Block], list[bool]]:
     """The blocks of a new page made of an article's words, and which of them are the article."""
-    blocks = leaf_blocks(_Layout(words or FILLER.split(), chance).page())
+    blocks = leaf_blocks(_Layout(words or FILLER, chance).page())
     return blocks, [_MARK in block.text for block in blocks]
 
 

@@ -19,7 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstown.llm.batches import Words, list_array, map_column, mix, offsets_of, ranges, slices, split_words
+from crosstown.llm.batches import (
+    Words,
+    list_array,
+    map_column,
+    mix,
+    offsets_of,
+    python_values,
+    ranges,
+    slices,
+    split_words,
+)
 from crosstown.llm.training import Adam, bounded_sample
 from crosstown.operators.frames import aggregate
 from crosstown.scratch import Stored, store
@@ -138,7 +148,7 @@ def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     numbers = np.flatnonzero(pc.utf8_length(words).to_numpy())
     if not len(numbers):
         return
-    marked = [f"<{word}>" for word in words.take(numbers).to_pylist()]
+    marked = [f"<{word}>" for word in python_values(words.take(numbers))]
     lengths = np.fromiter(map(len, marked), np.int64)
     letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
     owners = np.repeat(numbers.astype(np.int32), lengths)
