@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from crosstown.llm.batches import PerWorker, binary_array, list_array, map_column, offsets_of
 from crosstown.llm.pieces import PieceEncoder, load_tokenizer
 
+MAX_REMEMBERED_PIECES = 400_000
 MAX_REMEMBERED_PAIRS = 300_000
 # Byte-level vocabularies write these bytes as themselves, and the others as code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -156,7 +157,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         choices = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({choices or '(?!)'})")
-        self._pieces = PieceEncoder(tokenizer, lambda pieces: map(self._encode_piece, pieces))
+        self._pieces = PieceEncoder(tokenizer, lambda pieces: map(self._encode_piece, pieces), MAX_REMEMBERED_PIECES)
 
         # Without a decoder, tokens are shown as the vocabulary spells them, with a space between.
         self._as_bytes = spec["decoder"] is not None

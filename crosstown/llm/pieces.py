@@ -15,10 +15,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from crosstown.llm.batches import binary_array, binary_parts
+from crosstown.llm.batches import binary_array, binary_parts, python_values
 
-# What a worker remembers: about 60 MB.
-MAX_PIECES = 400_000
 MAX_PIECE_BYTES = 64
 PIECES_PER_CALL = 4096
 
@@ -36,11 +34,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts through `encode`, which gives the ids of each of a list of pieces.
 
+    It remembers about `capacity` pieces, at some 150 bytes each.
     If a trial shows that the tokenizer does not split at the usual places, a piece is a whole text.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
         added = tokenizer.get_added_tokens_decoder().values()
         reserved = "".join(token.content for token in added).encode()
@@ -59,7 +58,7 @@ class PieceEncoder:
         data, offsets = binary_parts(texts)
         cuts = self._cuts(data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        packed, ends = binary_parts(self._packed_ids(pieces.dictionary.to_pylist()).take(pieces.indices))
+        packed, ends = binary_parts(self._packed_ids(python_values(pieces.dictionary)).take(pieces.indices))
         return packed.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -72,9 +71,9 @@ class PieceEncoder:
         return np.flatnonzero(is_cut)
 
     def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
-        if len(self._known) > MAX_PIECES:
+        if len(self._known) > self._capacity:
             # The pieces that were met first are the frequent ones.
-            self._known = dict(islice(self._known.items(), MAX_PIECES * 3 // 4))
+            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
         packed = list(map(self._known.get, pieces))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for start in range(0, len(missing), PIECES_PER_CALL):

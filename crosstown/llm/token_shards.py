@@ -26,6 +26,7 @@ from crosstown.operators.frames import aggregate
 from crosstown.scratch import store_lookup
 
 SHARD_TOKENS = 2**21
+MAX_REMEMBERED_PIECES = 1_200_000
 OCCURRENCES_PER_BATCH = 8192
 SHARD_SCHEMA = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_ends array<long>, planes binary, ranks binary"
@@ -137,7 +138,7 @@ def _library_encoder(definition: str) -> PieceEncoder:
     def encode(pieces: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceEncoder(tokenizer, encode)
+    return PieceEncoder(tokenizer, encode, MAX_REMEMBERED_PIECES)
 
 
 def _shard_row(

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from crosstown.llm import bpe, pieces, queries
+from crosstown.llm import bpe, queries
 from crosstown.llm.pieces import PieceEncoder, read_tokenizer
 from tests.helpers import assert_rows, table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -38,7 +38,7 @@ def test_any_text_is_coded_as_by_the_library(rivals, texts):
 
 
 def test_odd_texts_long_words_and_the_vocabulary_itself(rivals, monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_PIECES", 100)
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED_PIECES", 100)
     monkeypatch.setattr(bpe, "MAX_REMEMBERED_PAIRS", 100)
     tokens = [token.removesuffix("</w>").replace("Ġ", " ") for token in sorted(rivals[1].get_vocab())]
     assert_same(*rivals, tokens)
@@ -66,7 +66,7 @@ def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts():
     spec = json.loads(BYTES)
     spec["pre_tokenizer"]["add_prefix_space"] = True
     library = Tokenizer.from_str(json.dumps(spec))
-    encode = PieceEncoder(library, lambda texts: [encoding.ids for encoding in library.encode_batch(texts)])
+    encode = PieceEncoder(library, lambda texts: [encoding.ids for encoding in library.encode_batch(texts)], 100)
     assert encode(pa.array(["Well, well."]))[0].tolist() == library.encode("Well, well.").ids
 
 
