@@ -60,13 +60,15 @@ def map_column(frame: DataFrame, column: str, compute: Callable[[pa.Array], list
     return numbered.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of texts or lists, each of about `SLICE_BYTES`."""
+def slices(values: pa.Array, share: float = 1.0) -> Iterator[slice]:
+    """Consecutive runs of texts or lists, each of about a `share` of `SLICE_BYTES`."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64) * (4 if is_list else 1) + 64
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // int(share * SLICE_BYTES), prepend=-1))
+    yield from (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
+    # A worker may now sit idle beside others, and should not hold on to memory meanwhile.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

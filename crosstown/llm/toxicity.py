@@ -192,7 +192,8 @@ def _bags(texts: pa.Array, vocabulary: np.ndarray) -> Bags:
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of examples and subword: how many `texts` hold it, and how many of those are `toxic`."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    # A text has several times as many subwords as bytes, so the slices are smaller than usual.
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], share=0.25)):
         words = _words(part["text"])
         if found := list(_subwords(words.distinct)):
             owners, hashes = map(np.concatenate, zip(*found))
