@@ -1,5 +1,6 @@
 """GeoJSON text to typed columns and back, with Spark's own JSON functions."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,22 +34,49 @@ JSON_KINDS = {
 
 ID_TEXT = "nullif(to_json(id), 'null')"
 
-# Spark gives null both for broken JSON and for a value that is too large, which one this long may be.
-LONG_DOCUMENT_BYTES = 32 * 2**20
+# A VARIANT holds 128 MB, and takes up to four times the bytes of its text.
+SURE_TO_FIT_BYTES = 32 * 2**20
 
 _FEATURE = "struct<id: variant, properties: map<string, variant>, geometry: variant>"
 _COORDINATES = "array<array<array<array<double>>>>"
-_END_MARK = "end of the document"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def with_json(frame: DataFrame, text: str) -> DataFrame:
-    """Replace a text column by `json`, its VARIANT value, null unless it is exactly one value."""
-    # Spark's parser ignores whatever follows the first value; a mark after the text exposes that.
-    marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    value = f"""CASE WHEN try_variant_get(json, '$[1]', 'string') = '{_END_MARK}' THEN variant_get(json, '$[0]')
-        WHEN octet_length({text}) > {LONG_DOCUMENT_BYTES}
-        THEN raise_error('A very long JSON document is broken or too large. Store it as one member per line.') END"""
-    return frame.withColumn("json", F.expr(marked)).withColumn("json", F.expr(value)).drop(text)
+    """Replace a text column by `json`, its VARIANT value, null unless it is exactly one value.
+
+    Of a repeated key the last value counts. A sound value that no VARIANT can hold stops the job.
+    """
+    marked, mark = _with_end_mark(frame, text)
+    skimmed = f"from_json({marked}, 'array<struct<type: string>>', {_STRICT_JSON})"
+    value = f"""CASE WHEN try_variant_get(json, '$[1].type', 'string') = '{mark}' THEN variant_get(json, '$[0]')
+        WHEN octet_length({text}) > {SURE_TO_FIT_BYTES} AND get({skimmed}, 1).type = '{mark}'
+        THEN raise_error('A single JSON value is too large for Spark.') END"""
+    parsed = frame.withColumn("json", F.expr(f"try_parse_json({marked})"))
+    return parsed.withColumn("json", F.expr(value)).drop(text)
+
+
+def with_json_list(frame: DataFrame, text: str, key: str) -> DataFrame:
+    """Add the `type` of the JSON object in a text column, and the `members` of its list `key`.
+
+    Each member is a VARIANT of its own, so the object may be far larger than one VARIANT. Both columns
+    are null unless the text is exactly one object, and `key`, if it has that, is a list.
+    """
+    marked, mark = _with_end_mark(frame, text)
+    parsed = f"from_json({marked}, 'array<struct<type: string, {key}: array<variant>>>', {_STRICT_JSON})"
+    checked = f"transform(array({parsed}), parsed -> if(get(parsed, 1).type = '{mark}', parsed[0], NULL))"
+    return frame.selectExpr("*", f"inline({checked}) AS (type, members)")
+
+
+def _with_end_mark(frame: DataFrame, text: str) -> tuple[str, str]:
+    """SQL for a JSON list of a text's value and an object whose `type` is a mark, and that mark.
+
+    Spark's parsers ignore whatever follows the first value. A mark that no text can guess exposes that.
+    """
+    # Spark has no option for this on a single call.
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = uuid.uuid4().hex
+    return f"""concat('[', {text}, ',{{"type":"{mark}"}}]')""", mark
 
 
 def parse_geometries(frame: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """GeoJSON files as tables, and tables as GeoJSON files.
 
-A JSON document is parsed by one task, so very large data sets are best kept as many files or with
-one member per line (`lines=True`), which Spark splits freely.
+A JSON document is read by one task, which must have the memory for it. Very large data sets are best
+kept as many files or with one member per line (`lines=True`), which Spark splits freely.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,8 @@ class Collection(NamedTuple):
 FEATURES = Collection("FeatureCollection", "features", ("Feature",))
 GEOMETRIES = Collection("GeometryCollection", "geometries", tuple(features.NESTING))
 CLOSING = "]}"
+# A collection reaches the task that writes its file in finished stretches of about this size.
+STRETCH_BYTES = 2**20
 
 
 def read_geojson_features(
@@ -72,29 +74,38 @@ def read_grouped_members(spark: SparkSession, path: str, kind: Collection, group
     """Read back collections written by group, line by line, so that a collection of any size splits.
 
     `groups` is the DDL schema of the group columns. Adds `pos`, from 0, and `member`, the JSON text.
+    A group that is not exactly one whole collection stops the job.
     """
     if not filesystem.glob(spark, f"{path}/*=*"):
         return spark.createDataFrame([], f"{groups}, pos int, member string")
     lines = spark.read.schema(f"value string, {groups}").text(path)
     keys = lines.columns[1:]
-    members = lines.where(~F.col("value").isin(kind.opening, CLOSING)).selectExpr(
+    role = f"""CASE WHEN value = '{kind.opening}' THEN 'opening' WHEN value = '{CLOSING}' THEN 'closing'
+        WHEN endswith(value, ',') THEN 'member' ELSE 'last' END"""
+    placed = lines.selectExpr(
         *keys,
         "_metadata.file_name",
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS line",
+        f"{role} AS role",
         "trim(TRAILING ',' FROM value) AS member",
     )
-    numbered = with_sequence(members, keys, ["file_name", "file_block_start", "line"])
-    return numbered.selectExpr(*keys, "int(seq - 1) AS pos", "member")
+    numbered = with_sequence(placed, keys, ["file_name", "file_block_start", "line"], following=["role", "file_name"])
+    in_order = """(seq = 1) = (role = 'opening') AND (role = 'last') = (next_role <=> 'closing')
+        AND if(role = 'closing', next_role IS NULL, next_file_name <=> file_name)"""
+    checked = fail_on_error(numbered, f"Not one whole {kind.type}", f"if({in_order}, NULL, file_name)")
+    return checked.where("role IN ('member', 'last')").selectExpr(*keys, "int(seq - 2) AS pos", "member")
 
 
 def _read_members(spark: SparkSession, path: str, kind: Collection, strict: bool, lines: bool) -> DataFrame:
     texts = spark.read.text(path, wholetext=not lines).selectExpr("_metadata.file_path AS file", "value")
-    documents = features.with_json(texts.where("value != ''") if lines else texts, "value")
-    type_name = "try_variant_get(json, '$.type', 'string')"
-    members = f"""CASE WHEN {type_name} = '{kind.type}' THEN try_variant_get(json, '$.{kind.key}', 'array<variant>')
-        WHEN {type_name} IN ({", ".join(map(repr, kind.member_types))}) THEN array(json) END"""
-    listed = with_costly_columns(documents, members=members)
+    documents = features.with_json_list(texts.where("value != ''") if lines else texts, "value", kind.key)
+    member_types = ", ".join(map(repr, kind.member_types))
+    # Any other object of unknown type is parsed whole, which also tells if one of its members was too large.
+    whole = F.expr(rf"if(type IN ({member_types}) OR type IS NULL AND value RLIKE r'\A\s*\{{', value, NULL)")
+    members = f"""CASE WHEN type = '{kind.type}' THEN members
+        WHEN try_variant_get(json, '$.type', 'string') IN ({member_types}) THEN array(json) END"""
+    listed = features.with_json(documents.withColumn("value", whole), "value").withColumn("members", F.expr(members))
     if strict:
         listed = fail_on_error(listed, f"Not a file of {kind.key}", "if(members IS NULL, file, NULL)")
     return listed.selectExpr("file", "posexplode(coalesce(members, array())) AS (pos, json)")
@@ -105,10 +116,10 @@ def _write(
 ) -> None:
     """Write one member per line, with each group in a folder of its own, wrapped as a collection.
 
-    Lines stream to the file, so no group is held in memory. A group is one file, unless it is too
-    large for one task: then it is several, which in order of name concatenate to the document.
+    A group is always one file. A large one is sorted and rendered by many tasks, in blocks, and a
+    last task only strings their text together. That streams to the file, so no group is held in memory.
     """
-    texts = frame.selectExpr(*dict.fromkeys([*keys, *order]), f"{member} AS member")
+    texts = frame.selectExpr(*dict.fromkeys([*keys, *order]), f"coalesce({member}, 'null') AS member")
     if not keys:
         (texts.orderBy(*order) if order else texts).select("member").write.text(path)
         return
@@ -116,19 +127,25 @@ def _write(
     order = list(order) or ["member"]
     rows, cut = cut_into_blocks(texts, keys, order)
     if cut is None:
-        rows = rows.selectExpr("*", "block AS first_block", "block AS last_block").repartition(*keys, "block")
+        rows = rows.selectExpr("*", "block AS first_block", "block AS last_block").repartition(*keys)
     else:
         spans = aggregate(cut, keys, first_block="min(block)", last_block="max(block)")
         spans = store_lookup(spans.select(F.struct(*keys).alias("group"), "first_block", "last_block"))
         rows = rows.join(spans.join_side, F.struct(*keys) == F.col("group"), "left")
-        rows = rows.fillna(0, ["first_block", "last_block"]).repartitionByRange(*keys, "block")
+        rows = rows.fillna(0, ["first_block", "last_block"])
 
-    window = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY {', '.join(order)})"
+    window = f"PARTITION BY {', '.join(keys)}, block ORDER BY {', '.join(order)}"
     marked = rows.selectExpr(
         "*",
-        f"block = first_block AND row_number() {window} = 1 AS opens",
-        f"block = last_block AND lead(block) {window} IS NULL AS closes",
-        f"row_number() {window} AS place",
+        f"block = first_block AND row_number() OVER ({window}) = 1 AS opens",
+        f"block = last_block AND lead(block) OVER ({window}) IS NULL AS closes",
+        f"sum(octet_length(member) + 1L) OVER ({window} ROWS UNBOUNDED PRECEDING) AS place",
     )
     line = rf"concat(if(opens, '{kind.opening}\n', ''), member, if(closes, '\n{CLOSING}', ',')) AS line"
-    marked.sortWithinPartitions(*keys, "block", "place").selectExpr(*keys, line).write.partitionBy(*keys).text(path)
+    stretches = aggregate(
+        marked.selectExpr(*keys, "block", f"place div {STRETCH_BYTES} AS stretch", "place", line),
+        [*keys, "block", "stretch"],
+        text=r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')",
+    )
+    by_group = stretches if cut is None else stretches.repartition(*keys)
+    by_group.sortWithinPartitions(*keys, "block", "stretch").select(*keys, "text").write.partitionBy(*keys).text(path)

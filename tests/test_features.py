@@ -1,6 +1,7 @@
 """GeoJSON parsing and files. The broken documents are made up for the tests."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -73,6 +74,7 @@ def test_status(spark):
             whole + "}",
             whole + "]",
             f"{whole},{whole}",
+            *(whole + forged for forged in (',"end of the document"', ',"mark":""', ',"mark":""}')),
             whole.replace('"', "'"),
         ],
         "bad_properties": ["{}", *(json.dumps({"properties": value, "geometry": POINT}) for value in (None, [], "{}"))],
@@ -83,11 +85,32 @@ def test_status(spark):
     assert_rows(features.validate_features(frame).select("text", "status"), expected)
 
 
-def test_a_long_document_is_never_skipped_silently(spark, monkeypatch):
-    monkeypatch.setattr(features, "LONG_DOCUMENT_BYTES", 10)
-    texts = spark.createDataFrame([(json.dumps(feature(POINT))[:-1],)], "feature_json string")
-    with pytest.raises(Exception, match="one member per line"):
-        features.validate_features(texts).collect()
+def test_a_long_broken_document_is_like_a_short_one(spark, tmp_path):
+    long = json.dumps({"type": "FeatureCollection", "features": [feature(POINT, note="x" * 2**20)] * 40})
+    folder = write(tmp_path, cut_off=long[:-2], sound=feature(POINT))
+    assert geojson.read_geojson_features(spark, folder).count() == 1
+    with pytest.raises(Exception, match="Not a file of features"):
+        geojson.read_geojson_features(spark, folder, strict=True).count()
+    statuses = features.validate_features(spark.read.text(folder, wholetext=True), "value").select("status")
+    assert_rows(statuses, [("bad_json",), ("ok",)])
+
+
+def test_a_collection_may_be_larger_than_any_variant(spark, tmp_path):
+    members = [feature(POINT, note="x" * 2**20) | {"id": n} for n in range(200)]
+    folder = write(tmp_path, large={"features": members, "type": "FeatureCollection"})
+    found = geojson.read_geojson_features(spark, folder).selectExpr("pos", "int(id)")
+    assert_rows(found, [(n, n) for n in range(200)])
+    with pytest.raises(Exception, match="too large"):
+        features.validate_features(spark.read.text(folder, wholetext=True), "value").select("status").collect()
+
+
+def test_repeated_keys_on_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    repeated = json.dumps(feature(POINT, a=1, b=2)).replace('"b"', '"a"')
+    listed = f'{{"type":"FeatureCollection","features":[{repeated},{json.dumps(feature(POINT))}]}}'
+    found = geojson.read_geojson_features(plain, write(tmp_path, listed=listed, single=repeated, trailing=listed + "}"))
+    assert_rows(found.selectExpr("pos", "to_json(properties)"), [(0, '{"a":2}'), (0, '{"a":2}'), (1, "{}")])
 
 
 def test_properties_are_not_coerced(spark):
@@ -118,7 +141,7 @@ def test_reading_keeps_positions_and_skips_the_unreadable(spark, tmp_path):
         features={
             "type": "FeatureCollection", "features": [feature(POINT) | {"id": "a"}, None, feature(POINT) | {"id": None}]
         },
-        single=feature(POINT) | {"id": 7},
+        single=feature(POINT) | {"id": 7, "features": "none"},
         geometries={"type": "GeometryCollection", "geometries": [None, EVERY_TYPE[2]]},
         bare=POINT,
         listed=[feature(POINT)],
@@ -158,23 +181,34 @@ def test_lines_make_a_round_trip(spark, tmp_path):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_each_group_is_one_collection(spark, request, tmp_path, large):
+def test_each_group_is_one_file_and_one_collection(spark, request, monkeypatch, tmp_path, large):
     if large:
         request.getfixturevalue("as_if_large")
-    shapes = [geometry("Point", [n, 0]) for n in range(400)]
+        monkeypatch.setattr(geojson, "STRETCH_BYTES", 1000)
+    chance = random.Random(1)
+    shapes = [geometry("Point", [chance.random(), chance.random()]) for _ in range(2000)]
     table = feature_table(spark, map(feature, shapes)).selectExpr("*", "int(least(feature_pos div 10, 3)) AS tile")
-    geojson.write_geojson_geometries(table, f"{tmp_path}/tiles", ["tile"], ["feature_pos"])
+    folder = tmp_path / "tiles"
+    geojson.write_geojson_geometries(table, str(folder), ["tile"], ["feature_pos"])
     groups = [shapes[:10], shapes[10:20], shapes[20:30], shapes[30:]]
     for tile, group in enumerate(groups):
-        assert json.loads(concatenated(tmp_path / f"tiles/tile={tile}")) == {
-            "type": "GeometryCollection",
-            "geometries": group,
-        }
-    assert (len(list(tmp_path.glob("tiles/tile=3/part-*"))) > 1) == large
+        (file,) = folder.glob(f"tile={tile}/part-*")
+        assert json.loads(file.read_text()) == {"type": "GeometryCollection", "geometries": group}
 
-    members = rows(geojson.read_grouped_members(spark, f"{tmp_path}/tiles", geojson.GEOMETRIES, "tile int"))
     expected = [(tile, *member) for tile, group in enumerate(groups) for member in enumerate(group)]
-    assert_rows([(tile, pos, json.loads(text)) for tile, pos, text in members], expected)
+    by_line = geojson.read_grouped_members(spark, str(folder), geojson.GEOMETRIES, "tile int")
+    by_file = geojson.read_geojson_geometries(spark, str(folder), strict=True).selectExpr(
+        "int(regexp_extract(file, 'tile=(.)'))", "pos", features.geometry_json()
+    )
+    for members in (by_line, by_file):
+        assert_rows([(tile, pos, json.loads(text)) for tile, pos, text in rows(members)], expected)
+
+
+def test_a_group_that_is_no_whole_collection_is_refused(spark, tmp_path):
+    (tmp_path / "tile=0").mkdir()
+    write(tmp_path / "tile=0", cut_off=f"{geojson.GEOMETRIES.opening}\n{json.dumps(POINT)},\n")
+    with pytest.raises(Exception, match="Not one whole GeometryCollection"):
+        geojson.read_grouped_members(spark, str(tmp_path), geojson.GEOMETRIES, "tile int").count()
 
 
 def test_no_groups_at_all(spark, tmp_path):
