@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from crosstown.operators.frames import aggregate
 from crosstown.operators.graph.structure import Graph
-from crosstown.scratch import store
+from crosstown.operators.skew import salted_join
+from crosstown.scratch import Stored, store
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_MERGE = 2_000_000
@@ -74,15 +75,17 @@ def _layered_labels(edges: DataFrame) -> DataFrame:
             aggregate(pieces, ["layer", "id"], roots="sort_array(collect_set(root))"),
             shared="count_if(size(roots) > 1)",
         )
-        passes.append(merged.frame.selectExpr("layer", "id", "roots[0] AS cid"))
+        passes.append(Stored(merged.frame.selectExpr("layer", "id", "roots[0] AS cid"), merged.measures))
         if not merged.measures["shared"]:
             break
         edges = merged.frame.selectExpr("layer", "roots[0] AS src", "explode(roots) AS dst").distinct()
 
-    labels = passes.pop()
-    while passes:
+    labels = passes.pop().frame
+    for earlier in reversed(passes):
         later = labels.selectExpr("layer", "id AS cid", "cid AS final")
-        labels = passes.pop().join(later, ["layer", "cid"], "left")
+        # A giant component is a hot key, unless even all vertices are few enough for one task.
+        join = salted_join if earlier.rows > EDGES_PER_MERGE else lambda rows, *others: rows.join(*others)
+        labels = join(earlier.frame, later, ["layer", "cid"], "left")
         labels = labels.selectExpr("layer", "id", "coalesce(final, cid) AS cid")
     return labels
 

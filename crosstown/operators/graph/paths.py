@@ -4,6 +4,7 @@ Each source is one bit, 64 to a `word`, so one row moves 64 searches along an ed
 combined with a bitwise OR before they are shuffled (Then et al., "The more the merrier", 2014).
 """
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame
 from crosstown.functions.hashing import in_sample
 from crosstown.operators.frames import aggregate, union_all
 from crosstown.operators.graph.structure import Graph
-from crosstown.scratch import Lookup, store, store_lookup
+from crosstown.scratch import Lookup, join_side_for_loop, store, store_lookup
 
 LANDMARK_FRACTION = 0.02
 LANDMARK_SEED = 1729
 
 HOPS_PER_WRITE = 4
+# With this many words for each core, dealing out whole words spreads a search evenly.
+WORDS_PER_CORE = 4
 REACH_SKETCH_BITS = 11
 
 
@@ -70,7 +73,7 @@ class LandmarkPaths:
     @cached_property
     def _arrivals(self) -> DataFrame:
         seeds = self._slots.frame.selectExpr("id", "slot div 64 AS word", "shiftleft(1L, int(slot % 64)) AS sources")
-        return _search(self._graph, seeds)
+        return _search(self._graph, seeds, math.ceil(self.landmark_count / 64))
 
     def _flagged_arrivals(self) -> DataFrame:
         landmarks = self._slots.join_side.selectExpr("id", "true AS at_landmark")
@@ -85,7 +88,7 @@ class LandmarkPaths:
 
 def nearest_landmark(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """`id` and `dist` to the closest landmark, for the vertices that reach one."""
-    return _search(graph, landmarks.selectExpr("id", "0L AS word", "1L AS sources")).select("id", "dist")
+    return _search(graph, landmarks.selectExpr("id", "0L AS word", "1L AS sources"), 1).select("id", "dist")
 
 
 def approx_reach(graph: Graph, max_hops: int = 8) -> DataFrame:
@@ -94,11 +97,11 @@ def approx_reach(graph: Graph, max_hops: int = 8) -> DataFrame:
     Every vertex holds a HyperLogLog sketch of what it reaches, itself included, and merges those of
     its neighbours at each hop (Boldi, Rosa and Vigna, "HyperANF", 2011).
     """
-    arcs = _arcs(graph)
+    arcs = join_side_for_loop(_arcs(graph), "id", "moves")
     balls = aggregate(graph.vertices, ["id"], ball=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})", grew="true")
     sizes = []
     for hop in range(1, max_hops + 1):
-        offers = balls.selectExpr("*", _ways("grew")).join(arcs.join_side, ["id", "moves"])
+        offers = balls.selectExpr("*", _ways("grew")).join(arcs, ["id", "moves"])
         merged = aggregate(offers, ["target"], ball="hll_union_agg(ball)", before="max(ball) FILTER (WHERE NOT moves)")
         balls = store(merged.selectExpr("target AS id", "ball", "ball != before AS grew")).frame
         sizes.append(balls.selectExpr(f"{hop} AS hop", "coalesce(sum(hll_sketch_estimate(ball)), 0) AS pairs"))
@@ -118,19 +121,22 @@ def _ways(has_news: str) -> str:
     return f"explode(if({has_news}, array(false, true), array(false))) AS moves"
 
 
-def _search(graph: Graph, seeds: DataFrame) -> DataFrame:
+def _search(graph: Graph, seeds: DataFrame, words: int) -> DataFrame:
     """Spread the seeds' bits until none moves. Gives the `sources` that first reach `id` at `dist`."""
-    arcs = _arcs(graph)
+    cores = seeds.sparkSession.sparkContext.defaultParallelism
+    lookup = _arcs(graph)
+    arcs = join_side_for_loop(lookup, "id", "moves")
+    # With the arcs at hand everywhere, each word's searches can go on with no shuffle between hops.
+    by_word = lookup.is_small and words >= WORDS_PER_CORE * cores
     state = seeds.selectExpr("id", "word", "sources AS seen", "sources AS new_0")
     last = f"new_{HOPS_PER_WRITE}"
     history = []
     while True:
-        if arcs.is_small:
-            # With the arcs at hand everywhere, each word's searches can go on with no shuffle between hops.
-            state = state.repartition(seeds.sparkSession.sparkContext.defaultParallelism, "word")
+        if by_word:
+            state = state.repartition(cores, "word")
         for hop in range(HOPS_PER_WRITE):
-            state = _hop(state, arcs.join_side, hop)
-        stored = store(state, moving=f"count_if({last} != 0)")
+            state = _hop(state, arcs, hop)
+        stored = store(state if by_word else state.repartition(cores, "id", "word"), moving=f"count_if({last} != 0)")
         history.append(stored.frame.selectExpr("*", f"{len(history) * HOPS_PER_WRITE} AS depth"))
         if not stored.measures["moving"]:
             break

@@ -70,6 +70,26 @@ def store_lookup(frame: DataFrame, **measures: str) -> Lookup:
     return Lookup(stored.frame, stored.measures)
 
 
+def measure(frame: DataFrame, **measures: str) -> Stored:
+    """Like `store` for rows that come straight from a stored table: they are only measured, not written again."""
+    aggregates = (f"{sql} AS `{key}`" for key, sql in ({"rows": "count(1)"} | measures).items())
+    return Stored(frame, frame.selectExpr(*aggregates).first().asDict())
+
+
+def join_side_for_loop(lookup: Lookup, *keys: str) -> DataFrame:
+    """A lookup for many joins on `keys`. If it is too large to broadcast, it is bucketed so as to be shuffled once."""
+    if lookup.is_small:
+        return lookup.join_side
+    spark, name = lookup.frame.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = lookup.frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    bucketed = spark.table(name)
+    # Only the name goes. The files stay, and the plan already knows them.
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed.hint("merge")
+
+
 def row_bytes(frame: DataFrame) -> str:
     """SQL for the bytes that a row of the table takes in memory."""
     return " + ".join(["16L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)])

@@ -46,7 +46,8 @@ def test_merging_within_a_task_finds_the_smallest_id_reached(edges):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_a_long_chain_spread_over_many_tasks_is_one_component(spark, as_if_large, shuffled):
+def test_a_long_chain_spread_over_many_tasks_is_one_component(spark, as_if_large, monkeypatch, shuffled):
+    monkeypatch.setattr(components, "EDGES_PER_MERGE", 2000)
     ids = random.Random(1).sample(range(3000), 3000) if shuffled else list(range(3000))
     graph, _ = both_forms(spark, ids, zip(ids, ids[1:]))
     assert_rows(components.component_sizes(components.connected_components(graph)), [(0, 3000)])
@@ -81,6 +82,21 @@ def test_paths_have_no_depth_limit(spark):
     assert_rows(paths.nearest_landmark(graph, graph.vertices.where("id = 0")), [(v, v) for v in range(33)])
 
 
+def test_a_search_from_few_landmarks_is_spread_over_the_cores(spark):
+    graph, _ = both_forms(spark, range(2000), [(v, v // 20) for v in range(2000)])
+    reached = paths.nearest_landmark(graph, graph.vertices.where("id = 0"))
+    per_task = Counter(task for (task,) in rows(reached.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 2000
+    assert max(per_task.values()) < 1.5 * 2000 / spark.sparkContext.defaultParallelism
+
+
+def test_searches_from_many_landmarks_stay_with_their_words(spark, monkeypatch):
+    monkeypatch.setattr(paths, "WORDS_PER_CORE", 0)
+    graph, plain = both_forms(spark, range(200), [(v, v // 5) for v in range(200)])
+    expected = Counter(plain.paths(range(200)).values())
+    assert_rows(paths.LandmarkPaths(graph, graph.vertices).length_histogram(), expected.items())
+
+
 def test_an_empty_graph(spark):
     graph, _ = both_forms(spark, [], [])
     assert_rows(components.component_count(components.connected_components(graph)), [(0,)])
