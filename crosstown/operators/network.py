@@ -72,6 +72,14 @@ class TopicNetwork:
         """The significant edges by name: `topic_a`, `topic_b`, `cnt` and `chi_sq`."""
         return self.scored_pairs.where(self._is_significant).select("topic_a", "topic_b", "cnt", "chi_sq")
 
+    def named_edges(self) -> DataFrame:
+        """The same rows as `pairs`, from the stored edges instead of the records."""
+        edges = self.full.edges
+        for end in ("src", "dst"):
+            edges = edges.join(self._vertices.join_side.select("id", "topic").toDF(end, f"{end}_topic"), end)
+        ends = "src_topic, dst_topic"
+        return edges.selectExpr(f"least({ends}) AS topic_a", f"greatest({ends}) AS topic_b", "cnt")
+
     def totals(self) -> DataFrame:
         """One row: `n_records`, `n_pairs` and `n_kept`, the number of significant edges."""
         return self.scored_pairs.selectExpr(

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from crosstown.operators.frames import aggregate
-from crosstown.operators.topics import topic_pairs
+from crosstown.operators.topics import topic_pairs, topic_runs
 
 PARTNER_SKETCH_BITS = 13
 
@@ -16,8 +16,11 @@ SKETCH_MERGE_GROUPS = 256
 
 def approx_topic_degrees(baskets: DataFrame) -> DataFrame:
     """Per topic: its exact `cnt`, and its number of distinct `partners` to about 1%."""
-    hashed = baskets.selectExpr("topics", "array_distinct(transform(topics, t -> xxhash64(t))) AS company")
-    meetings = hashed.selectExpr("explode(topics) AS topic", "company").selectExpr(
+    hashed = topic_runs(baskets.select("topics")).selectExpr(
+        "slice(topics, run_start + 1, run_length) AS run",
+        "array_distinct(transform(topics, t -> xxhash64(t))) AS company",
+    )
+    meetings = hashed.selectExpr("explode(run) AS topic", "company").selectExpr(
         "topic", "posexplode(company) AS (place, partner)"
     )
     # Every topic is in its own company, which the estimate takes off again.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crosstown.functions.citations import CitationLayout, parse_citation
 from crosstown.functions.hashing import hash_id
 from crosstown.operators.frames import Split, aggregate, fail_on_error, top_ranked
-from crosstown.scratch import store
+from crosstown.scratch import measure, store
 
 CONTENT_COLUMNS = ["topics", "pmid", "title"]
 
@@ -53,21 +53,29 @@ def explode_topics(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("topic", F.explode("topics")).drop("topics")
 
 
-def topic_pairs(baskets: DataFrame, spread_wide: bool = False) -> DataFrame:
+def topic_runs(baskets: DataFrame, spread_wide: bool = True) -> DataFrame:
+    """Divide the work on each basket's topics into runs: `run_start`, from 0, and `run_length`.
+
+    An ordinary basket is one run, and stays where it is. The runs of very wide baskets are dealt out among
+    the tasks in turn. That reads the baskets twice; turn `spread_wide` off if none is known to be wide.
+    """
+    whole = baskets.selectExpr("*", "0 AS run_start", "size(topics) AS run_length")
+    if not spread_wide:
+        return whole
+    starts = f"explode(sequence(0, size(topics) - 1, {TOPICS_PER_RUN})) AS run_start"
+    wide = baskets.where(f"size(topics) > {WIDE_BASKET}").selectExpr("*", starts, f"{TOPICS_PER_RUN} AS run_length")
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    return whole.where(f"size(topics) <= {WIDE_BASKET}").unionByName(wide.repartition(cores))
+
+
+def topic_pairs(baskets: DataFrame, spread_wide: bool = True) -> DataFrame:
     """Replace `topics` by each of its pairs once, `topic_a <= topic_b`.
 
     A topic pairs with itself if the basket holds it twice. Pairs are produced one topic at a time,
-    so memory grows with a basket's length, not its square. `spread_wide` shares very wide baskets
-    out among tasks in runs of topics, at the price of reading the baskets twice.
+    so memory grows with a basket's length, not its square. For `spread_wide`, see `topic_runs`.
     """
     kept = [name for name in baskets.columns if name != "topics"]
-    ordered = baskets.selectExpr(*kept, "sort_array(topics) AS topics")
-    runs = ordered.selectExpr("*", "0 AS run_start", "size(topics) AS run_length")
-    if spread_wide:
-        starts = f"explode(sequence(0, size(topics) - 1, {TOPICS_PER_RUN})) AS run_start"
-        wide = ordered.where(f"size(topics) > {WIDE_BASKET}").selectExpr("*", starts, f"{TOPICS_PER_RUN} AS run_length")
-        cores = baskets.sparkSession.sparkContext.defaultParallelism
-        runs = runs.where(f"size(topics) <= {WIDE_BASKET}").unionByName(wide.repartition(cores, "run_start"))
+    runs = topic_runs(baskets, spread_wide).withColumn("topics", F.sort_array("topics"))
     later = "array_distinct(slice(topics, run_start + step + 2, size(topics)))"
     return (
         runs.selectExpr("*", "posexplode(slice(topics, run_start + 1, run_length)) AS (step, topic_a)")
@@ -81,7 +89,7 @@ def topic_counts(baskets: DataFrame) -> DataFrame:
     return aggregate(explode_topics(baskets), ["topic"], cnt="count(1)")
 
 
-def cooccurrence_counts(baskets: DataFrame, spread_wide: bool = False) -> DataFrame:
+def cooccurrence_counts(baskets: DataFrame, spread_wide: bool = True) -> DataFrame:
     """Records per pair of topics, `cnt`. Pairs are summed within each task before they are shuffled."""
     pairs = topic_pairs(baskets.select("topics"), spread_wide)
     return aggregate(pairs, ["topic_a", "topic_b"], cnt="count(1)")
@@ -95,9 +103,9 @@ class Tally(NamedTuple):
     pairs: DataFrame
 
 
-def tally(baskets: DataFrame) -> Tally:
-    """Count records, topics and pairs from one pass over the baskets, which are costly to parse."""
-    stored = store(baskets.select("topics"), wide=f"count_if(size(topics) > {WIDE_BASKET})")
+def tally(baskets: DataFrame, is_stored: bool = False) -> Tally:
+    """Count records, topics and pairs. Baskets are costly to parse, so they are stored first unless `is_stored`."""
+    stored = (measure if is_stored else store)(baskets.select("topics"), wide=f"count_if(size(topics) > {WIDE_BASKET})")
     pairs = cooccurrence_counts(stored.frame, spread_wide=stored.measures["wide"] > 0)
     return Tally(stored.rows, topic_counts(stored.frame), pairs)
 

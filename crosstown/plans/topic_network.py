@@ -26,14 +26,14 @@ def topic_network_report(
     in `malformed`; in strict mode they stop the job.
     """
     baskets, malformed = topics.stored_major_topics(read_xml_records(spark, folder, layout.record), layout, strict)
-    network = TopicNetwork(topics.tally(baskets), threshold)
+    network = TopicNetwork(topics.tally(baskets, is_stored=True), threshold)
     paths = LandmarkPaths(network.significant, sample_landmarks(network.vertices))
     return {
         "metrics": _metrics(network, paths, malformed),
         "malformed": malformed,
         "topic_counts": network.vertices.select("topic", "cnt").orderBy(F.desc("cnt"), "topic"),
         "topic_count_distribution": topics.topic_count_distribution(network.vertices),
-        "top_pairs": topics.top_pairs(network.pairs),
+        "top_pairs": topics.top_pairs(network.named_edges()),
         "components": network.components,
         "component_sizes": network.component_sizes().orderBy(F.desc("size"), "graph", "cid"),
         "top_degree_topics": network.top_degree_topics(),

@@ -37,7 +37,7 @@ def explode_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record and pair of its topics."""
-    return topics.topic_pairs(baskets(spark, data_dir).drop("title"))
+    return topics.topic_pairs(_stored_baskets(spark, data_dir))
 
 
 def topic_occurrence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,18 @@ def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_topic_views(spark: SparkSession, data_dir: str, query: str = USUAL_PARTNERS) -> DataFrame:
     """SQL over the topic views. By default: which topics come with another at least half the time?"""
-    return topics.sql_topic_views(store(baskets(spark, data_dir).drop("title")).frame, query)
+    return topics.sql_topic_views(_stored_baskets(spark, data_dir), query)
 
 
 def approx_topic_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different topics each topic appears with."""
-    return topic_sketches.approx_topic_degrees(baskets(spark, data_dir))
+    return topic_sketches.approx_topic_degrees(_stored_baskets(spark, data_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that make up at least 0.02% of all pair occurrences, counted to within 0.01%."""
-    return topic_sketches.approx_frequent_pairs(baskets(spark, data_dir))
+    return topic_sketches.approx_frequent_pairs(_stored_baskets(spark, data_dir))
+
+
+def _stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store(baskets(spark, data_dir).drop("title")).frame

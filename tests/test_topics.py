@@ -73,6 +73,14 @@ def test_wide_baskets_are_counted_whole(spark, monkeypatch):
     assert_rows(topics.tally(baskets(spark, lists)).pairs, expected)
 
 
+def test_the_pairs_of_many_wide_baskets_are_made_evenly(spark):
+    wide = spark.range(80, numPartitions=1).selectExpr("transform(sequence(1, 520), n -> string(n + id % 2)) AS topics")
+    made = topics.topic_pairs(wide).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in rows(made)]
+    assert sum(counts) == 80 * 520 * 519 // 2
+    assert max(counts) < 2 * sum(counts) / spark.sparkContext.defaultParallelism
+
+
 def test_hash_ids(spark):
     expected = [("alpha", -4656950087610329300), ("é", -5572115130754409114), ("", 338333539836370388)]
     assert_rows(topics.with_hash_id(records(spark, dict(expected)), "record"), expected)
