@@ -6,22 +6,31 @@ from pyspark.sql import functions as F
 from crosstown.operators.frames import aggregate
 from crosstown.scratch import store_lookup
 
-# Larger files are read in splits by many tasks, unless they are compressed.
-WHOLE_FILE_BYTES = 64 * 2**20
-COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+# A plain file up to this size is read in one piece. All others are read record by record.
+WHOLE_FILE_BYTES = 8 * 2**20
+COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
-def read_xml_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
-    """One row per record in a folder of XML files: `file`, and `record`, its exact text.
+def read_xml_records(spark: SparkSession, path: str | list[str], tag: str) -> DataFrame:
+    """One row per record in a folder, or list, of plain or compressed XML files: `file`, and `record`, its text.
 
     A record runs from `<tag ` (with the space) through the next `</tag>`. Matching is textual, so a
     record need not be well-formed. A start that no end follows in its file gives nothing.
     """
-    in_splits = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-    whole = spark.read.text(path, wholetext=True).where(~in_splits)
+    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    by_record = is_compressed | (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    whole = spark.read.text(path, wholetext=True).where(~by_record)
     records = cut_xml_records(whole.selectExpr("_metadata.file_path AS file", "value"), "value", tag)
-    large = spark.read.text(path, lineSep=f"</{tag}>").where(in_splits)
-    return records if large.isEmpty() else records.unionByName(_from_start_tag(_closed_stretches(large, tag), tag))
+    lines = spark.read.text(path, lineSep=f"</{tag}>").where(by_record)
+    if lines.isEmpty():
+        return records
+
+    # A compressed file's size says nothing about its text, so its end tags are counted instead.
+    between_starts = spark.read.text(path, lineSep=f"<{tag} ").where(is_compressed)
+    end_tags = between_starts.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.sum(F.regexp_count("value", F.lit(rf"\Q</{tag}>\E"))).alias("end_tags")
+    )
+    return records.unionByName(_from_start_tag(_closed_stretches(lines, end_tags, tag), tag))
 
 
 def cut_xml_records(files: DataFrame, text: str, tag: str) -> DataFrame:
@@ -39,11 +48,12 @@ def _from_start_tag(stretches: DataFrame, tag: str) -> DataFrame:
     return stretches.where(start > 0).withColumn("record", record).drop("stretch")
 
 
-def _closed_stretches(lines: DataFrame, tag: str) -> DataFrame:
+def _closed_stretches(lines: DataFrame, end_tags: DataFrame, tag: str) -> DataFrame:
     """Of text read with the end tag as its line separator, the lines that an end tag did close.
 
     The reader also returns whatever follows a file's last end tag. A file has such a tail exactly
-    if its lines, each with an end tag, would add up to more than its size.
+    if it has more lines than `end_tags`, or, for a plain file, if its lines with an end tag each would
+    add up to more than its size.
     """
     numbered = lines.selectExpr(
         "_metadata.file_path AS file",
@@ -53,7 +63,12 @@ def _closed_stretches(lines: DataFrame, tag: str) -> DataFrame:
     )
     end_bytes = len(f"</{tag}>".encode())
     files = aggregate(
-        numbered, ["file", "file_size"], place="max(place)", closed_size=f"sum(octet_length(stretch) + {end_bytes}L)"
+        numbered,
+        ["file", "file_size"],
+        place="max(place)",
+        lines="count(1)",
+        closed_size=f"sum(octet_length(stretch) + {end_bytes}L)",
     )
-    tails = store_lookup(files.where("closed_size > file_size").select("file", "place"))
+    with_tail = files.join(end_tags, "file", "left").where("coalesce(lines > end_tags, closed_size > file_size)")
+    tails = store_lookup(with_tail.select("file", "place"))
     return numbered.join(tails.join_side, ["file", "place"], "left_anti").select("file", "stretch")

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstown.functions.citations import CitationLayout
 from crosstown.operators import topics
 from crosstown.operators.frames import aggregate
+from crosstown.sources import filesystem
 from crosstown.sources.ledger import AppendedTable, FoldedTable
-from crosstown.sources.xml import cut_xml_records
+from crosstown.sources.xml import read_xml_records
 from crosstown.streaming.job import StreamJob, arriving_files
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def citation_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """One row (`file`, `file_text`) for each file that appears in a folder."""
-    files = arriving_files(spark, files_per_batch).text(folder, wholetext=True)
-    return files.selectExpr("_metadata.file_path AS file", "value AS file_text")
+    """The name of each `file` that appears in a folder. The files are read only when their batch runs."""
+    names = arriving_files(spark, files_per_batch).format("binaryFile")
+    return names.schema(_FILE_SCHEMA).load(folder).selectExpr("path AS file")
 
 
 class CooccurrenceCounts(StreamJob):
@@ -28,9 +31,12 @@ class CooccurrenceCounts(StreamJob):
         self.malformed = AppendedTable(spark, f"{path}/malformed")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cut_xml_records(stream, "file_text", self._layout.record)
+        return stream.select("file")
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
-        baskets, malformed = topics.stored_major_topics(rows, self._layout)
+        # These are only the names, which Spark has listed in this process anyway to plan the batch.
+        files = [filesystem.literal(row.file) for row in rows.collect()]
+        records = read_xml_records(rows.sparkSession, files, self._layout.record)
+        baskets, malformed = topics.stored_major_topics(records, self._layout)
         self.malformed.add(delivery, malformed)
-        self.counts.add(delivery, topics.tally(baskets).pairs)
+        self.counts.add(delivery, topics.tally(baskets, is_stored=True).pairs)

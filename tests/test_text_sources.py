@@ -30,7 +30,7 @@ def test_xml_records(spark, tmp_path, monkeypatch, request, in_splits):
         monkeypatch.setattr(xml, "WHOLE_FILE_BYTES", 100)
         spark.conf.set("spark.sql.files.maxPartitionBytes", 1001)
         request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
-    files = {f"{n}.xml": text for n, text in enumerate(XML_FILES)} | {"packed.xml.gz": XML_FILES[3]}
+    files = {f"{n}.{suffix}": text for n, text in enumerate(XML_FILES) for suffix in ("xml", "xml.gz")}
     for name, text in files.items():
         (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
     found = xml.read_xml_records(spark, str(tmp_path), "MedlineCitation").selectExpr(
