@@ -6,7 +6,8 @@ a time may write to a folder; any number may read it.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from posixpath import basename
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,19 @@ class Ledger:
         return len(filesystem.glob(self.spark, self._pattern))
 
     def __contains__(self, name: str) -> bool:
-        return bool(filesystem.glob(self.spark, f"{self._pattern}@{quote(name, safe='')}/{_COMPLETE}"))
+        return self.find(name) is not None
 
-    def record(self, name: str, write: Callable[[str], None]) -> None:
-        """Have `write` fill a new subfolder, and mark it complete."""
+    def find(self, name: str) -> str | None:
+        """The complete subfolder of a name."""
+        marks = filesystem.glob(self.spark, f"{self._pattern}@{quote(name, safe='')}/{_COMPLETE}")
+        return marks[0].removesuffix(f"/{_COMPLETE}") if marks else None
+
+    def record(self, name: str, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new subfolder, mark it complete, and return its path."""
         folder = f"{self.path}/{_ENTRY}={len(self):010d}-{uuid.uuid4().hex}@{quote(name, safe='')}"
         write(folder)
         filesystem.touch(self.spark, f"{folder}/{_COMPLETE}")
+        return folder
 
     def folders(self, start: int = 0) -> list[str]:
         """The complete subfolders, leaving out the first `start` attempts."""
@@ -82,6 +89,32 @@ class AppendedTable:
         return self._deliveries.read(self._deliveries.folders())
 
 
+class KeyedTable(AppendedTable):
+    """A table partitioned by an integer `key`, whose rows are found by key without a look at other deliveries.
+
+    For each key there is a folder of empty files, named after the deliveries that hold it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, [key])
+        self._spark, self._key, self._index = spark, key, f"{path}/keys"
+
+    def add(self, delivery: str, rows: DataFrame) -> None:
+        super().add(delivery, rows.hint("rebalance", self._key))
+        folder = self._deliveries.find(delivery)
+        for partition in filesystem.glob(self._spark, f"{filesystem.literal(folder)}/{self._key}=*"):
+            filesystem.touch(self._spark, f"{self._index}/{basename(partition)}/{basename(folder)}")
+
+    def read_keys(self, keys: Iterable[int]) -> DataFrame | None:
+        """The rows of some keys, or None if there are none."""
+        folders = [
+            f"{self._deliveries.path}/{basename(holder)}/{partition}"
+            for partition in (f"{self._key}={key:d}" for key in keys)
+            for holder in filesystem.glob(self._spark, f"{filesystem.literal(self._index)}/{partition}/{_ENTRY}=*")
+        ]
+        return self._deliveries.read(folders) if folders else None
+
+
 class FoldedTable(AppendedTable):
     """A table whose content is a fold of its deliveries, such as their sums or latest versions.
 

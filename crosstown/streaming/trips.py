@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from crosstown.functions import parsing
 from crosstown.operators import trips
-from crosstown.operators.frames import aggregate
+from crosstown.operators.frames import aggregate, union_all
 from crosstown.operators.ordering import with_sequence
 from crosstown.operators.sessions import session_order, with_dropoff_zone
 from crosstown.operators.zones import ZoneMap
 from crosstown.scratch import Stored, store, store_lookup
-from crosstown.sources.ledger import AppendedTable, FoldedTable
+from crosstown.sources.ledger import AppendedTable, FoldedTable, KeyedTable
 from crosstown.streaming.job import StreamJob
 
+# A licence's working days are kept as bits, this many to a row.
+DAYS_PER_SPAN = 60
+
 
 class TripIngest(StreamJob):
     """Stores each `trip_id` once: in `clean`, typed and with its zone, or raw in `quarantine`.
@@ -68,7 +71,8 @@ class ZoneWaitStats(StreamJob):
 
     A new trip changes only the waits next to it. So a batch is laid among the known trips that can
     be its neighbours, and the exact sums move by the waits with the batch less the waits without.
-    Those known trips are the licence's trips of the same day, and its first and last of other days.
+    Those known trips are the licence's trips of the same day, and the first and last of the nearest
+    days on which it worked. A calendar of bits names those days, and only their files are opened.
     """
 
     _SUMS = {name: f"sum({name})" for name in ("n", "total", "squares")}
@@ -76,8 +80,9 @@ class ZoneWaitStats(StreamJob):
     def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
         super().__init__(path)
         self._zones = zones
-        self._trips = AppendedTable(spark, f"{path}/trips", partition_by=["day"])
-        self._day_ends = FoldedTable(spark, f"{path}/day_ends", _day_ends)
+        self._trips = KeyedTable(spark, f"{path}/trips", "day")
+        self._day_ends = KeyedTable(spark, f"{path}/day_ends", "day")
+        self._calendar = FoldedTable(spark, f"{path}/calendar", _fold_calendar)
         self._sums = FoldedTable(spark, f"{path}/sums", lambda rows: aggregate(rows, ["zone"], **self._SUMS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -91,8 +96,12 @@ class ZoneWaitStats(StreamJob):
         if not self._sums.has(delivery):
             self._sums.add(delivery, self._change(new))
         if new.rows:
-            self._trips.add(delivery, new.frame.hint("rebalance", "day"))
-            self._day_ends.add(delivery, _day_ends(new.frame.selectExpr("*", "trip AS earliest", "trip AS latest")))
+            ends = aggregate(new.frame, ["license", "day"], trips="array_distinct(array(min(trip), max(trip)))")
+            bit = f"int(pmod(day, {DAYS_PER_SPAN}))"
+            days = new.frame.selectExpr("license", f"day - {bit} AS first_day", f"shiftleft(1L, {bit}) AS worked")
+            self._trips.add(delivery, new.frame)
+            self._day_ends.add(delivery, ends.selectExpr("license", "day", "explode(trips) AS trip"))
+            self._calendar.add(delivery, _fold_calendar(days))
 
     def stats(self) -> DataFrame:
         """Per `zone`: `n`, `avg_s` and `stddev_s`, as `sessions.zone_wait_stats` gives them."""
@@ -105,8 +114,8 @@ class ZoneWaitStats(StreamJob):
 
     def _change(self, new: Stored) -> DataFrame:
         timelines = new.frame.selectExpr("license", "trip.*", "1 AS sign")
-        if not self._trips.is_empty():
-            known = self._neighbours(new).selectExpr("license", "trip.*", "explode(array(1, -1)) AS sign")
+        if neighbours := self._neighbours(new):
+            known = union_all(neighbours).selectExpr("license", "trip.*", "explode(array(1, -1)) AS sign")
             timelines = timelines.unionByName(known)
         ordered = with_sequence(timelines, ["sign", "license"], session_order(timelines), following=["pickup_ms"])
         waits = ordered.selectExpr(
@@ -120,14 +129,24 @@ class ZoneWaitStats(StreamJob):
             squares="sum(sign * seconds * seconds)",
         )
 
-    def _neighbours(self, new: Stored) -> DataFrame:
-        touched = store_lookup(new.frame.selectExpr("license AS new_license", "day AS new_day").distinct()).join_side
-        same_license = F.expr("license <=> new_license")
-        same_day = same_license & F.expr("day = new_day")
-        recent = self._trips.read().where(F.col("day").isin(new.measures["days"])).join(touched, same_day, "left_semi")
-        other_days = self._day_ends.read().join(touched, same_license, "left_semi").join(touched, same_day, "left_anti")
-        ends = other_days.selectExpr("license", "explode(array_distinct(array(earliest, latest))) AS trip")
-        return recent.select("license", "trip").unionByName(ends)
+    def _neighbours(self, new: Stored) -> list[DataFrame]:
+        if self._calendar.is_empty():
+            return []
+        touched = new.frame.select("license", "day").distinct()
+        near = _with_nearest_days(touched, self._calendar.read()).selectExpr(
+            "license AS wanted_license", "stack(3, day, true, before, false, after, false) AS (wanted_day, is_touched)"
+        )
+        wanted = store_lookup(
+            aggregate(near, ["wanted_license", "wanted_day"], is_touched="any(is_touched)"),
+            other_days="collect_set(if(is_touched, NULL, wanted_day))",
+        )
+        needs = [(self._trips, new.measures["days"], True), (self._day_ends, wanted.measures["other_days"], False)]
+        matches = F.expr("license <=> wanted_license AND day = wanted_day")
+        return [
+            known.join(wanted.join_side.where(F.col("is_touched") == is_touched), matches, "left_semi")
+            for table, days, is_touched in needs
+            if (known := table.read_keys(days)) is not None
+        ]
 
 
 def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,5 +155,21 @@ def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.take(np.unique(batch["trip_id"], return_index=True)[1])
 
 
-def _day_ends(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, ["license", "day"], earliest="min(earliest)", latest="max(latest)")
+def _fold_calendar(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, ["license", "first_day"], worked="bit_or(worked)")
+
+
+def _with_nearest_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the last day `before` and the first `after` each day on which its licence worked, null if there is none."""
+    spans = days.join(calendar.withColumnRenamed("license", "owner"), F.expr("license <=> owner"), "left")
+
+    def bits_before(day: str) -> str:
+        return f"(shiftleft(1L, int(least(greatest({day} - first_day, 0), {DAYS_PER_SPAN}))) - 1)"
+
+    earlier, later = f"nullif(worked & {bits_before('day')}, 0)", f"nullif(worked & ~{bits_before('day + 1')}, 0)"
+    return aggregate(
+        spans,
+        ["license", "day"],
+        before=f"max(first_day + length(bin({earlier})) - 1)",
+        after=f"min(first_day + length(bin({later} & -{later})) - 1)",
+    )

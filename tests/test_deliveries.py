@@ -1,6 +1,8 @@
 """Stores and streams under late, repeated and interrupted deliveries. All rows are made up for the tests."""
 
+import gzip
 import random
+import re
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -9,6 +11,7 @@ import pytest
 from crosstown.operators import classifiers, sessions, trips
 from crosstown.operators.zones import ZoneMap, zone_table
 from crosstown.plans.citation_stores import ArticleStore, TopicCountStore
+from crosstown.sources import filesystem
 from crosstown.sources.ledger import Ledger
 from crosstown.sources.models import save_model
 from crosstown.streaming.citations import CooccurrenceCounts, citation_file_stream
@@ -97,6 +100,25 @@ def test_zone_wait_stats(spark, tmp_path, zones):
     assert_rows(job.stats(), rows(sessions.zone_wait_stats(sessions.trip_waits(sessions.sessionize(zoned)))))
 
 
+def test_a_late_trip_opens_only_the_days_next_to_it(spark, tmp_path, zones, monkeypatch):
+    job, midnight = ZoneWaitStats(spark, f"{tmp_path}/store", zones), datetime(1970, 1, 1)
+
+    def deliver(*days):
+        times = [midnight + timedelta(days=day) for day in days]
+        raw = [(0, "cab", str(time), str(time + timedelta(hours=1)), "1", "1", "1", "1") for time in times]
+        job.apply(f"from-{days[0]}", job.prepare(spark.createDataFrame(raw, RAW_SCHEMA)))
+
+    for days in ([-70, -61, 1], [2, 3, 700], [59, 400], [401, 402]):
+        deliver(*days)
+    opened, read, glob = [], Ledger.read, filesystem.glob
+    monkeypatch.setattr(Ledger, "read", lambda ledger, folders: opened.extend(folders) or read(ledger, folders))
+    monkeypatch.setattr(filesystem, "glob", lambda session, pattern: opened.append(pattern) or glob(session, pattern))
+    deliver(200)
+    assert set(re.findall(r"day=(-?\d+)", " ".join(opened))) == {"59", "200", "400"}
+    assert set(re.findall(r"/(?:trips|day_ends)/\S*@from-(-?\d+)", " ".join(opened))) == {"59", "200"}
+    assert_rows(job.stats().drop("stddev_s"), [("W", 10, 77 * 86400 - 3600.0)])
+
+
 def test_cooccurrence_counts(spark, tmp_path):
     job = CooccurrenceCounts(spark, f"{tmp_path}/store")
     inbox = tmp_path / "inbox"
@@ -104,7 +126,8 @@ def test_cooccurrence_counts(spark, tmp_path):
     (inbox / "1.xml").write_text(citation("a", "b") + BROKEN)
     with stop_before_writing("counts"):
         job.start(citation_file_stream(spark, str(inbox))).awaitTermination()
-    (inbox / "2.xml").write_text(citation("b", "a", "a"))
+    cut_off = citation("x", "y").removesuffix("</MedlineCitation>")
+    (inbox / "2 [100%].xml.gz").write_bytes(gzip.compress((citation("b", "a", "a") + cut_off).encode()))
     (inbox / "3.xml").write_text("")
     job.start(citation_file_stream(spark, str(inbox), files_per_batch=1)).awaitTermination()
     assert_rows(job.counts.read(), [("a", "a", 1), ("a", "b", 2)])
