@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from crosstown.functions import planar
 from crosstown.functions.numbers import not_null
 from crosstown.operators.frames import aggregate, union_all
+from crosstown.operators.skew import lookup_join
 from crosstown.operators.spatial.segments import ENDS, explode_segments
 from crosstown.operators.spatial.tiles import polygon_tiles, tile_holds
 from crosstown.scratch import Lookup, store, store_lookup
@@ -52,27 +53,29 @@ class ShapeIndex:
         self._margin = f"{reach * (0.5 + 1e-6)!r}D"
         self._worth_pairing = f"{_DIFFERENT_SHAPES} AND ({worth_pairing})"
         tables = [left] if right is None else [left, right]
-        rows = store(union_all(_with_digest(table, source) for source, table in enumerate(tables)))
-        self._rows = rows.frame
+        self._rows = store(union_all(_with_digest(table, source) for source, table in enumerate(tables))).frame
+        # Copies are found from digests and ids alone, so no geometry is shuffled while they are few.
+        copies = aggregate(self._rows, _DIGEST, shape="min(id)", dim="min(dim)", copies="count(1)")
+        self._copied = store_lookup(copies.where("copies > 1"))
+        self._has_copies = self._copied.rows > 0
 
         box = [f"{not_null(sql)} AS {name}" for name, sql in zip(_SHAPE_BOX, planar.bounds("geometry").values())]
         # About as many tiles as edges, however large the polygon is.
         tile_side = f"2 * greatest(east - west, north - south) / sqrt(size({planar.vertices('geometry')}))"
         shapes = (
-            aggregate(self._rows, _DIGEST, shape=not_null("min(id)"), geometry="first(geometry)")
-            .selectExpr("source", "shape", "geometry", *box)
+            lookup_join(self._rows, self._copied, _DIGEST, "left")
+            .where("shape IS NULL OR shape = id")
+            .selectExpr("source", f"{not_null('id')} AS shape", "geometry", *box)
             .selectExpr("*", f"{_cell_size(tile_side)} AS tile_size")
         )
         length = f"greatest(abs(x2 - x1), abs(y2 - y1)) + 2 * {self._margin}"
         self._segments = store(
             explode_segments(shapes).selectExpr("*", f"{_cell_size(length)} AS own_size"),
-            shapes="count_if(path = 0 AND step = 0)",
             own_sizes="collect_set(own_size)",
             tile_sizes="collect_set(if(dim = 2, tile_size, NULL))",
         )
         self._own_sizes = set(self._segments.measures["own_sizes"])
         self._tile_sizes = set(self._segments.measures["tile_sizes"])
-        self._has_copies = self._segments.measures["shapes"] < rows.rows
 
     @property
     def members(self) -> DataFrame:
@@ -133,12 +136,6 @@ class ShapeIndex:
             pairs = pairs.where("left_shape != right_shape OR left_id < right_id")
         return pairs.select("left_id", "right_id", *between_copies)
 
-    @cached_property
-    def _copied(self) -> Lookup:
-        """The shapes that stand for more than one row."""
-        shapes = aggregate(self._rows, _DIGEST, shape="min(id)", dim="min(dim)", copies="count(1)")
-        return store_lookup(shapes.where("copies > 1"))
-
     @cached_property
     def _bundles(self) -> Lookup:
         """The `ids` of each copied shape, in as many bundles as it takes to unpack them in parallel."""

@@ -20,9 +20,9 @@ from crosstown.scratch import store, store_lookup
 def contains_join(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
     """Pairs whose interiors meet while no point of the right shape lies outside the left one."""
     box_holds = "{0}.west <= {1}.west AND {0}.east >= {1}.east AND {0}.south <= {1}.south AND {0}.north >= {1}.north"
-    nested = relate(
-        left, right, f"{box_holds.format('a', 'b')} OR {box_holds.format('b', 'a')}"
-    ).where("shared_dim >= 0")
+    a_holds, b_holds = box_holds.format("a", "b"), box_holds.format("b", "a")
+    may_nest = f"{a_holds} OR {b_holds}" if right is None else f"if(a.source = 0, {a_holds}, {b_holds})"
+    nested = relate(left, right, may_nest).where("shared_dim >= 0")
     if right is not None:
         return nested.where("NOT right_sticks_out").select("left_id", "right_id")
     either_way = """stack(2, left_id, right_id, right_sticks_out, right_id, left_id, left_sticks_out)
