@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstown.operators.frames import aggregate
-from crosstown.scratch import row_bytes, store, store_lookup
+from crosstown.scratch import measure, row_bytes, store, store_lookup
 
 # A block is a quarter of one core's share of the table, within bounds that a task sorts with ease.
 BLOCKS_PER_CORE = 4
@@ -21,14 +21,14 @@ MAX_BLOCK_BYTES = 256 * 2**20
 
 
 def cut_into_blocks(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], is_stored: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
     """Add `block`, which rises with `order` within a key, so that no (key, block) is large.
 
     Returns all rows, and those of the keys that had to be cut (None if there are none). Keys that
-    were not cut have block 0.
+    were not cut have block 0. The rows are read several times, so they are stored first unless `is_stored`.
     """
-    stored = store_lookup(frame)
+    stored = (measure if is_stored else store)(frame, bytes=f"coalesce(sum({row_bytes(frame)}), 0)")
     share = stored.measures["bytes"] // (BLOCKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
     block_bytes = min(max(share, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     whole = stored.frame.withColumn("block", F.lit(0))
@@ -59,13 +59,14 @@ def with_sequence(
     *,
     following: Sequence[str] = (),
     weight: str | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Number each key's rows from 1 in ascending `order`, as `seq`. Null keys form one group.
 
     With a `weight` column, `seq` is the running total of the weights instead. Each column named in
     `following` is also given as `next_<name>`: its value in the key's next row, null in the last.
     """
-    rows, cut = cut_into_blocks(frame, keys, order)
+    rows, cut = cut_into_blocks(frame, keys, order, is_stored)
     window = Window.partitionBy(*keys, "block").orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seq = F.sum(weight).over(so_far) if weight else F.row_number().over(window).cast("long")
@@ -86,6 +87,21 @@ def with_sequence(
     )
 
 
+def with_earlier_max(frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Add `earlier_max`: the highest value of a column in the key's earlier rows, null in its first."""
+    rows, cut = cut_into_blocks(frame, keys, order)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("earlier_max", F.max(column).over(before.partitionBy(*keys, "block").orderBy(*order)))
+    if cut is not None:
+        carries = aggregate(cut, [*keys, "block"], top=f"max({column})").select(
+            F.struct(*keys, "block").alias("block_key"),
+            F.max("top").over(before.partitionBy(*keys).orderBy("block")).alias("carried"),
+        )
+        rows = rows.join(store_lookup(carries).join_side, F.struct(*keys, "block") == F.col("block_key"), "left")
+        rows = rows.withColumn("earlier_max", F.greatest("earlier_max", "carried"))
+    return rows.select(*frame.columns, "earlier_max")
+
+
 def medians(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per key: `n`, `mean` and the exact `median` of a column's non-null values.
 

@@ -41,25 +41,33 @@ def zone_flows(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
-def session_order(trips: DataFrame) -> list[str]:
+def session_order(trips: DataFrame, pickup: str = "pickup_ms", dropoff: str = "dropoff_ms") -> list[str]:
     """The columns that order a licence's trips. Without an id, as in a meter's CSV, the zone settles ties."""
-    return [name for name in ("pickup_ms", "dropoff_ms", "trip_id", "zone") if name in trips.columns]
-
-
-def sessionize(trips: DataFrame) -> DataFrame:
-    """Put each licence's trips in pickup order. No gap ends a session; null licences form one.
-
-    Keeps `license`, the two times and, where present, `trip_id` and `zone`. Adds `seq` from 1, the
-    `seconds` until the next pickup and the next trip's `duration_ms`, both null for a last trip.
+    return [pickup, dropoff, *(name for name in ("trip_id", "zone") if name in trips.columns)]
+
+
+def sessionize(
+    trips: DataFrame,
+    driver: str = "license",
+    pickup: str = "pickup_ms",
+    dropoff: str = "dropoff_ms",
+    *,
+    is_stored: bool = False,
+) -> DataFrame:
+    """Put each driver's trips in pickup order. No gap ends a session; null drivers form one.
+
+    Keeps the driver, the two times (epoch milliseconds) and, where present, `trip_id` and `zone`. Adds `seq`
+    from 1, the `seconds` until the next pickup and the next trip's `duration_ms`, both null for a last trip.
+    `is_stored` says that the trips are cheap to read again, which saves a copy.
     """
-    order = session_order(trips)
-    ordered = with_sequence(trips.select("license", *order), ["license"], order, following=["pickup_ms", "dropoff_ms"])
+    order = session_order(trips, pickup, dropoff)
+    ordered = with_sequence(trips.select(driver, *order), [driver], order, following=order[:2], is_stored=is_stored)
     return ordered.selectExpr(
-        "license",
+        driver,
         "seq",
         *order,
-        "(next_pickup_ms - dropoff_ms) div 1000 AS seconds",
-        "next_dropoff_ms - next_pickup_ms AS duration_ms",
+        f"(next_{pickup} - {dropoff}) div 1000 AS seconds",
+        f"next_{dropoff} - next_{pickup} AS duration_ms",
     )
 
 

@@ -56,22 +56,23 @@ class _Prepared(NamedTuple):
 
 
 def _prepare(raw: DataFrame, zones: ZoneMap, strict: bool) -> _Prepared:
-    """Read and parse the files once. Only failed rows keep their raw text."""
+    """Read, parse and place the trips once. Only failed rows keep their raw text."""
     ids = [name for name in ("trip_id",) if name in raw.columns]
     parsed = store(
-        trips.parse_trips(raw).selectExpr(
+        sessions.with_dropoff_zone(trips.parse_trips(raw), zones).selectExpr(
             *(f"try_cast({name} AS bigint) AS {name}" for name in ids),
             *trips.TRIP_COLUMNS,
+            "zone",
             "error",
             f"if(error IS NULL, NULL, struct({', '.join(f'`{name}`' for name in raw.columns)})) AS raw",
         )
     ).frame
     good, bad = trips.quarantine_trips(parsed, "fail" if strict else "drop")
-    zoned = sessions.with_dropoff_zone(trips.filter_duration(good), zones)
+    zoned = trips.filter_duration(good)
     clean = trips.filter_zero_coords(zoned)
     accounts = {
         "quarantine": bad.select("error", "raw.*"),
         "parse_counts": trips.parse_outcome_counts(parsed),
         "zone_counts": sessions.zone_counts(zoned).orderBy("cnt_after"),
     }
-    return _Prepared(good, clean, sessions.sessionize(clean), accounts)
+    return _Prepared(good, clean, sessions.sessionize(clean, is_stored=True), accounts)

@@ -12,9 +12,32 @@ from tests.brute_force import geometry
 from tests.brute_force.models import Logistic
 from tests.helpers import assert_matches_sql, assert_rows, rows, table
 
-STATED_IN_SQL = [
-    name.lower() for name in dir(trips_sql) if name.isupper() and name.lower() in dir(trips) and name[0] != "_"
-]
+STATED_IN_SQL = {
+    trips.trip_times: trips_sql.TRIP_TIMES,
+    trips.trip_coordinates: trips_sql.TRIP_COORDINATES,
+    trips.parse_trips: trips_sql.PARSE_TRIPS,
+    trips.quarantine_trips: trips_sql.QUARANTINE_TRIPS,
+    trips.parse_outcome_counts: trips_sql.PARSE_OUTCOME_COUNTS,
+    trips.trip_outcome_counts: trips_sql.TRIP_OUTCOME_COUNTS,
+    trips.trip_hours: trips_sql.TRIP_HOURS,
+    trips.duration_histogram: trips_sql.DURATION_HISTOGRAM,
+    trips.filter_duration: trips_sql.FILTER_DURATION,
+    trips.filter_zero_coords: trips_sql.FILTER_ZERO_COORDS,
+    trips.clean_trips: trips_sql.CLEAN_TRIPS,
+    trips.sql_hours_filter: trips_sql.SQL_HOURS_FILTER,
+    trips.sessionize: trips_sql.SESSIONIZE,
+    trips.next_trip_histogram: trips_sql.NEXT_TRIP_HISTOGRAM,
+    trips.driver_utilization: trips_sql.DRIVER_UTILIZATION,
+    trips.zone_priority: trips_sql.ZONE_PRIORITY,
+    trips.assign_zone: trips_sql.ASSIGN_ZONE,
+    trips.zone_counts: trips_sql.ZONE_COUNTS,
+    trips.zone_flow_matrix: trips_sql.ZONE_FLOW_MATRIX,
+    trips.trip_waits: trips_sql.TRIP_WAITS,
+    trips.next_trip_durations: trips_sql.NEXT_TRIP_DURATIONS,
+    trips.zone_wait_stats: trips_sql.ZONE_WAIT_STATS,
+    trips.zone_next_trip_stats: trips_sql.ZONE_NEXT_TRIP_STATS,
+    trips.zone_hourly_waits: trips_sql.ZONE_HOURLY_WAITS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +58,9 @@ def dropoff_time(trip):
     return datetime.fromtimestamp(trip["dropoff_ms"] / 1000, UTC)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql(spark, data_dir, duck, name):
-    assert_matches_sql(getattr(trips, name)(spark, data_dir), duck, getattr(trips_sql, name.upper()))
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(spark, data_dir, duck, query):
+    assert_matches_sql(query(spark, data_dir), duck, STATED_IN_SQL[query])
 
 
 def test_wait_quantiles_are_within_their_rank_error(spark, data_dir, clean):

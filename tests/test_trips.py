@@ -110,3 +110,9 @@ def test_one_session_with_an_overlap(spark):
     assert_rows(durations, [("North", 40 * MINUTE), ("East", 10 * MINUTE), ("South", -MINUTE)])
     assert_rows(sessions.next_trip_histogram(frame), [(-1, 1), (0, 2)])
     assert_rows(sessions.driver_utilization(ordered), [(None, 4, 4200, 1500, 1, 42 / 57), ("lone", 1, 0, 0, 0, None)])
+
+
+def test_sessions_under_other_column_names(spark):
+    rides = spark.createDataFrame([("a", 9000, 11000), ("a", 0, 4000)], "courier string, start long, finish long")
+    ordered = sessions.sessionize(rides, "courier", "start", "finish")
+    assert_rows(ordered, [("a", 1, 0, 4000, 5, 2000), ("a", 2, 9000, 11000, None, None)])

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from crosstown.operators import sessions
 from crosstown.operators.zones import ZoneMap, zone_priority, zone_table
 from tests.brute_force import geometry as brute
 from tests.helpers import assert_rows, box, feature, feature_table, geometry, physical_plan
@@ -99,3 +100,19 @@ def test_without_zones(spark):
     zones = ZoneMap(zone_table(feature_table(spark, NOT_ZONES)))
     assert_rows(zones.assign(points(spark, [(1.0, 1.0)]), "x", "y"), [(1.0, 1.0, "NA")])
     assert_rows(zones.nearest(points(spark, [(1.0, 1.0)]), "x", "y"), [])
+
+
+def test_flows_and_hourly_waits_worked_by_hand(spark):
+    shapes = [feature(geometry("Polygon", [box(x, 0, x + 2, 2)]), boroughCode=x, borough="WE"[x // 2]) for x in (0, 2)]
+    halves = ZoneMap(zone_table(feature_table(spark, shapes)))
+    # Minutes of pickup and drop-off, and x of both: 1 is west, 3 is east and 2 is on the border.
+    fares = [(0, 10, 1, 3), (11, 15, 3, 3), (20, 50, 1, 3), (80, 90, 3, 1), (85, 95, 1, 2), (97, 99, 2, 1)]
+    trips = spark.createDataFrame(fares, "start int, end int, pickup_x int, dropoff_x int").selectExpr(
+        *("'cab' AS license", "start * 60000L AS pickup_ms", "end * 60000L AS dropoff_ms"),
+        *("double(pickup_x)", "double(dropoff_x)", "1D AS pickup_y", "1D AS dropoff_y"),
+    )
+    singles = [("E", "E", 1, 240.0), ("E", "W", 1, 600.0), ("W", "NA", 1, 600.0), ("NA", "W", 1, 120.0)]
+    assert_rows(sessions.zone_flows(trips, halves), [("W", "E", 2, 1200.0), *singles])
+    # The waits are 1, 5 and 30 minutes in the east, an overlap in the west, and 2 minutes on the border.
+    waits = sessions.trip_waits(sessions.sessionize(sessions.with_dropoff_zone(trips, halves)))
+    assert_rows(sessions.zone_hourly_waits(waits), [("E", 0, 3, 720.0, 300.0), ("NA", 1, 1, 120.0, 120.0)])
