@@ -6,11 +6,12 @@ from typing import Any
 from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, Tokenizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from crosstown.operators.frames import free_name, quoted
+from crosstown.operators.vectors import as_ml_vectors
 from crosstown.scratch import store
 
 # The standard model: hashed term buckets, optimiser iterations and L2 strength.
@@ -18,67 +19,93 @@ HASH_BUCKETS = 1000
 MAX_ITERATIONS = 10
 L2_STRENGTH = 0.01
 
+_INPUT_PARAMETERS = ("featuresCol", "labelCol", "weightCol")
 
-def tokenize(texts: DataFrame) -> DataFrame:
-    """The rows with a `text`, with its lower-case `words`, split at every ASCII white-space character."""
-    return _tokenizer().transform(texts.where("text IS NOT NULL"))
 
+def tokenize(texts: DataFrame, text: str = "text", words: str = "words") -> DataFrame:
+    """The rows with a text, with its lower-case words, split at every ASCII white-space character."""
+    return Tokenizer(inputCol=text, outputCol=words).transform(texts.where(F.col(text).isNotNull()))
 
-def hashing_tf(tokenized: DataFrame, buckets: int = HASH_BUCKETS, binary: bool = False) -> DataFrame:
-    """Replace `words` by one row per hash `bucket` in use, with `tf`, its number of words."""
-    counted = _term_counter(buckets).setBinary(binary).transform(tokenized)
-    sparse = counted.withColumn("features", F.unwrap_udt("features"))
-    terms = "inline(arrays_zip(features.indices, CAST(features.values AS array<bigint>))) AS (bucket, tf)"
-    return sparse.selectExpr("*", terms).drop("words", "features")
 
+def hashing_tf(
+    tokenized: DataFrame, buckets: int = HASH_BUCKETS, binary: bool = False, words: str = "words"
+) -> DataFrame:
+    """Replace the words by one row per hash `bucket` in use, with `tf`, its number of words."""
+    counts = free_name("counts", tokenized)
+    counted = HashingTF(inputCol=words, outputCol=counts, numFeatures=buckets, binary=binary).transform(tokenized)
+    terms = f"inline(arrays_zip({counts}.indices, CAST({counts}.values AS array<bigint>))) AS (bucket, tf)"
+    return counted.withColumn(counts, F.unwrap_udt(counts)).selectExpr("*", terms).drop(words, counts)
 
-def logistic(max_iter: int = MAX_ITERATIONS, reg_param: float = L2_STRENGTH) -> LogisticRegression:
-    """An unfitted model with an intercept and an L2 penalty on standardised features.
 
-    It is binomial for two classes and multinomial for more.
-    """
-    return LogisticRegression(maxIter=max_iter, regParam=reg_param)
+def logistic(
+    max_iter: int = MAX_ITERATIONS, reg_param: float = L2_STRENGTH, features: str = "features", label: str = "label"
+) -> LogisticRegression:
+    """An unfitted model with an intercept and an L2 penalty on standardised features."""
+    return LogisticRegression(maxIter=max_iter, regParam=reg_param, featuresCol=features, labelCol=label)
 
 
-def text_classifier(buckets: int = HASH_BUCKETS) -> Pipeline:
-    """The unfitted stages from `text` through words and hashed counts to logistic regression."""
-    return Pipeline(stages=[_tokenizer(), _term_counter(buckets), logistic()])
+def text_classifier(buckets: int = HASH_BUCKETS, text: str = "text", label: str = "label") -> Pipeline:
+    """The unfitted stages from a text through words and hashed counts to logistic regression."""
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    return Pipeline(stages=[Tokenizer(inputCol=text, outputCol="words"), counter, logistic(label=label)])
 
 
-def training_rows(frame: DataFrame, classes: int = 2) -> DataFrame:
-    """The rows whose `label` is a class from 0 and whose `split`, if there is one, is "train"."""
-    labelled = frame.where(F.col("label").isin(*range(classes)))
+def training_rows(frame: DataFrame, classes: int = 2, label: str = "label") -> DataFrame:
+    """The rows whose label is a class from 0 and whose `split`, if there is one, is "train"."""
+    labelled = frame.where(F.col(label).isin(*range(classes)))
     return labelled.where("split = 'train'") if "split" in frame.columns else labelled
 
 
-def fit_text_classifier(texts: DataFrame, stages: Pipeline | None = None) -> PipelineModel:
-    """Fit the stages, by default those of `text_classifier`, on the rows with a `text`."""
-    *featurizers, classifier = (stages or text_classifier()).getStages()
-    examples = texts.where("text IS NOT NULL").select("text", "label")
+def fit_text_classifier(
+    texts: DataFrame, stages: Pipeline | None = None, text: str = "text", label: str = "label"
+) -> PipelineModel:
+    """Fit `text_classifier` on the rows with a text, or other `stages` on the columns that they name."""
+    *featurizers, classifier = (stages or text_classifier(text=text, label=label)).getStages()
+    text = featurizers[0].getInputCol()
+    examples = texts.where(F.col(text).isNotNull()).select(text, classifier.getLabelCol())
     featurizer = Pipeline(stages=featurizers).fit(examples)
     return PipelineModel([*featurizer.stages, fit_with_overrides(classifier, featurizer.transform(examples))])
 
 
 def fit_logistic(
-    vectors: DataFrame, max_iter: int = MAX_ITERATIONS, reg_param: float = L2_STRENGTH
+    vectors: DataFrame,
+    max_iter: int = MAX_ITERATIONS,
+    reg_param: float = L2_STRENGTH,
+    features: str = "features",
+    label: str = "label",
+    classes: int = 2,
 ) -> LogisticRegressionModel:
-    """Fit `logistic` on `features` and `label`."""
-    return fit_with_overrides(logistic(max_iter, reg_param), vectors)
+    """Fit `logistic` on dense or sparse vectors of any width. It is multinomial for more than two classes."""
+    estimator = logistic(max_iter, reg_param, features, label).setFamily("multinomial" if classes > 2 else "binomial")
+    return estimator.fit(stored_examples(estimator, vectors, classes))
+
+
+def stored_examples(estimator: LogisticRegression, vectors: DataFrame, classes: int = 2) -> DataFrame:
+    """The columns that an estimator reads, worked out once for all its passes. Every class must occur."""
+    inputs = [estimator.getOrDefault(name) for name in _INPUT_PARAMETERS if estimator.isDefined(name)]
+    seen = {str(k): f"count_if({quoted(estimator.getLabelCol())} = {k})" for k in range(classes)}
+    examples = store(as_ml_vectors(vectors, estimator.getFeaturesCol()).select(*inputs), **seen)
+    require_labels([examples.measures[k] for k in seen])
+    return examples.frame
+
+
+def require_labels(weights: Sequence[float | None], subject: str = "Training") -> None:
+    """Stop unless each class, from 0, has some weight."""
+    if missing := [str(label) for label, weight in enumerate(weights) if not weight]:
+        raise ValueError(f"{subject} needs all {len(weights)} labels, but has no example of {' or '.join(missing)}.")
+
+
+def with_overrides(estimator: LogisticRegression, *overrides: Mapping[str, Any]) -> LogisticRegression:
+    """A copy with parameters overridden by name, the last value winning."""
+    return estimator.copy({estimator.getParam(name): value for each in overrides for name, value in each.items()})
 
 
 def fit_with_overrides(
     estimator: LogisticRegression, vectors: DataFrame, *overrides: Mapping[str, Any]
 ) -> LogisticRegressionModel:
     """Fit with parameters overridden by name, the last value winning. The estimator stays as it is."""
-    merged = {estimator.getParam(name): value for override in overrides for name, value in override.items()}
-    chosen = estimator.copy(merged)
-    inputs = [chosen.getOrDefault(name) for name in ("featuresCol", "labelCol", "weightCol") if chosen.isDefined(name)]
-    label = chosen.getLabelCol()
-    # MLlib reads its input twice before it caches it, so work out the features only once.
-    examples = store(_as_ml_vectors(vectors).select(*inputs), varied=f"min(`{label}`) < max(`{label}`)")
-    if not examples.measures["varied"]:
-        raise ValueError("Training needs examples of at least two labels.")
-    return chosen.fit(examples.frame)
+    chosen = with_overrides(estimator, *overrides)
+    return chosen.fit(stored_examples(chosen, vectors))
 
 
 def score(model: Model, frame: DataFrame) -> DataFrame:
@@ -89,7 +116,7 @@ def score(model: Model, frame: DataFrame) -> DataFrame:
     classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
     probability, prediction = classifier.getProbabilityCol(), classifier.getPredictionCol()
     chances = vector_to_array(probability)
-    return model.transform(_as_ml_vectors(frame)).select(
+    return model.transform(as_ml_vectors(frame, classifier.getFeaturesCol())).select(
         *frame.columns,
         (chances[1] if classifier.numClasses == 2 else chances).alias(probability),
         F.col(prediction).cast("int"),
@@ -97,10 +124,11 @@ def score(model: Model, frame: DataFrame) -> DataFrame:
 
 
 def score_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """`score` every row in one pass. A row without a `text` gets nulls. `texts` may be a stream."""
-    filled = texts.withColumns({"has_text": F.expr("text IS NOT NULL"), "text": F.expr("coalesce(text, '')")})
+    """`score` every row in one pass. A row without a text gets nulls. `texts` may be a stream."""
+    text = model.stages[0].getInputCol()
+    filled = texts.withColumns({"has_text": F.col(text).isNotNull(), text: F.coalesce(text, F.lit(""))})
     scored = score(model, filled)
-    blanked = ["text", *scored.columns[len(filled.columns) :]]
+    blanked = [text, *scored.columns[len(filled.columns) :]]
     return scored.withColumns({name: F.expr(f"if(has_text, `{name}`, NULL)") for name in blanked}).drop("has_text")
 
 
@@ -123,10 +151,11 @@ def fit_group_rates(groups: DataFrame, categories: Sequence[str], total: str, po
     """
     indexes, indicators = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "indicators"))
     both_labels = f"stack(2, 1D, double({positive}), 0D, double({total} - {positive})) AS (label, weight)"
-    weighted = store(groups.selectExpr("*", both_labels), n="sum(weight)", squares="sum(weight * weight)")
-    n, squares = weighted.measures["n"], weighted.measures["squares"]
-    if not n or n < 2:
-        raise ValueError("Fitting needs at least two examples.")
+    sums = {"zeros": "sum(weight * (1 - label))", "ones": "sum(weight * label)", "squares": "sum(weight * weight)"}
+    weighted = store(groups.selectExpr("*", both_labels), **sums)
+    zeros, ones, squares = (weighted.measures[name] for name in sums)
+    require_labels([zeros, ones])
+    n = zeros + ones
     # MLlib's weighted variance divides by n - squares / n, where counted examples call for n - 1.
     # That scales the penalty of all features alike, so the strength can undo it.
     strength = L2_STRENGTH * (n - squares / n) / (n - 1)
@@ -138,16 +167,3 @@ def fit_group_rates(groups: DataFrame, categories: Sequence[str], total: str, po
     ]
     model = Pipeline(stages=stages).fit(weighted.frame)
     return score(model, weighted.frame.where("label = 1").select(*groups.columns)).drop("prediction")
-
-
-def _tokenizer() -> Tokenizer:
-    return Tokenizer(inputCol="text", outputCol="words")
-
-
-def _term_counter(buckets: int) -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-
-
-def _as_ml_vectors(frame: DataFrame) -> DataFrame:
-    has_arrays = "features" in frame.columns and isinstance(frame.schema["features"].dataType, ArrayType)
-    return frame.withColumn("features", array_to_vector("features")) if has_arrays else frame

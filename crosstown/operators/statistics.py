@@ -1,4 +1,4 @@
-"""Correlation matrices and independence tests over the dense `features` of `usable_vectors`."""
+"""Correlation matrices and independence tests over a column of dense vectors from `usable_vectors`."""
 
 from collections.abc import Iterator
 
@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstown.functions.significance import chi_square_tail
-from crosstown.operators.frames import aggregate
+from crosstown.operators.frames import aggregate, quoted
 from crosstown.operators.ordering import with_sequence
+from crosstown.operators.skew import lookup_join
 from crosstown.scratch import store, store_lookup
 
 _MOMENTS = "i int, j int, n long, mean_i double, mean_j double, ij double, ii double, jj double"
 
 
-def pearson_matrix(vectors: DataFrame, dim: int) -> DataFrame:
+def pearson_matrix(vectors: DataFrame, dim: int, features: str = "features") -> DataFrame:
     """`corr` for every pair of components `i` and `j`: 1 on the diagonal, null beside a constant one.
 
     Each task reduces its vectors to centred moments, so the vectors are read once and not shuffled,
     and components far from zero keep their precision (Chan, Golub and LeVeque, 1979).
     """
-    parts = vectors.select("features").mapInArrow(lambda batches: _moments(batches, dim), _MOMENTS)
+    parts = vectors.select(features).toDF("features").mapInArrow(lambda batches: _moments(batches, dim), _MOMENTS)
     shifted = parts.selectExpr(
         "*", *(f"mean_{c} - min(mean_{c}) OVER (PARTITION BY i, j) AS shift_{c}" for c in "ij")
     )
@@ -38,29 +39,29 @@ def pearson_matrix(vectors: DataFrame, dim: int) -> DataFrame:
     )
 
 
-def spearman_matrix(vectors: DataFrame, dim: int) -> DataFrame:
+def spearman_matrix(vectors: DataFrame, dim: int, features: str = "features") -> DataFrame:
     """The Pearson matrix of the components' ranks. Tied values share their mean rank.
 
     Equal values are counted before they are ranked, so a component that is mostly one value costs
     little, and the distinct values of a component are ranked in parallel blocks.
     """
-    numbered = store(vectors.selectExpr("monotonically_increasing_id() AS vector", "features")).frame
+    numbered = store(vectors.select(F.monotonically_increasing_id(), features).toDF("vector", "features")).frame
     cells = numbered.selectExpr("vector", "posexplode(features) AS (component, value)")
     running = with_sequence(cells.groupBy("component", "value").count(), ["component"], ["value"], weight="count")
     ranks = store_lookup(running.selectExpr("component", "value", "seq - (count - 1) / 2 AS rank"))
     in_place = ", ".join(f"max(if(component = {k}, rank, NULL))" for k in range(dim))
-    ranked = aggregate(cells.join(ranks.join_side, ["component", "value"]), ["vector"], features=f"array({in_place})")
+    ranked = aggregate(lookup_join(cells, ranks, ["component", "value"]), ["vector"], features=f"array({in_place})")
     return pearson_matrix(ranked, dim)
 
 
-def chi_square_test(samples: DataFrame, label: str = "label") -> DataFrame:
+def chi_square_test(samples: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
     """Test each `feature` for independence from the label: `statistic`, `dof` and `p_value`.
 
     Every distinct number is a category, and there may be any number of them. There is no continuity
     correction. Empty cells of the table count without being built: their terms add up to the part
     of the total that the other cells do not expect.
     """
-    cells = samples.selectExpr(f"{label} AS label", "posexplode(features) AS (feature, value)")
+    cells = samples.selectExpr(f"{quoted(label)} AS label", f"posexplode({quoted(features)}) AS (feature, value)")
     observed = store(aggregate(cells, ["feature", "value", "label"], observed="double(count(1))")).frame
     by_value = aggregate(observed, ["feature", "value"], with_value="sum(observed)", first_label="min(label)")
     by_label = aggregate(observed, ["feature", "label"], with_label="sum(observed)")

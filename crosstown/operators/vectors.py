@@ -1,35 +1,64 @@
-"""Checking numeric vectors and bringing them to one form: `features`, an array of doubles."""
+"""Checking numeric vectors and bringing them to one form.
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+A column of vectors may hold arrays, MLlib vectors, or `struct<dim, indices, entries>`, which is dense
+where `indices` is null and sparse elsewhere. Sparse indices must be distinct and in range, but need not
+be sorted.
+"""
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from crosstown.functions.numbers import all_finite
+from crosstown.operators.frames import quoted
 
 
-def usable_vectors(frame: DataFrame, dim: int, column: str = "features") -> DataFrame:
-    """Keep the rows whose vector has `dim` finite components, and give it as a dense array.
+def usable_vectors(frame: DataFrame, dim: int | None = None, column: str = "features", dense: bool = True) -> DataFrame:
+    """Keep the rows whose vector is sound, has only finite components and, if `dim` is given, that many.
 
-    The column may hold arrays, MLlib vectors, or `struct<dim, indices, entries>`, which is dense
-    where `indices` is null and sparse elsewhere. Sparse indices must be distinct and in range, but
-    need not be sorted.
+    The vector becomes an array of doubles, or without `dense` a struct that is sparse if it was.
     """
-    kind = frame.schema[column].dataType
+    indices, entries, size = (f"{quoted(column)}.{field}" for field in ("indices", "entries", "dim"))
+    sparse_fits = f"""size({indices}) = size({entries})
+        AND size(array_distinct(array_compact({indices}))) = size({entries})
+        AND coalesce(array_min({indices}) >= 0 AND array_max({indices}) < {size}, true)"""
+    usable = frame.withColumn(column, vector_parts(frame, column)).where(
+        f"""{size} = {size if dim is None else dim} AND {all_finite(entries)}
+        AND if({indices} IS NULL, size({entries}) = {size}, {sparse_fits})"""
+    )
+    scattered = f"""transform(array_repeat(0D, {size}), (zero, k) ->
+        coalesce(get({entries}, int(array_position({indices}, k)) - 1), zero))"""
+    return usable.withColumn(column, F.expr(f"if({indices} IS NULL, {entries}, {scattered})")) if dense else usable
+
+
+def vector_parts(frame: DataFrame, column: str) -> Column:
+    """Vectors of any form as `struct<dim, indices, entries>`."""
+    vector, kind = F.col(quoted(column)), frame.schema[column].dataType
     if isinstance(kind, StructType):
-        return _densified(frame, dim, column)
-    values = F.col(column).cast("array<double>") if isinstance(kind, ArrayType) else vector_to_array(column)
-    dense = frame.withColumn(column, F.when(F.col(column).isNotNull(), values))
-    return dense.where(f"size({column}) = {dim} AND {all_finite(column)}")
+        return vector
+    if isinstance(kind, ArrayType):
+        parts = F.array_size(vector), F.lit(None), vector
+    else:
+        fields = F.unwrap_udt(vector)
+        parts = F.coalesce(fields["size"], F.array_size(fields["values"])), fields["indices"], fields["values"]
+    kinds = {"dim": "int", "indices": "array<int>", "entries": "array<double>"}
+    return F.struct(*(part.cast(kinds[name]).alias(name) for name, part in zip(kinds, parts)))
 
 
-def _densified(frame: DataFrame, dim: int, column: str) -> DataFrame:
-    indices, entries = f"{column}.indices", f"{column}.entries"
-    # The intersection drops indices that are null, repeated or out of range.
-    sparse_fits = f"""size({indices}) = size({entries})
-        AND size(array_intersect({indices}, sequence(0, {dim - 1}))) = size({entries})"""
-    usable = f"""{column}.dim = {dim} AND {all_finite(entries)}
-        AND if({indices} IS NULL, size({entries}) = {dim}, {sparse_fits})"""
-    scattered = f"""transform(sequence(0, {dim - 1}), k ->
-        coalesce(get({entries}, int(array_position({indices}, k)) - 1), 0D))"""
-    return frame.where(usable).withColumn(column, F.expr(f"if({indices} IS NULL, {entries}, {scattered})"))
+def as_ml_vectors(frame: DataFrame, column: str = "features") -> DataFrame:
+    """Turn a column of sound vectors, if there is one, into MLlib's. Sparse vectors stay sparse."""
+    kind = frame.schema[column].dataType if column in frame.columns else None
+    vector = F.col(quoted(column))
+    if isinstance(kind, ArrayType):
+        return frame.withColumn(column, array_to_vector(vector))
+    if not isinstance(kind, StructType):
+        return frame
+    pairs = F.sort_array(F.arrays_zip(vector["indices"].alias("index"), vector["entries"].alias("entry")))
+    fields = {"type": F.lit(0), "size": vector["dim"], "indices": pairs["index"], "values": pairs["entry"]}
+    # No function builds a sparse vector, but the JSON reader does.
+    text = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
+    sparse = F.from_json(text, ArrayType(VectorUDT()))[0]
+    is_dense = vector["indices"].isNull()
+    return frame.withColumn(column, F.when(is_dense, array_to_vector(vector["entries"])).otherwise(sparse))

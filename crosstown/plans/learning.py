@@ -26,15 +26,17 @@ class Refit(NamedTuple):
     scores: DataFrame
 
 
-def train_text_classifier(spark: SparkSession, texts_path: str, model_path: str) -> DataFrame:
-    """Train on the "train" rows of a table of `text`, `label` and `split`, and score its "test" rows.
+def train_text_classifier(
+    spark: SparkSession, texts_path: str, model_path: str, text: str = "text", label: str = "label"
+) -> DataFrame:
+    """Train on the "train" rows of a table of texts, labels and `split`, and score its "test" rows.
 
     Tokenising, hashing and weights are saved as one model in `model_path`, in place of any before.
     """
     texts = spread(spark.read.parquet(texts_path))
-    model = classifiers.fit_text_classifier(classifiers.training_rows(texts))
+    model = classifiers.fit_text_classifier(classifiers.training_rows(texts, label=label), text=text, label=label)
     save_model(spark, model, model_path)
-    return classifiers.score_texts(model, texts.where("split = 'test' AND text IS NOT NULL"))
+    return classifiers.score_texts(model, texts.where("split = 'test'").where(F.col(text).isNotNull()))
 
 
 def score_saved_model(model_path: str, texts: DataFrame) -> DataFrame:
@@ -45,16 +47,16 @@ def score_saved_model(model_path: str, texts: DataFrame) -> DataFrame:
 def refit_saved_stages(stages_path: str, texts: DataFrame) -> PipelineModel:
     """Fit stored, unfitted stages on new labelled texts, with their parameters as they were saved."""
     stages = load_stages(texts.sparkSession, stages_path)
-    return classifiers.fit_text_classifier(classifiers.training_rows(texts), stages)
+    training = classifiers.training_rows(texts, label=stages.getStages()[-1].getLabelCol())
+    return classifiers.fit_text_classifier(training, stages)
 
 
 def refit_vector_classifier(spark: SparkSession, vectors_path: str, dim: int, *overrides: Mapping[str, Any]) -> Refit:
     """Fit the standard model, refit it with merged overrides, and score the "test" rows with the refit."""
-    vectors = usable_vectors(spread(spark.read.parquet(vectors_path)), dim)
-    training = classifiers.training_rows(vectors)
+    vectors = usable_vectors(spread(spark.read.parquet(vectors_path)), dim, dense=False)
     estimator = classifiers.logistic()
-    base = classifiers.fit_with_overrides(estimator, training)
-    refit = classifiers.fit_with_overrides(estimator, training, *overrides)
+    examples = classifiers.stored_examples(estimator, classifiers.training_rows(vectors))
+    base, refit = estimator.fit(examples), classifiers.with_overrides(estimator, *overrides).fit(examples)
     scores = classifiers.score(refit, vectors.where("split = 'test'"))
     return Refit(classifiers.parameters(base), classifiers.parameters(refit), scores)
 

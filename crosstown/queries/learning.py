@@ -76,13 +76,13 @@ def citation_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a regularised logistic regression on the labelled vectors."""
-    model = classifiers.fit_logistic(classifiers.training_rows(_vectors(spark, data_dir)))
+    model = classifiers.fit_logistic(classifiers.training_rows(_vectors(spark, data_dir, dense=False)))
     return classifiers.coefficients(spark, model)
 
 
 def fit_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the same regression under the merged `REFIT_OVERRIDES`."""
-    training = classifiers.training_rows(_vectors(spark, data_dir))
+    training = classifiers.training_rows(_vectors(spark, data_dir, dense=False))
     return classifiers.coefficients(
         spark, classifiers.fit_with_overrides(classifiers.logistic(), training, *REFIT_OVERRIDES)
     )
@@ -90,7 +90,7 @@ def fit_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out vectors, scored by the standard model."""
-    vectors = _vectors(spark, data_dir)
+    vectors = _vectors(spark, data_dir, dense=False)
     model = classifiers.fit_logistic(classifiers.training_rows(vectors))
     return classifiers.score(model, vectors.where("split = 'test'")).select("vector_id", *_SCORES)
 
@@ -106,7 +106,7 @@ def vector_classifier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model of three classes on `coded_vectors`, and score its held-out rows."""
     samples = usable_vectors(spread(read_table(spark, data_dir, "coded_vectors")), CODED_DIM)
-    model = classifiers.fit_logistic(classifiers.training_rows(samples, classes=3))
+    model = classifiers.fit_logistic(classifiers.training_rows(samples, classes=3), classes=3)
     return classifiers.score(model, samples.where("split = 'test'")).selectExpr(
         "sample_id", "label", *(f"probability[{k}] AS p{k}" for k in range(3)), "prediction"
     )
@@ -136,5 +136,5 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "labeled_texts"))
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_vectors(spread(read_table(spark, data_dir, "feature_vectors")), FEATURE_DIM)
+def _vectors(spark: SparkSession, data_dir: str, dense: bool = True) -> DataFrame:
+    return usable_vectors(spread(read_table(spark, data_dir, "feature_vectors")), FEATURE_DIM, dense=dense)

@@ -11,9 +11,12 @@ from pyspark.sql import SparkSession
 from crosstown.sources.ledger import Ledger
 
 
-def save_model(spark: SparkSession, model: Pipeline | PipelineModel, path: str) -> None:
-    """Make fitted or unfitted stages, with their parameters, the model of the folder `path`."""
-    Ledger(spark, path).record("model", model.save)
+def save_model(spark: SparkSession, model: Pipeline | PipelineModel, path: str) -> str:
+    """Make fitted or unfitted stages, with their parameters, the model of the folder `path`.
+
+    Returns the path of this version, which MLlib's own `load` opens.
+    """
+    return Ledger(spark, path).record("model", model.save)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

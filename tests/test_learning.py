@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseVector, SparseVector, Vectors
 
 from crosstown.operators import classifiers, statistics
 from crosstown.operators.vectors import usable_vectors
+from crosstown.sources.models import save_model
 from tests.brute_force import models
 from tests.helpers import assert_rows, rows
 
@@ -80,10 +82,49 @@ def test_the_last_override_wins_and_the_estimator_is_unchanged(spark):
 
 
 def test_training_needs_two_labels(spark):
-    with pytest.raises(ValueError, match="two labels"):
+    with pytest.raises(ValueError, match="all 2 labels, but has no example of 0"):
         classifiers.fit_logistic(samples(spark, [(1.0, [0.0]), (1.0, [2.0])]))
 
 
+@pytest.mark.parametrize("missing", [0, 1, 2])
+def test_each_of_three_classes_must_occur(spark, missing):
+    training = samples(spark, [(float(label), [float(label)]) for label in range(3) if label != missing])
+    with pytest.raises(ValueError, match=f"all 3 labels, but has no example of {missing}"):
+        classifiers.fit_logistic(training, classes=3)
+
+
+@pytest.mark.parametrize(("hits", "missing"), [(5, 0), (0, 1)])
+def test_counted_groups_need_both_labels(spark, hits, missing):
+    groups = spark.range(2).selectExpr("string(id) AS name", "5 AS n", f"{hits} AS hits")
+    with pytest.raises(ValueError, match=f"no example of {missing}"):
+        classifiers.fit_group_rates(groups, ["name"], "n", "hits")
+
+
+def test_wide_sparse_vectors_reach_the_fit_as_sparse(spark):
+    values = [(1, (10**9, [999_999_999, 3], [0.1, 1e-300])), (0, (10**9, [], [])), (0, (2, None, [1.0, 2.0]))]
+    frame = spark.createDataFrame(values, "y int, x struct<dim: int, indices: array<int>, entries: array<double>>")
+    usable = usable_vectors(frame, column="x", dense=False)
+    examples = classifiers.stored_examples(classifiers.logistic(features="x", label="y"), usable)
+    found = [row.x for row in examples.collect()]
+    assert list(map(type, found)) == [SparseVector, SparseVector, DenseVector]
+    assert found[0] == Vectors.sparse(10**9, {3: 1e-300, 999_999_999: 0.1})
+
+
+def test_texts_under_other_names_give_a_model_that_mllib_loads(spark, tmp_path):
+    texts = spark.createDataFrame([("good day", 1), ("bad day", 0), (None, 1)], "body string, liked int")
+    model = classifiers.fit_text_classifier(classifiers.training_rows(texts, label="liked"), text="body", label="liked")
+    loaded = PipelineModel.load(save_model(spark, model, str(tmp_path)))
+    assert_rows(classifiers.score_texts(loaded, texts).select("liked", "prediction"), [(1, 1), (0, 0), (1, None)])
+    assert classifiers.hashing_tf(classifiers.tokenize(texts, "body", "terms"), words="terms").count() == 4
+
+
+def test_statistics_of_vectors_under_other_names(spark):
+    frame = samples(spark, [(0.0, [1.0, 9.0]), (1.0, [2.0, 4.0])]).toDF("y", "x")
+    for matrix in (statistics.pearson_matrix, statistics.spearman_matrix):
+        assert_rows(matrix(frame, 2, "x").where("i < j"), [(0, 1, -1.0)])
+    assert_rows(statistics.chi_square_test(frame, "y", "x").select("statistic"), [(2.0,), (2.0,)])
+
+
 def test_fitting_counted_groups_equals_fitting_their_examples(spark):
     groups = [("a", 30, 25), ("b", 4, 0), ("c", 9, 3)]
     indicators = {name: [name == other for other, *_ in groups] for name, *_ in groups}
