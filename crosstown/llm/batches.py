@@ -1,5 +1,7 @@
 """Work on Arrow batches of texts inside tasks, in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,13 +9,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstown.operators.frames import quoted
 
 # The text that a task works on at once. A longer text is a slice of its own.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -43,6 +48,22 @@ class PerWorker[T]:
         return slot["built"]
 
 
+def map_batches(frame: DataFrame, run: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` on small batches, in workers that give their memory back afterwards."""
+    _bound_batches(frame.sparkSession)
+    return frame.mapInArrow(lambda batches: _then_release(run(batches)), schema)
+
+
+def computed(frame: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str, values: Column) -> Column:
+    """Like `map_batches` for one new column of a table, whose other columns stay in the JVM."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(map(compute, batches))
+
+    _bound_batches(frame.sparkSession)
+    return F.arrow_udf(run, kind)(values)
+
+
 def map_column(frame: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], schema: str) -> DataFrame:
     """Replace a column of texts or lists with the columns of `schema`, which `compute` makes slice by slice."""
     added = StructType.fromDDL(schema)
@@ -57,7 +78,7 @@ def map_column(frame: DataFrame, column: str, compute: Callable[[pa.Array], list
                 *others, values = batch[rows].columns
                 yield pa.record_batch([*others, *compute(values)], result.names)
 
-    return numbered.mapInArrow(run, result).toDF(*kept, *added.names)
+    return map_batches(numbered, run, result).toDF(*kept, *added.names)
 
 
 def slices(values: pa.Array, share: float = 1.0) -> Iterator[slice]:
@@ -66,9 +87,7 @@ def slices(values: pa.Array, share: float = 1.0) -> Iterator[slice]:
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64) * (4 if is_list else 1) + 64
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // int(share * SLICE_BYTES), prepend=-1))
-    yield from (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
-    # A worker may now sit idle beside others, and should not hold on to memory meanwhile.
-    pa.default_memory_pool().release_unused()
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -118,3 +137,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, so that they can be chained into hashes."""
     values = values * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(29))
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """A batch is held several times over outside the heap, so Spark's default is lowered unless the session has one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _then_release[T](results: Iterator[T]) -> Iterator[T]:
+    """A worker outlives its task, and its allocators would keep all that it has freed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

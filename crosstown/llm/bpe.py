@@ -9,19 +9,21 @@ the token before, and steps back when none fits. No place is entered twice, so t
 import json
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from crosstown.llm.batches import PerWorker, binary_array, list_array, map_column, offsets_of
 from crosstown.llm.pieces import PieceEncoder, load_tokenizer
 
-MAX_REMEMBERED_PIECES = 400_000
-MAX_REMEMBERED_PAIRS = 300_000
+MAX_REMEMBERED_PIECES = 250_000
+MAX_REMEMBERED_PAIRS = 150_000
 # Byte-level vocabularies write these bytes as themselves, and the others as code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Added to a word's last symbol, so that a token that ends a word matches only there.
@@ -149,19 +151,13 @@ class Codec:
 
     def __init__(self, definition: str):
         spec, tokenizer = json.loads(definition), load_tokenizer(definition)
-        model = spec["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._encode_word = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        choices = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._around_added = re.compile(f"({choices or '(?!)'})")
-        self._pieces = PieceEncoder(tokenizer, lambda pieces: map(self._encode_piece, pieces), MAX_REMEMBERED_PIECES)
+        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        encode_piece = _piece_encoder(spec["model"], added, tokenizer)
+        self._pieces = PieceEncoder(tokenizer, partial(map, encode_piece), MAX_REMEMBERED_PIECES)
 
         # Without a decoder, tokens are shown as the vocabulary spells them, with a space between.
         self._as_bytes = spec["decoder"] is not None
-        by_id = {token: text for text, token in (model["vocab"] | self._added).items()}
+        by_id = {token: text for text, token in (spec["model"]["vocab"] | added).items()}
         spellings = list(self._spell([by_id.get(token, "") for token in range(max(by_id) + 1)]))
         self._lengths = np.array([len(spelling) for spelling in spellings])
         self._offset_table = binary_array(np.frombuffer(b"".join(spellings), np.uint8), offsets_of(self._lengths))
@@ -177,16 +173,6 @@ class Codec:
         joined = pc.binary_join(list_array(self._offset_table.take(ids[is_known]), offsets), separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        ids = []
-        for part in self._around_added.split(piece):
-            if part in self._added:
-                ids.append(self._added[part])
-            elif part:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self._encode_word(word)
-        return ids
-
     def _spell(self, tokens: list[str]) -> Iterator[bytes]:
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         byte_of = dict(zip(map(chr, [*_PRINTABLE_BYTES, *range(256, 512)]), [*_PRINTABLE_BYTES, *others]))
@@ -195,6 +181,27 @@ class Codec:
             yield bytes(map(byte_of.get, token)) if is_bytes else token.encode()
 
 
+def _piece_encoder(model: dict, added: dict[str, int], tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    encode_word = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    choices = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    around_added = re.compile(f"({choices or '(?!)'})")
+
+    def encode_piece(piece: str) -> list[int]:
+        ids = []
+        for part in around_added.split(piece):
+            if part in added:
+                ids.append(added[part])
+            elif part:
+                for word, _ in split(normalize(part)):
+                    ids += encode_word(word)
+        return ids
+
+    return encode_piece
+
+
 def _codec(frame: DataFrame, definition: str) -> PerWorker[Codec]:
     """Refuse, before any task starts, a tokenizer whose ids this encoder would not match."""
     spec = json.loads(definition)

@@ -106,7 +106,7 @@ class Similarity:
             list_array(np.concatenate(parities).view(np.int64), np.arange(len(sets) + 1) * PARITY_WORDS),
         ]
 
-    def are_linked(self, left: pa.Array, right: pa.Array) -> pa.Array:
+    def are_linked(self, pairs: pa.StructArray) -> pa.Array:
         """Whether pairs of UTF-8 texts reach the threshold, from the shingles themselves and no hashes."""
         ratio = self.ratio
 
@@ -114,8 +114,8 @@ class Similarity:
             shared = len(first & second)
             return shared > 0 and shared >= ratio * (len(first) + len(second) - shared)
 
-        pairs = zip(map(self._exact_set, left), map(self._exact_set, right))
-        return pa.array([is_linked(*pair) for pair in pairs], pa.bool_())
+        left, right = (map(self._exact_set, texts) for texts in pairs.flatten())
+        return pa.array(list(map(is_linked, left, right)), pa.bool_())
 
     def _exact_set(self, text: pa.BinaryScalar) -> set[tuple[bytes, ...]]:
         words = (text.as_py() or b"").lower().split()

@@ -14,7 +14,7 @@ pairs are never listed, as one bucket may hold a third of the corpus:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstown.llm.batches import map_column
+from crosstown.llm.batches import computed, map_column
 from crosstown.llm.documents import ROW_KEY, TEXT_DIGEST, kept_rows, select_by
 from crosstown.llm.minmax_hash import PARITY_WORDS, Similarity
 from crosstown.operators.frames import aggregate
@@ -44,11 +44,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketch = F.arrow_udf(lambda texts: similarity.sketch(texts), "size long, buckets array<long>")
     sketched = docs.select(
         F.expr(f"{ROW_KEY} AS row_key"),
         F.expr(f"{TEXT_DIGEST} AS digest"),
-        sketch(F.make_valid_utf8("text")).alias("sketch"),
+        computed(docs, similarity.sketch, "size long, buckets array<long>", F.make_valid_utf8("text")).alias("sketch"),
     )
     rows = store(sketched.selectExpr("row_key", "digest", "sketch.*", "monotonically_increasing_id() AS row_id")).frame
     nodes = count_groups(
@@ -130,9 +129,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     joined = pairs.select("src", "dst")
     for end in ("dst", "src"):
         joined = salted_join(joined, texts.toDF(end, f"{end}_text"), [end], counts=count_groups(pairs, [end]))
-    are_linked = F.arrow_udf(lambda left, right: similarity.are_linked(left, right), "boolean")
     sides = (F.make_valid_utf8(name).cast("binary") for name in ("src_text", "dst_text"))
-    return joined.where(are_linked(*sides)).select("src", "dst")
+    return joined.where(computed(joined, similarity.are_linked, "boolean", F.struct(*sides))).select("src", "dst")
 
 
 def _merge(links: DataFrame, components: DataFrame | None = None) -> DataFrame:

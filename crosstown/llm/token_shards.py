@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosstown.llm.batches import PerWorker, binary_array, list_array, offsets_of, slices
+from crosstown.llm.batches import PerWorker, binary_array, list_array, map_batches, offsets_of, slices
 from crosstown.llm.pieces import PieceEncoder, load_tokenizer
 from crosstown.llm.wavelet import WaveletMatrix
 from crosstown.operators.frames import aggregate
@@ -54,7 +54,7 @@ def write_token_shards(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, offset = [], 0, 0
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], share=2)):
             ids, bounds = encoder.get()(part["text"])
             held.append((part["doc_id"].to_pylist(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
             size += len(ids) + len(part)
@@ -66,7 +66,7 @@ def write_token_shards(
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "text")
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    shards = ordered.mapInArrow(build, SHARD_SCHEMA.removeprefix("part int, "))
+    shards = map_batches(ordered, build, SHARD_SCHEMA.removeprefix("part int, "))
     options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
     shards.withColumn("part", F.spark_partition_id()).write.options(**options).parquet(path)
 
@@ -166,7 +166,7 @@ def _visit(shards: DataFrame, read: Callable[[Shard], Iterator[dict]], schema: s
             offsets = np.append(0, row["doc_ends"].values.to_numpy())
             yield from map(pa.record_batch, read(Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix)))
 
-    return shards.mapInArrow(run, schema)
+    return map_batches(shards, run, schema)
 
 
 def _batched(start: int, end: int) -> Iterator[np.ndarray]:

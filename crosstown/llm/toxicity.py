@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from crosstown.llm.batches import (
     Words,
+    computed,
     list_array,
+    map_batches,
     map_column,
     mix,
     offsets_of,
@@ -122,20 +124,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     A null or empty text gets the score of a text with no telling subword. Nothing is shuffled.
     """
-    scored = docs.withColumn("score", _score(model))
+    scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, unchanged."""
-    return docs.where(_score(model) < threshold)
+    return docs.where(_score(docs, model) < threshold)
 
 
-def _score(model: ToxicityModel) -> Column:
-    def score(texts: pa.Array) -> pa.Array:
-        return model.scores(texts)
-
-    return F.arrow_udf(score, "double")(F.make_valid_utf8("text"))
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    return computed(docs, model.scores, "double", F.make_valid_utf8("text"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -215,7 +214,7 @@ def _telling_subwords(examples: Stored, training: Training) -> tuple[np.ndarray,
 
     cells = entropy("toxic", "texts - toxic", f"{toxic} - toxic", f"{total - toxic} - texts + toxic")
     margins = entropy("texts", f"{total} - texts", toxic, total - toxic)
-    partial = examples.frame.mapInArrow(_count_subwords, "subword long, texts long, toxic long")
+    partial = map_batches(examples.frame, _count_subwords, "subword long, texts long, toxic long")
     best = (
         aggregate(partial, ["subword"], texts="sum(texts)", toxic="sum(toxic)")
         .selectExpr("subword", "texts", f"2 * ({cells} - {margins} + {entropy(total)}) AS evidence")
