@@ -23,9 +23,8 @@ from crosstown.operators.skew import count_groups, join_groups, salted_join
 from crosstown.scratch import Lookup, store, store_lookup
 
 LEADERS_PER_NODE = 2
-# Open pairs are confirmed in waves, the likeliest first. Components merge between the waves, which
-# spares most pairs of a dense group. Each wave allows a node this many times the partners of the last.
-WAVE_GROWTH = 16
+# A node first tries this many of its likeliest open partners. That merges a dense group, and spares its other pairs.
+FIRST_PARTNERS = 8
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -95,16 +94,16 @@ def _components(docs: DataFrame, nodes: Lookup, similarity: Similarity) -> DataF
     open_nodes = join_groups(crowds, open_buckets, ["bucket"], "left_semi").select("node").distinct()
     prefixes = _prefixes(texts.join(open_nodes, "node"), similarity)
 
-    partners = WAVE_GROWTH
-    while True:
-        likeliest = F.dense_rank().over(Window.partitionBy("src").orderBy("distance", "dst"))
-        ranked = _open_pairs(_label(prefixes, components), similarity).withColumn("rank", likeliest)
-        wave = store(ranked.where(f"rank <= {partners + 1}").distinct(), beyond=f"count_if(rank > {partners})")
-        if wave.rows:
-            components = _merge(_confirm(wave.frame, texts, similarity), components)
-        if not wave.measures["beyond"]:
-            return components
-        partners *= WAVE_GROWTH
+    lane = F.pmod(F.xxhash64("dst"), F.lit(FIRST_PARTNERS))
+    pairs = _open_pairs(_label(prefixes, components), similarity).withColumn("lane", lane)
+    likeliest = aggregate(pairs, ["src", "lane"], dst="min(struct(distance, dst)).dst", has_more="min(dst) < max(dst)")
+    first = store(likeliest, more="count_if(has_more)")
+    if first.rows:
+        components = _merge(_confirm(first.frame, texts, similarity), components)
+    if first.measures["more"]:
+        rest = store(_open_pairs(_label(prefixes, components), similarity).distinct())
+        components = _merge(_confirm(rest.frame, texts, similarity), components)
+    return components
 
 
 def _texts(docs: DataFrame, wanted: Lookup) -> DataFrame:

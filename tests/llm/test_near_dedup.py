@@ -56,7 +56,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_crowds_of_near_copies_lose_no_link(spark, as_if_large, monkeypatch):
-    # Without leaders, all links in the larger buckets are left to the prefix filter and its waves.
+    # Without leaders, all links in the larger buckets are left to the prefix filter.
     monkeypatch.setattr(near_dedup, "LEADERS_PER_NODE", 0)
     chance, first = random.Random(1), prose("origin", 150)
     origins = [first, first[:125] + prose("variant", 25)]
