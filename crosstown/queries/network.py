@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstown.operators import topics
 from crosstown.operators.frames import aggregate, summarize
 from crosstown.operators.graph import components, paths, structure
+from crosstown.operators.graph.pagerank import pagerank
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD, TopicNetwork
 from crosstown.queries.topics import baskets, cooccurrence_counts, topic_counts
 
@@ -162,6 +163,11 @@ def topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.profile(paths.sample_landmarks(network.vertices))
 
 
+def topic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each topic is in the significant network, where links from central topics count more."""
+    return pagerank(_network(spark, data_dir).significant).select("topic", "strength", "score")
+
+
 def _network(spark: SparkSession, data_dir: str) -> TopicNetwork:
     return TopicNetwork(topics.tally(baskets(spark, data_dir)))
 

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from crosstown.queries import network, topics
@@ -218,3 +219,14 @@ def test_topic_profile(spark, data_dir, net):
         for t, count in net.counts.items()
     ]
     assert_rows(network.topic_profile(spark, data_dir), expected)
+
+
+def test_pagerank(spark, data_dir, net):
+    place = {topic: number for number, topic in enumerate(net.counts)}
+    edges = [(place[a], place[b], net.pairs[a, b]) for a, b in net.significant.edges if a != b]
+    source, target, weight = np.array(edges + [(b, a, count) for a, b, count in edges], int).reshape(-1, 3).T
+    strength, score = np.bincount(source, weight, len(place)), np.full(len(place), 1 / len(place))
+    for _ in range(200):
+        inflow = np.bincount(target, score[source] * weight / strength[source], len(place))
+        score = (0.15 + 0.85 * score[strength == 0].sum()) / len(place) + 0.85 * inflow
+    assert_rows(network.topic_pagerank(spark, data_dir), zip(place, map(int, strength), score.tolist()), 1e-3)
