@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crosstown.functions import parsing
 from crosstown.operators.frames import aggregate
-from crosstown.operators.ordering import medians, with_sequence
+from crosstown.operators.ordering import medians, with_earlier_max, with_sequence
 from crosstown.operators.trips import NO_ZERO_COORDINATE
 from crosstown.operators.zones import ZoneMap
 
@@ -71,6 +71,35 @@ def sessionize(
     )
 
 
+def with_shifts(
+    trips: DataFrame,
+    break_ms: int = 4 * parsing.HOUR_MS,
+    driver: str = "license",
+    pickup: str = "pickup_ms",
+    dropoff: str = "dropoff_ms",
+) -> DataFrame:
+    """Add each trip's `shift`, from 1 for each driver, and the seconds `idle_s` before it within that shift.
+
+    A shift ends where a pickup comes more than `break_ms` after all the driver's earlier drop-offs.
+    """
+    order, gap = session_order(trips, pickup, dropoff), f"({pickup} - earlier_max)"
+    flagged = with_earlier_max(trips, [driver], order, dropoff).selectExpr(
+        "*", f"int(coalesce({gap} > {break_ms:d}, true)) AS starts_shift"
+    )
+    # `earlier_max` never falls, so it keeps copies of a trip in the order in which they were flagged.
+    numbered = with_sequence(flagged, [driver], [*order, "earlier_max"], weight="starts_shift")
+    idle = f"if(starts_shift = 1, 0, greatest({gap}, 0) div 1000) AS idle_s"
+    return numbered.selectExpr(*trips.columns, "seq AS shift", idle)
+
+
+def shift_summaries(
+    shifts: DataFrame, driver: str = "license", pickup: str = "pickup_ms", dropoff: str = "dropoff_ms"
+) -> DataFrame:
+    """Per driver and `shift` of `with_shifts`: `start_ms`, `end_ms`, `trips` and `idle_s`."""
+    times = {"start_ms": f"min({pickup})", "end_ms": f"max({dropoff})"}
+    return aggregate(shifts, [driver, "shift"], **times, trips="count(1)", idle_s="sum(idle_s)")
+
+
 def trip_waits(sessions: DataFrame) -> DataFrame:
     """The trips that another follows, with the wait in `seconds`. Overlapping trips give negative waits."""
     return sessions.where("seconds IS NOT NULL").drop("duration_ms")

@@ -124,6 +124,12 @@ def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select("license", "seq", "trip_id", "pickup_ms", "dropoff_ms")
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each licence's working shifts, cut at breaks of over four hours so that time off is not taken for waiting."""
+    timed = clean_trips(spark, data_dir).select("license", "trip_id", "pickup_ms", "dropoff_ms")
+    return sessions.shift_summaries(sessions.with_shifts(timed))
+
+
 def driver_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each licence's time with and between fares, and its overlapping trips."""
     return sessions.driver_utilization(sessions.sessionize(clean_trips(spark, data_dir)))

@@ -118,6 +118,17 @@ SESSIONIZE = f"{_TRIPS} SELECT license, seq, trip_id, pickup_ms, dropoff_ms FROM
 NEXT_TRIP_HISTOGRAM = f"""{_TRIPS}
 SELECT floor(duration_ms / 3600000)::BIGINT AS hours, count(*) AS cnt
 FROM sessions WHERE duration_ms IS NOT NULL GROUP BY 1"""
+DRIVER_SHIFTS = f"""{_TRIPS}, gaps AS (
+    SELECT *, pickup_ms - max(dropoff_ms) OVER (
+        PARTITION BY license ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap
+    FROM sessions
+), shifts AS (
+    SELECT *, sum(coalesce(gap > 4 * 3600000, true)::INT) OVER (PARTITION BY license ORDER BY seq)::BIGINT AS shift
+    FROM gaps
+)
+SELECT license, shift, min(pickup_ms) AS start_ms, max(dropoff_ms) AS end_ms, count(*) AS trips,
+    sum(if(gap BETWEEN 0 AND 4 * 3600000, gap // 1000, 0))::BIGINT AS idle_s
+FROM shifts GROUP BY license, shift"""
 DRIVER_UTILIZATION = f"""{_TRIPS}
 SELECT license, count(*) AS trips, sum(greatest((dropoff_ms - pickup_ms) // 1000, 0))::BIGINT AS occupied_s,
     sum(if(seconds > 0, seconds, 0))::BIGINT AS waiting_s, count(*) FILTER (seconds < 0) AS overlapping,

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import pytest
 
-from crosstown.operators.ordering import cut_into_blocks, medians, with_sequence
+from crosstown.operators.ordering import cut_into_blocks, medians, with_earlier_max, with_sequence
 from tests.helpers import assert_rows
 
 
@@ -50,6 +50,15 @@ def test_running_total(skewed):
     assert_rows(with_sequence(skewed, ["key"], ["time", "value"], weight="time"), expected)
 
 
+def test_earlier_maximum(skewed):
+    expected = [
+        (key, *row, top or None)
+        for key, group in by_key(skewed_rows()).items()
+        for row, top in zip(group, accumulate((value or 0 for _, value in group), max, initial=0))
+    ]
+    assert_rows(with_earlier_max(skewed, ["key"], ["time", "value"], "value"), expected)
+
+
 def test_medians(skewed):
     times = {key: [time for time, _ in group] for key, group in by_key(skewed_rows()).items()}
     expected = [(key, len(some), statistics.fmean(some), float(statistics.median(some))) for key, some in times.items()]

@@ -27,6 +27,7 @@ STATED_IN_SQL = {
     trips.sql_hours_filter: trips_sql.SQL_HOURS_FILTER,
     trips.sessionize: trips_sql.SESSIONIZE,
     trips.next_trip_histogram: trips_sql.NEXT_TRIP_HISTOGRAM,
+    trips.driver_shifts: trips_sql.DRIVER_SHIFTS,
     trips.driver_utilization: trips_sql.DRIVER_UTILIZATION,
     trips.zone_priority: trips_sql.ZONE_PRIORITY,
     trips.assign_zone: trips_sql.ASSIGN_ZONE,
