@@ -1,4 +1,4 @@
-"""Correlation matrices and independence tests over a column of dense vectors from `usable_vectors`."""
+"""Correlation matrices and independence tests over a column of vectors from `usable_vectors`."""
 
 from collections.abc import Iterator
 
@@ -11,8 +11,11 @@ from crosstown.functions.significance import chi_square_tail
 from crosstown.operators.frames import aggregate, quoted
 from crosstown.operators.ordering import with_sequence
 from crosstown.operators.skew import lookup_join
+from crosstown.operators.vectors import vector_parts
 from crosstown.scratch import store, store_lookup
 
+MAX_CLASSES = 1000
+
 _MOMENTS = "i int, j int, n long, mean_i double, mean_j double, ij double, ii double, jj double"
 
 
@@ -62,7 +65,38 @@ def chi_square_test(samples: DataFrame, label: str = "label", features: str = "f
     of the total that the other cells do not expect.
     """
     cells = samples.selectExpr(f"{quoted(label)} AS label", f"posexplode({quoted(features)}) AS (feature, value)")
-    observed = store(aggregate(cells, ["feature", "value", "label"], observed="double(count(1))")).frame
+    return _test_cells(store(aggregate(cells, ["feature", "value", "label"], observed="double(count(1))")).frame)
+
+
+def label_association(samples: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
+    """`chi_square_test` for dense or sparse vectors of any width, with each feature's `corr` with the label.
+
+    Zeros are never spelt out: their counts are what the `nonzero` entries leave of each label's rows.
+    A feature that is always zero has no row, and `corr` is null if either side is constant.
+    """
+    vectors = samples.select(F.col(label).cast("double").alias("label"), vector_parts(samples, features).alias("v"))
+    entries = vectors.selectExpr("label", "v.indices", "posexplode(v.entries) AS (place, value)").where("value != 0")
+    cells = entries.selectExpr("label", "coalesce(indices[place], place) AS feature", "value")
+    filled = store(aggregate(cells, ["feature", "value", "label"], observed="double(count(1))")).frame
+    classes = vectors.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"A label may have at most {MAX_CLASSES} values.")
+    sizes = F.arrays_zip(*(F.lit([row[field] for row in classes]).cast("array<double>") for field in (0, 1)))
+    everyone = filled.select("feature").distinct().select("feature", F.inline(sizes).alias("label", "observed"))
+    rest = everyone.union(filled.selectExpr("feature", "label", "-observed"))
+    zeros = aggregate(rest, ["feature", "label"], value="0D", observed="sum(observed)").where("observed > 0")
+    observed = store(filled.unionByName(zeros)).frame
+
+    def spread(a: str, b: str) -> str:
+        return f"(sum(observed) * sum(observed * {a} * {b}) - sum(observed * {a}) * sum(observed * {b}))"
+
+    ratio = f"try_divide({spread('value', 'label')}, sqrt({spread('value', 'value')} * {spread('label', 'label')}))"
+    corr = f"if(min(value) < max(value) AND min(label) < max(label), nanvl({ratio}, NULL), NULL)"
+    summaries = aggregate(observed, ["feature"], nonzero="bigint(sum(if(value = 0, 0, observed)))", corr=corr)
+    return _test_cells(observed).join(summaries, "feature")
+
+
+def _test_cells(observed: DataFrame) -> DataFrame:
     by_value = aggregate(observed, ["feature", "value"], with_value="sum(observed)", first_label="min(label)")
     by_label = aggregate(observed, ["feature", "label"], with_label="sum(observed)")
     totals = aggregate(by_label, ["feature"], total="sum(with_label)", labels="count(1)")

@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstown.functions.numbers import is_finite
 from crosstown.operators import classifiers, statistics, topics
+from crosstown.operators.evaluation import threshold_report
 from crosstown.operators.frames import aggregate, stack
 from crosstown.operators.sessions import hourly_waits
 from crosstown.operators.vectors import usable_vectors
@@ -18,6 +20,8 @@ from crosstown.sources.tables import spread
 
 LONG_WAIT_SECONDS = 600
 SMALLEST_P_VALUE = 1e-6
+# Enough for the optimiser to stop by its tolerance instead.
+ITERATIONS_TO_CONVERGE = 300
 
 
 class Refit(NamedTuple):
@@ -26,6 +30,14 @@ class Refit(NamedTuple):
     scores: DataFrame
 
 
+class WordVectors(NamedTuple):
+    """The stages that count words, each `token` with its `feature` number, and the labelled sparse `features`."""
+
+    counter: PipelineModel
+    vocabulary: DataFrame
+    vectors: DataFrame
+
+
 def train_text_classifier(
     spark: SparkSession, texts_path: str, model_path: str, text: str = "text", label: str = "label"
 ) -> DataFrame:
@@ -71,8 +83,45 @@ def correlation_matrices(spark: SparkSession, vectors_path: str, dim: int) -> Da
 def independence_tests(spark: SparkSession, samples_path: str, dim: int) -> DataFrame:
     """Test each categorical feature against the label. A vanishing `p_value` is reported as 0."""
     samples = usable_vectors(spark.read.parquet(samples_path), dim).where(is_finite("label"))
-    tests = statistics.chi_square_test(samples)
-    return tests.withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE!r}D, 0D, p_value)"))
+    return _without_vanishing_p_values(statistics.chi_square_test(samples))
+
+
+def evaluate_classifier(
+    model_path: str, vectors: DataFrame, features: str = "features", label: str = "label"
+) -> DataFrame:
+    """Precision and recall of a stored vector classifier at every threshold, on the usable labelled rows."""
+    model = load_model(vectors.sparkSession, model_path)
+    classifier = model.stages[-1]
+    usable = usable_vectors(vectors.select(features, label), classifier.numFeatures, features, dense=False)
+    scored = classifiers.score(model, usable.toDF(classifier.getFeaturesCol(), "label"))
+    return threshold_report(scored, classifier.getProbabilityCol())
+
+
+def word_vectors(texts: DataFrame, text: str = "text", label: str = "label") -> WordVectors:
+    """The training texts as sparse counts, with a component for every distinct token, however rare."""
+    training = classifiers.training_rows(texts, label=label).where(F.col(text).isNotNull()).select(text, label)
+    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1)
+    counter = Pipeline(stages=[Tokenizer(inputCol=text, outputCol="words"), counts]).fit(training)
+    tokens = list(enumerate(counter.stages[-1].vocabulary))
+    vectors = counter.transform(training).select("features", F.col(label).alias("label"))
+    return WordVectors(counter, texts.sparkSession.createDataFrame(tokens, "feature int, token string"), vectors)
+
+
+def train_word_classifier(words: WordVectors, model_path: str) -> tuple[str, DataFrame]:
+    """Fit and save a model with a weight per token. Returns a path that MLlib loads, and the weights."""
+    spark = words.vectors.sparkSession
+    model = classifiers.fit_logistic(words.vectors, ITERATIONS_TO_CONVERGE)
+    weights = spark.createDataFrame(enumerate(model.coefficients.toArray().tolist()), "feature int, coefficient double")
+    held = words.vectors.select(F.explode(F.unwrap_udt("features")["indices"]).alias("feature"))
+    table = words.vocabulary.join(aggregate(held, ["feature"], texts="count(1)"), "feature").join(weights, "feature")
+    saved = save_model(spark, PipelineModel([*words.counter.stages, model]), model_path)
+    return saved, table.select("token", "texts", "coefficient", F.lit(model.intercept).alias("intercept"))
+
+
+def screen_words(words: WordVectors) -> DataFrame:
+    """Test each token's count against the label, to find those that tell the classes apart."""
+    tests = _without_vanishing_p_values(statistics.label_association(words.vectors)).join(words.vocabulary, "feature")
+    return tests.selectExpr("token", "nonzero AS texts", "statistic", "dof", "p_value", "corr")
 
 
 def predict_commonest_topic(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -96,3 +145,7 @@ def predict_long_waits(waits: DataFrame, long_wait_seconds: int = LONG_WAIT_SECO
         hourly_waits(waits), categories, n="count(1)", n_long=f"count_if(seconds > {long_wait_seconds:d})"
     )
     return classifiers.fit_group_rates(groups, categories, "n", "n_long")
+
+
+def _without_vanishing_p_values(tests: DataFrame) -> DataFrame:
+    return tests.withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE!r}D, 0D, p_value)"))

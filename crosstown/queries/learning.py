@@ -1,5 +1,6 @@
 """Statistics and classifiers on the tables of labelled texts and vectors."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.functions.citations import CitationLayout
@@ -103,6 +104,25 @@ def vector_classifier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return refit.scores.select("vector_id", "label", "my_probability", "prediction")
 
 
+def classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the refitted vector classifier, and judge it from there on the held-out vectors at every threshold."""
+    training = classifiers.training_rows(_vectors(spark, data_dir, dense=False))
+    model = classifiers.fit_with_overrides(classifiers.logistic(), training, *REFIT_OVERRIDES)
+    path = save_model(spark, PipelineModel([model]), scratch_path(spark, "model"))
+    return learning.evaluate_classifier(path, read_table(spark, data_dir, "feature_vectors").where("split = 'test'"))
+
+
+def sparse_word_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's weight in a logistic regression with one component per word."""
+    words = learning.word_vectors(_texts(spark, data_dir))
+    return learning.train_word_classifier(words, scratch_path(spark, "model"))[1]
+
+
+def word_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each word's count depends on the label."""
+    return learning.screen_words(learning.word_vectors(_texts(spark, data_dir)))
+
+
 def multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model of three classes on `coded_vectors`, and score its held-out rows."""
     samples = usable_vectors(spread(read_table(spark, data_dir, "coded_vectors")), CODED_DIM)

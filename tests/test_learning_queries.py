@@ -1,6 +1,6 @@
 """The statistics and classifiers on the test tables, against NumPy and held-out accuracy."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -31,6 +31,17 @@ def exact(vectors):
     return exact_fit(vectors, (0, 1))
 
 
+@pytest.fixture(scope="module")
+def word_counts(texts):
+    """The training labels, and each token's count in every training text."""
+    training = [row for row in texts if row["split"] == "train" and row["text"] is not None and row["label"] in (0, 1)]
+    counts = defaultdict(lambda: np.zeros(len(training)))
+    for number, row in enumerate(training):
+        for token in models.tokens(row["text"]):
+            counts[token][number] += 1
+    return np.array([row["label"] for row in training]), dict(counts)
+
+
 def exact_fit(samples, classes):
     training = [row for row in samples if row["split"] == "train" and row["label"] in classes]
     return models.Logistic([row["features"] for row in training], [row["label"] for row in training])
@@ -148,3 +159,39 @@ def test_chi_square_test(spark, data_dir, coded):
     tests = [models.independence(values, labels) for values in zip(*(row["features"] for row in samples))]
     expected = [(feature, statistic, dof, p if p >= 1e-6 else 0.0) for feature, (statistic, dof, p) in enumerate(tests)]
     assert_rows(learning.chi_square_test(spark, data_dir), expected, 1e-8)
+
+
+def test_classifier_evaluation(spark, data_dir, vectors, exact):
+    held_out = [row for row in vectors if row["split"] == "test" and row["label"] in (0, 1)]
+    chances = exact.predict([row["features"] for row in held_out])[:, 1]
+    labels = np.array([row["label"] for row in held_out])
+    report = learning.classifier_evaluation(spark, data_dir).collect()
+    assert sorted(row.percent for row in report) == list(range(1, 100))
+    for row in report:
+        for found, total, own in ((row.tp, row.positives, labels == 1), (row.fp, row.negatives, labels == 0)):
+            assert total == own.sum()
+            assert sum(100 * chances[own] > row.percent + 1) <= found <= sum(100 * chances[own] > row.percent - 1)
+        assert row.recall == row.tp / row.positives
+        assert row.auc == pytest.approx(models.area_under_curve(labels, chances), abs=0.005)
+
+
+def test_sparse_word_classifier_is_near_the_minimum(spark, data_dir, word_counts):
+    labels, counts = word_counts
+    found = learning.sparse_word_classifier(spark, data_dir).collect()
+    assert {row.token: row.texts for row in found} == {token: np.count_nonzero(own) for token, own in counts.items()}
+    features, weights = np.array([counts[row.token] for row in found]), np.array([row.coefficient for row in found])
+    margins, deviations = weights @ features + found[0].intercept, features.std(axis=1, ddof=1)
+    objective = np.mean(np.logaddexp(0, margins) - labels * margins) + 0.005 * np.sum((weights * deviations) ** 2)
+    errors = (1 / (1 + np.exp(-margins)) - labels) / len(labels)
+    slopes = (features @ errors + 0.01 * weights * deviations**2)[deviations > 0] / deviations[deviations > 0]
+    # The penalty makes the objective strongly convex, so its slopes bound the distance from the minimum.
+    assert (np.sum(slopes**2) + errors.sum() ** 2) / (2 * 0.01) < 0.001 * objective
+
+
+def test_word_label_association(spark, data_dir, word_counts):
+    (labels, counts), expected = word_counts, []
+    for token, own in counts.items():
+        statistic, dof, p_value = models.independence(own, labels)
+        corr = float(np.corrcoef(own, labels)[0, 1]) if dof else None
+        expected.append((token, int(np.count_nonzero(own)), statistic, dof, float(p_value * (p_value >= 1e-6)), corr))
+    assert_rows(learning.word_label_association(spark, data_dir), expected, 1e-5)
