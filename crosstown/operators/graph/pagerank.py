@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crosstown.operators.frames import aggregate
 from crosstown.operators.graph.structure import Graph
-from crosstown.scratch import join_side_for_loop, store, store_lookup
+from crosstown.scratch import join_side_for_loop, store, store_lookup, store_state
 
 
 def pagerank(graph: Graph, weight: str = "cnt", damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -21,13 +21,16 @@ def pagerank(graph: Graph, weight: str = "cnt", damping: float = 0.85, tolerance
     arcs = join_side_for_loop(lookup, "id")
     state = store(aggregate(lookup.frame, ["id"], strength="sum(weight)", mass="1D", better="1D"), miss="1D")
     momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    passes = 0
     while state.rows and state.measures["miss"] > tolerance:
+        passes += 1
         current = state.frame.selectExpr("id", "strength", "mass AS before", "better AS mass")
         due = f"1 + {damping!r}D * sum(mass * weight / strength)"
         inflow = aggregate(current.join(arcs, "id"), ["target"], due=due)
         stepped = current.join(inflow.withColumnRenamed("target", "id"), "id")
         better = f"before + {momentum!r}D * (due - before) AS better"
-        state = store(stepped.selectExpr("id", "strength", "mass", "due", better), miss="max(abs(due - mass))")
+        updated = stepped.selectExpr("id", "strength", "mass", "due", better)
+        state = store_state(updated, passes, miss="max(abs(due - mass))")
 
     total = state.rows / (1 - damping) + graph.vertices.count() - state.rows
     return graph.vertices.join(state.frame, "id", "left").selectExpr(

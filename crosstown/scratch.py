@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from crosstown.sources import filesystem
 
 BROADCAST_LIMIT_BYTES = 48 * 2**20
+PASSES_PER_TABLE = 8
 
 _RUN_FOLDER = f"crosstown-{uuid.uuid4().hex}"
 
@@ -70,6 +71,22 @@ def store_lookup(frame: DataFrame, **measures: str) -> Lookup:
     return Lookup(stored.frame, stored.measures)
 
 
+def store_state(frame: DataFrame, passes: int = 0, **measures: str) -> Lookup:
+    """Like `store_lookup`, for the state of a loop that joins it with itself, after some `passes`.
+
+    A checkpoint inherits its plan's size estimate, which such a join squares on every pass, until
+    planning does little but multiply numbers of millions of digits. So every few passes the state is
+    written as Parquet instead, which has its true size.
+    """
+    if passes % PASSES_PER_TABLE:
+        return store_lookup(frame, **measures)
+    spark = frame.sparkSession
+    path = scratch_path(spark, "state")
+    frame.write.parquet(path)
+    written = spark.read.schema(frame.schema).parquet(path)
+    return Lookup(written, measure(written, bytes=f"coalesce(sum({row_bytes(frame)}), 0)", **measures).measures)
+
+
 def measure(frame: DataFrame, **measures: str) -> Stored:
     """Like `store` for rows that come straight from a stored table: they are only measured, not written again."""
     aggregates = (f"{sql} AS `{key}`" for key, sql in ({"rows": "count(1)"} | measures).items())

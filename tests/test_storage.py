@@ -74,3 +74,12 @@ def test_saving_again_replaces_the_model_and_spares_other_files(spark, tmp_path)
         save_model(spark, text_classifier(buckets), str(tmp_path))
         assert load_stages(spark, str(tmp_path)).getStages()[1].getNumFeatures() == buckets
     assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_the_size_estimate_of_a_self_joined_state_does_not_run_away(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "PASSES_PER_TABLE", 3)
+    state = scratch.store(spark.range(5, numPartitions=1))
+    for passes in (1, 2, 3):
+        state = scratch.store_state(state.frame.join(state.frame, "id"), passes, total="sum(id)")
+        assert (state.rows, state.measures["total"], state.is_small) == (5, 10, True)
+    assert state.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
