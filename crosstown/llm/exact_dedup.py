@@ -37,6 +37,7 @@ class DigestIndex:
             buckets = int(marks[0].rpartition("-")[2])
         else:
             filesystem.touch(spark, f"{path}/_buckets-{buckets:d}")
+        self._buckets = buckets
         self._table = f"digest_index_{hashlib.sha256(f'{buckets}:{path}'.encode()).hexdigest()[:16]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) USING parquet "
@@ -65,6 +66,16 @@ class DigestIndex:
         """Index a delivery, and return the whole rows that `add` would keep."""
         return kept_rows(docs, self._verdicts(docs))
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the folder `path` with one sorted file per bucket, and as many `buckets` as here unless given.
+
+        Every delivery adds a file to each bucket, and an index can outgrow its buckets; this mends both. The
+        old folder stays as it is. Only missing digests are written, so a copy that failed can be run again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self._buckets)
+        copy.unseen(self.entries()).repartition(copy._buckets, "digest").write.insertInto(copy._table)
+        return copy
+
     def _verdicts(self, docs: DataFrame) -> DataFrame:
         digests = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{NORMALISED_DIGEST} AS digest")
         rows = store(digests.withColumn("row_id", F.monotonically_increasing_id())).frame

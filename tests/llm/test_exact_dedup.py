@@ -1,3 +1,5 @@
+import pyarrow.parquet as pq
+
 from crosstown.llm import queries, queries_sql
 from crosstown.llm.exact_dedup import DigestIndex
 from tests.helpers import assert_matches_sql, assert_rows, physical_plan
@@ -43,5 +45,18 @@ def test_the_index_outlives_its_table_and_takes_a_delivery_twice(spark, tmp_path
     assert plan.count("Exchange") == 1
 
 
+def test_compacting_leaves_one_sorted_file_per_bucket_even_if_repeated(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), 2)
+    for start in (0, 30):
+        index.add(spark.range(start, start + 40, numPartitions=1).selectExpr("id AS doc_id", "string(id) AS text"))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "new"), 3)
+
+    assert_rows(copy.entries().select("keep_id"), [(n,) for n in range(70)])
+    assert_rows(copy.entries(), index.entries().collect())
+    files = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "new").glob("*.parquet")]
+    assert len(files) == 3 and all(digests == sorted(digests) for digests in files)
+
+
 def test_the_documents_table(spark, data_dir, duck):
     assert_matches_sql(queries.exact_duplicates(spark, data_dir), duck, queries_sql.EXACT_DUPLICATES)
