@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from crosstown.functions.significance import corrected_chi_square
 from crosstown.operators import topics
 from crosstown.operators.frames import aggregate, stack, summarize, top_ranked
+from crosstown.operators.graph.communities import louvain_communities, modularity
 from crosstown.operators.graph.components import (
     component_count,
     component_sizes,
@@ -17,6 +18,7 @@ from crosstown.operators.graph.components import (
 )
 from crosstown.operators.graph.paths import nearest_landmark
 from crosstown.operators.graph.structure import Graph, degrees, triangle_counts
+from crosstown.operators.skew import count_groups, join_groups
 from crosstown.scratch import Lookup, store, store_lookup
 
 # Independent topics score above this about once in 100,000 pairs.
@@ -139,6 +141,18 @@ class TopicNetwork:
         rank = "row_number() OVER (PARTITION BY topic ORDER BY cnt DESC, partner_cnt, partner)"
         return partners.selectExpr("topic", f"{rank} AS rank", "partner", "cnt", "chi_sq").where(f"rank <= {k:d}")
 
+    def communities(self) -> DataFrame:
+        """Per topic: its `community` in the significant graph, that one's `size`, and the whole split's `modularity`.
+
+        A community is named after its most frequent topic, ties by name. Without edges the modularity is null.
+        """
+        members = store_lookup(louvain_communities(self.significant))
+        fields = count_groups(members.frame, ["cid"], community="min(struct(-cnt, topic)).topic")
+        score = F.lit(modularity(self.significant.edges, members)).cast("double")
+        return join_groups(members.frame, fields, ["cid"]).select(
+            "topic", "cnt", "community", F.col("count").alias("size"), score.alias("modularity")
+        )
+
     def profile(self, landmarks: DataFrame) -> DataFrame:
         """Per topic: its frequency, its `full_degree`, and its place in the significant graph."""
         graph = self.significant

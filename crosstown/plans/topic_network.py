@@ -41,6 +41,19 @@ def topic_network_report(
     }
 
 
+def topic_communities(
+    spark: SparkSession,
+    folder: str,
+    strict: bool = False,
+    threshold: float = SIGNIFICANCE_THRESHOLD,
+    layout: CitationLayout = CitationLayout(),
+) -> dict[str, DataFrame]:
+    """Split the topics of the citations in a folder into `communities`, and set the `malformed` records aside."""
+    baskets, malformed = topics.stored_major_topics(read_xml_records(spark, folder, layout.record), layout, strict)
+    network = TopicNetwork(topics.tally(baskets, is_stored=True), threshold)
+    return {"communities": network.communities(), "malformed": malformed}
+
+
 def _metrics(network: TopicNetwork, paths: LandmarkPaths, malformed: DataFrame) -> DataFrame:
     rows = [
         _measure(malformed, records=f"{network.records}", malformed_records="count(1)"),

@@ -168,6 +168,11 @@ def topic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(_network(spark, data_dir).significant).select("topic", "strength", "score")
 
 
+def topic_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of closely linked topics that the significant network falls into."""
+    return _network(spark, data_dir).communities()
+
+
 def _network(spark: SparkSession, data_dir: str) -> TopicNetwork:
     return TopicNetwork(topics.tally(baskets(spark, data_dir)))
 

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from crosstown.queries import network, topics
-from tests.brute_force.network import Network, is_landmark, read_record, summary, topic_id, topics_of
+from tests.brute_force.communities import louvain, modularity
+from tests.brute_force.network import Graph, Network, is_landmark, read_record, summary, topic_id, topics_of
 from tests.helpers import assert_rows, rows, table
 
 
@@ -230,3 +231,14 @@ def test_pagerank(spark, data_dir, net):
         inflow = np.bincount(target, score[source] * weight / strength[source], len(place))
         score = (0.15 + 0.85 * score[strength == 0].sum()) / len(place) + 0.85 * inflow
     assert_rows(network.topic_pagerank(spark, data_dir), zip(place, map(int, strength), score.tolist()), 1e-3)
+
+
+def test_communities_are_connected_and_near_the_sequential_method(spark, data_dir, net):
+    found = rows(network.topic_communities(spark, data_dir))
+    community = {row[0]: row[2] for row in found}
+    edges = [(a, b) for a, b in net.significant.edges if a != b]
+    pieces = Graph(net.counts, [(a, b) for a, b in edges if community[a] == community[b]]).component
+    names = {piece: min(piece, key=lambda topic: (-net.counts[topic], topic)) for piece in set(pieces.values())}
+    score = modularity(edges, community) if edges else None
+    assert_rows(found, [(t, count, names[pieces[t]], len(pieces[t]), score) for t, count in net.counts.items()])
+    assert not edges or score >= 0.95 * modularity(edges, louvain(edges))
