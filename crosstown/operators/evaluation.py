@@ -1,20 +1,41 @@
 """How well a classifier's probabilities tell two labels apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from crosstown.operators.frames import aggregate, quoted
 from crosstown.operators.ordering import with_sequence
 from crosstown.scratch import store
 
+# Probabilities are kept this far from 0 and 1, so that one certain mistake has a finite loss.
+SMALLEST_CHANCE = 1e-15
+
+
+def loss_and_area(
+    scored: DataFrame, keys: Sequence[str], probability: str = "probability", label: str = "label"
+) -> DataFrame:
+    """Per key: `n`, the mean natural `log_loss` and the `auc` of the rows labelled 0 or 1.
+
+    The area is exact, with ties counting half, and null unless both labels occur.
+    """
+    clipped = f"least(greatest(chance, {SMALLEST_CHANCE!r}D), 1 - {SMALLEST_CHANCE!r}D)"
+    return aggregate(
+        _ranked_chances(scored, keys, probability, label),
+        keys,
+        n="sum(ones + zeros)",
+        log_loss=f"try_divide(-sum(ones * ln({clipped}) + zeros * ln(1 - {clipped})), sum(ones + zeros))",
+        auc="try_divide(sum(wins), double(sum(ones)) * sum(zeros))",
+    )
+
 
 def threshold_report(scored: DataFrame, probability: str = "probability", label: str = "label") -> DataFrame:
     """For each `percent` from 1 to 99: the counts, `precision` and `recall` of predicting 1 above it, and the `auc`.
 
     Only rows labelled 0 or 1 count. The area is exact, with ties counting half. A zero divisor gives null.
     """
-    labelled = scored.selectExpr("0 AS model", f"{quoted(probability)} AS chance", f"{quoted(label)} AS label")
-    counts = aggregate(labelled, ["model", "chance"], ones="count_if(label = 1)", zeros="count_if(label = 0)")
-    ranked = with_sequence(store(counts).frame, ["model"], ["chance"], weight="zeros", is_stored=True)
+    one_model = scored.selectExpr("0 AS model", f"{quoted(probability)} AS chance", f"{quoted(label)} AS label")
+    ranked = _ranked_chances(one_model, ["model"], "chance", "label")
     # The highest percent that a probability exceeds, with the product's rounding undone.
     nearest = "int(round(100 * chance))"
     bands = aggregate(
@@ -22,7 +43,7 @@ def threshold_report(scored: DataFrame, probability: str = "probability", label:
         ["band"],
         ones="sum(ones)",
         zeros="sum(zeros)",
-        wins="sum(ones * (seq - zeros / 2))",
+        wins="sum(wins)",
     )
     # An empty band makes sure that there are 99 rows even if nothing was scored.
     padded = bands.union(scored.sparkSession.sql("VALUES (0, 0L, 0L, 0D)"))
@@ -41,3 +62,11 @@ def threshold_report(scored: DataFrame, probability: str = "probability", label:
         "try_divide(tp, positives) AS recall",
         "try_divide(wins, double(positives) * negatives) AS auc",
     )
+
+
+def _ranked_chances(scored: DataFrame, keys: Sequence[str], probability: str, label: str) -> DataFrame:
+    """Per key and distinct `chance`: its `ones` and `zeros`, and the `wins` of these ones over the key's zeros."""
+    labelled = scored.selectExpr(*keys, f"{quoted(probability)} AS chance", f"{quoted(label)} AS label")
+    counts = aggregate(labelled, [*keys, "chance"], ones="count_if(label = 1)", zeros="count_if(label = 0)")
+    ranked = with_sequence(store(counts).frame, keys, ["chance"], weight="zeros", is_stored=True)
+    return ranked.selectExpr("* EXCEPT (seq)", "ones * (seq - zeros / 2) AS wins")

@@ -1,6 +1,6 @@
 """Training, scoring and statistics jobs on Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstown.functions.numbers import is_finite
-from crosstown.operators import classifiers, statistics, topics
+from crosstown.operators import classifiers, statistics, topics, tuning
 from crosstown.operators.evaluation import threshold_report
 from crosstown.operators.frames import aggregate, stack
 from crosstown.operators.sessions import hourly_waits
@@ -20,8 +20,6 @@ from crosstown.sources.tables import spread
 
 LONG_WAIT_SECONDS = 600
 SMALLEST_P_VALUE = 1e-6
-# Enough for the optimiser to stop by its tolerance instead.
-ITERATIONS_TO_CONVERGE = 300
 
 
 class Refit(NamedTuple):
@@ -51,6 +49,20 @@ def train_text_classifier(
     return classifiers.score_texts(model, texts.where("split = 'test'").where(F.col(text).isNotNull()))
 
 
+def tune_text_classifier(
+    texts: DataFrame, candidates: Sequence[tuning.Candidate], model_path: str, text: str = "text", label: str = "label"
+) -> tuple[str, DataFrame]:
+    """Cross-validate the candidates on the training rows, then refit the `best` one on all of them and save it.
+
+    Returns a path that MLlib loads, and the trials. The job stops if a fold lacks a label.
+    """
+    training = classifiers.training_rows(texts, label=label)
+    trials = store(tuning.cross_validate(training, candidates, text, label)).frame
+    best = tuning.best_candidate(trials)
+    model = classifiers.fit_text_classifier(training, candidates[best - 1].stages(text, label))
+    return save_model(texts.sparkSession, model, model_path), trials.withColumn("best", F.col("candidate") == best)
+
+
 def score_saved_model(model_path: str, texts: DataFrame) -> DataFrame:
     """Score texts with a stored model, without training."""
     return classifiers.score_texts(load_model(texts.sparkSession, model_path), texts)
@@ -110,7 +122,7 @@ def word_vectors(texts: DataFrame, text: str = "text", label: str = "label") ->
 def train_word_classifier(words: WordVectors, model_path: str) -> tuple[str, DataFrame]:
     """Fit and save a model with a weight per token. Returns a path that MLlib loads, and the weights."""
     spark = words.vectors.sparkSession
-    model = classifiers.fit_logistic(words.vectors, ITERATIONS_TO_CONVERGE)
+    model = classifiers.fit_logistic(words.vectors, classifiers.ITERATIONS_TO_CONVERGE)
     weights = spark.createDataFrame(enumerate(model.coefficients.toArray().tolist()), "feature int, coefficient double")
     held = words.vectors.select(F.explode(F.unwrap_udt("features")["indices"]).alias("feature"))
     table = words.vocabulary.join(aggregate(held, ["feature"], texts="count(1)"), "feature").join(weights, "feature")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstown.functions.citations import CitationLayout
 from crosstown.operators import classifiers, statistics
 from crosstown.operators.topics import major_topics
+from crosstown.operators.tuning import STANDARD_CANDIDATES
 from crosstown.operators.vectors import usable_vectors
 from crosstown.plans import learning
 from crosstown.queries.topics import baskets
@@ -45,6 +46,11 @@ def text_classifier_train(spark: SparkSession, data_dir: str, model_path: str |
     return scores.select("text_id", *_SCORES)
 
 
+def text_classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How six choices of bucket count and penalty do in three-fold cross-validation. The best is refitted and saved."""
+    return learning.tune_text_classifier(_texts(spark, data_dir), STANDARD_CANDIDATES, scratch_path(spark, "model"))[1]
+
+
 def text_classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted text classifier's coefficient for each hash bucket."""
     model = classifiers.fit_text_classifier(classifiers.training_rows(_texts(spark, data_dir)))
