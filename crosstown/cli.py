@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.operators.network import SIGNIFICANCE_THRESHOLD
+from crosstown.operators.tuning import STANDARD_CANDIDATES, Candidate
 from crosstown.plans import learning, trip_reports
 from crosstown.plans.citation_stores import ArticleStore, TopicCountStore
-from crosstown.plans.topic_network import topic_network_report
+from crosstown.plans.topic_network import topic_communities, topic_network_report
 from crosstown.session import build_session
 from crosstown.streaming.citations import CooccurrenceCounts, citation_file_stream
 from crosstown.streaming.job import arriving_files
@@ -37,6 +38,13 @@ ARGUMENTS = {
         "default": [],
         "help": "parameters as JSON; may be repeated",
     },
+    "--candidate": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("BUCKETS", "PENALTY"),
+        "help": "settings to try in place of the standard six; may be repeated",
+    },
     "--threshold": {"type": float, "default": SIGNIFICANCE_THRESHOLD, "help": "score that a significant link exceeds"},
     "--strict": {"action": "store_true", "help": "stop at the first unreadable record"},
     "--every": {"help": "keep running, such as '1 minute'; by default, take what has arrived and stop"},
@@ -49,6 +57,11 @@ def topic_network(spark: SparkSession, citations: str, threshold: float, strict:
     return topic_network_report(spark, citations, strict, threshold)
 
 
+def topic_fields(spark: SparkSession, citations: str, threshold: float, strict: bool) -> Tables:
+    """Split the significant topic network into fields of closely linked topics."""
+    return topic_communities(spark, citations, strict, threshold)
+
+
 def trip_waits(spark: SparkSession, trips: str, zones: str, strict: bool) -> Tables:
     """Report the wait for the next fare after a drop-off in each zone, from CSV files."""
     return trip_reports.trip_wait_report(spark, trips, zones, strict)
@@ -64,6 +77,12 @@ def train_texts(spark: SparkSession, table: str, model: str) -> Tables:
     return {"scores": learning.train_text_classifier(spark, table, model)}
 
 
+def tune_texts(spark: SparkSession, table: str, model: str, candidate: list[list[str]]) -> Tables:
+    """Choose the text classifier's bucket count and penalty by cross-validation, and save the winner."""
+    candidates = [Candidate(int(buckets), float(penalty)) for buckets, penalty in candidate] or STANDARD_CANDIDATES
+    return {"trials": learning.tune_text_classifier(spark.read.parquet(table), candidates, model)[1]}
+
+
 def score_texts(spark: SparkSession, table: str, model: str) -> Tables:
     """Score texts with a saved classifier."""
     return {"scores": learning.score_saved_model(model, spark.read.parquet(table))}
@@ -123,9 +142,11 @@ def follow_texts(spark: SparkSession, table: str, model: str, store: str, every:
 
 COMMANDS: dict[Callable[..., Tables | None], str] = {
     topic_network: "citations --threshold --strict --output",
+    topic_fields: "citations --threshold --strict --output",
     trip_waits: "trips zones --strict --output",
     next_trips: "trips zones --strict --output",
     train_texts: "table model --output",
+    tune_texts: "table model --candidate --output",
     score_texts: "table model --output",
     refit_vectors: "table --dim --override --output",
     correlations: "table --dim --output",
