@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from crosstown.llm.batches import PerWorker, binary_array, list_array, map_column, offsets_of
 from crosstown.llm.pieces import PieceEncoder, load_tokenizer
 
-MAX_REMEMBERED_PIECES = 250_000
+MAX_REMEMBERED_PIECES = 900_000
 MAX_REMEMBERED_PAIRS = 150_000
 # Byte-level vocabularies write these bytes as themselves, and the others as code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -7,17 +7,16 @@ places where a split is certain, and each distinct piece is encoded once and rem
 import os
 import string
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from crosstown.llm.batches import binary_array, binary_parts, python_values
+from crosstown.llm.batches import binary_array, binary_parts, offsets_of, python_values
+from crosstown.llm.piece_cache import PieceCache, piece_keys
 
-MAX_PIECE_BYTES = 64
 PIECES_PER_CALL = 4096
 
 # The first bytes of the white space characters beyond ASCII.
@@ -34,13 +33,13 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts through `encode`, which gives the ids of each of a list of pieces.
 
-    It remembers about `capacity` pieces, at some 150 bytes each.
+    It remembers up to `capacity` short pieces, at some 50 bytes each.
     If a trial shows that the tokenizer does not split at the usual places, a piece is a whole text.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int):
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._encode = encode
+        self._cache = PieceCache(capacity, max(tokenizer.get_vocab().values()))
         added = tokenizer.get_added_tokens_decoder().values()
         reserved = "".join(token.content for token in added).encode()
         self._kinds = np.zeros(256, np.uint8)
@@ -58,7 +57,7 @@ class PieceEncoder:
         data, offsets = binary_parts(texts)
         cuts = self._cuts(data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        packed, ends = binary_parts(self._packed_ids(python_values(pieces.dictionary)).take(pieces.indices))
+        packed, ends = binary_parts(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return packed.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -70,19 +69,19 @@ class PieceEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
-        if len(self._known) > self._capacity:
-            # The pieces that were met first are the frequent ones.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        packed = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each distinct piece, as bytes."""
+        keys = piece_keys(*binary_parts(pieces))
+        is_known, known_ids, known_counts = self._cache.get(keys)
+        ids, counts, missing = [known_ids], [known_counts], np.flatnonzero(~is_known)
         for start in range(0, len(missing), PIECES_PER_CALL):
             places = missing[start : start + PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode([pieces[place].decode(errors="replace") for place in places])):
-                packed[place] = pack(f"<{len(ids)}i", *ids)
-                if len(pieces[place]) <= MAX_PIECE_BYTES:
-                    self._known[pieces[place]] = packed[place]
-        return pa.array(packed, pa.large_binary())
+            lists = list(self._encode([piece.decode(errors="replace") for piece in python_values(pieces.take(places))]))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
+            counts.append(np.fromiter(map(len, lists), np.int64))
+            self._cache.put(keys[places], ids[-1], offsets_of(counts[-1]))
+        known_first = binary_array(np.concatenate(ids).astype("<i4"), 4 * offsets_of(np.concatenate(counts)))
+        return known_first.take(np.where(is_known, np.cumsum(is_known), len(known_counts) + np.cumsum(~is_known)) - 1)
 
 
 def load_tokenizer(definition: str) -> Tokenizer:

@@ -26,7 +26,7 @@ from crosstown.operators.frames import aggregate
 from crosstown.scratch import store_lookup
 
 SHARD_TOKENS = 2**21
-MAX_REMEMBERED_PIECES = 1_200_000
+MAX_REMEMBERED_PIECES = 2_000_000
 OCCURRENCES_PER_BATCH = 8192
 SHARD_SCHEMA = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_ends array<long>, planes binary, ranks binary"
