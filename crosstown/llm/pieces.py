@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from crosstown.llm.batches import binary_array, binary_parts, offsets_of, python_values
 from crosstown.llm.piece_cache import PieceCache, piece_keys
@@ -33,13 +34,15 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts through `encode`, which gives the ids of each of a list of pieces.
 
-    It remembers up to `capacity` short pieces, at some 50 bytes each.
+    It remembers up to `capacity` short pieces, at some 50 bytes each. Where every token spells its own
+    bytes, new pieces are joined into longer texts for `encode`, as a call costs more than a word does.
     If a trial shows that the tokenizer does not split at the usual places, a piece is a whole text.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int):
         self._encode = encode
         self._cache = PieceCache(capacity, max(tokenizer.get_vocab().values()))
+        self._token_bytes = _token_bytes(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         reserved = "".join(token.content for token in added).encode()
         self._kinds = np.zeros(256, np.uint8)
@@ -63,9 +66,8 @@ class PieceEncoder:
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Between texts, between a letter and a mark, and before the last space ahead of a word."""
         kinds = self._kinds[data]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _MARK > 0)
-        is_cut[:-2] |= (data[:-1] == ord(" ")) & (kinds[1:] & _SOLID > 0)
+        is_cut = _is_word_start(data, kinds)
+        is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _MARK > 0)
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -76,13 +78,31 @@ class PieceEncoder:
         ids, counts, missing = [known_ids], [known_counts], np.flatnonzero(~is_known)
         for start in range(0, len(missing), PIECES_PER_CALL):
             places = missing[start : start + PIECES_PER_CALL]
-            lists = list(self._encode([piece.decode(errors="replace") for piece in python_values(pieces.take(places))]))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            counts.append(np.fromiter(map(len, lists), np.int64))
-            self._cache.put(keys[places], ids[-1], offsets_of(counts[-1]))
+            new_ids, bounds = self._encode_new(*binary_parts(pieces.take(places)))
+            self._cache.put(keys[places], new_ids, bounds)
+            ids.append(new_ids)
+            counts.append(np.diff(bounds))
         known_first = binary_array(np.concatenate(ids).astype("<i4"), 4 * offsets_of(np.concatenate(counts)))
         return known_first.take(np.where(is_known, np.cumsum(is_known), len(known_counts) + np.cumsum(~is_known)) - 1)
 
+    def _encode_new(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, but a piece that starts with a certain split shares a call with the one before it."""
+        if self._token_bytes is not None:
+            is_joined = _is_word_start(data, self._kinds[data])[offsets[:-1]] & (np.diff(offsets) > 1)
+            is_joined[0] = False
+            ids, _ = self._encode_each(data, np.append(offsets[:-1][~is_joined], len(data)))
+            spelled = offsets_of(self._token_bytes[ids])
+            # Bytes that are no UTF-8 come back as longer replacement characters.
+            if spelled[-1] == len(data):
+                return ids, np.searchsorted(spelled, offsets)
+        return self._encode_each(data, offsets)
+
+    def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts between consecutive `offsets` in a row, and the offsets that divide them."""
+        texts = [text.decode(errors="replace") for text in python_values(binary_array(data, offsets))]
+        lists = list(self._encode(texts))
+        return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(np.fromiter(map(len, lists), np.int64))
+
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer that takes whole texts, on one thread since a task has one core."""
@@ -91,3 +111,23 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def _is_word_start(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """For each place from 0 to the length, whether the last space ahead of a word stands there."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (data[:-1] == ord(" ")) & (kinds[1:] & _SOLID > 0)
+    return is_start
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or nothing if the tokenizer may change or drop some."""
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    is_verbatim = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    if not is_verbatim or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes

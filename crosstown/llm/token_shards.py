@@ -134,6 +134,8 @@ class TokenShards:
 
 def _library_encoder(definition: str) -> PieceEncoder:
     tokenizer = load_tokenizer(definition)
+    # With no special tokens to add, this step would only work out offsets.
+    tokenizer.post_processor = None
 
     def encode(pieces: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]

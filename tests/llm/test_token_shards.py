@@ -1,7 +1,9 @@
+import random
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from crosstown.llm import batches, queries
-from crosstown.llm.pieces import read_tokenizer
+from crosstown.llm.pieces import PieceEncoder, read_tokenizer
 from crosstown.llm.token_shards import TokenShards, write_token_shards
 from crosstown.llm.wavelet import WaveletMatrix
 from tests.helpers import assert_rows, table
@@ -37,6 +39,28 @@ def test_access_rank_and_select(length, alphabet, seed):
         assert matrix.select(value, np.arange(matrix.rank(value))).tolist() == np.flatnonzero(values == value).tolist()
 
 
+@pytest.mark.parametrize("stray", [b"", b"\xff", b"\xf0\x9f\x98"])
+def test_pieces_that_share_a_call_keep_their_ids(stray):
+    library, sizes = Tokenizer.from_str(DEFINITION), []
+
+    def encode(texts):
+        sizes.append(len(texts))
+        return [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+
+    encoder = PieceEncoder(library, encode, 100)
+    encoder(pa.array([" ".join(prose("joined", 500))]))
+    assert sizes[-1] == 1
+
+    # The stray bytes are made-up damage to the UTF-8.
+    parts = [*map(str.encode, [*"   \n\t'.<sa7é漢\xa0", "'ll", "the", "<|endoftext|>"]), stray]
+    chance = random.Random(0)
+    for _ in range(200):
+        texts = [b"".join(chance.choices(parts, k=chance.choice([0, 1, 2, 12]))) for _ in range(20)]
+        ids, offsets = encoder(pa.array(texts))
+        expected = encode([text.decode(errors="replace") for text in texts])
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_many_shards_of_odd_rows(spark, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 500)
     texts = [*ODD_TEXTS, *(" the ".join(prose(n, 30)) for n in range(60)), " ".join(prose("long", 30_000))]
