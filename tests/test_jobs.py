@@ -102,6 +102,12 @@ def test_topic_network_of_an_empty_folder(run, tmp_path):
     assert_rows(run("topic-network", tmp_path)("metrics"), Network([]).metrics(malformed=0))
 
 
+def test_topic_fields(run, tmp_path):
+    (tmp_path / "citations.xml").write_text((citation("a", "b", "c") + citation("x", "y", "z")) * 40)
+    fields = run("topic-fields", tmp_path)("communities").groupBy("community").agg({"topic": "collect_list"})
+    assert sorted(sorted(topics) for _, topics in fields.collect()) == [["a", "b", "c"], ["x", "y", "z"]]
+
+
 def test_repeating_a_delivery_of_citation_files(spark, run, tmp_path):
     text = citation("a", "b", pmid="1") + citation("c", pmid="2")
     files = spark.createDataFrame([(1, 5, text)], "file_id long, delivered_at long, file_text string")
@@ -131,6 +137,16 @@ def test_training_again_replaces_the_saved_model(spark, run, tmp_path):
     assert_rows(scores.select("text", "prediction"), [("good", 0), ("bad", 1), ("GOOD", 0), (None, None)])
 
 
+def test_tuning_saves_the_winner(spark, run, tmp_path):
+    texts = [(n, f"{'good' if n % 2 else 'bad'} w{n}", float(n % 2), "train") for n in range(60)]
+    spark.createDataFrame(texts, "text_id long, text string, label double, split string").write.parquet(f"{tmp_path}/t")
+    candidates = ["--candidate", 1, 0.01, "--candidate", 500, 0.01]
+    trials = run("tune-texts", tmp_path / "t", tmp_path / "model", *candidates)("trials")
+    assert_rows(trials.select("num_features", "best"), [(1, False), (500, True)] * 3)
+    scores = run("score-texts", tmp_path / "t", tmp_path / "model")("scores")
+    assert_rows(scores.select("text", "prediction"), [(text, int(label)) for _, text, label, _ in texts])
+
+
 def test_refit_vectors(spark, run, tmp_path):
     vectors = [([float(n)], float(n > 2), "train") for n in range(6)] + [([9.0], None, "test"), (None, 1.0, "test")]
     spark.createDataFrame(vectors, "features array<double>, label double, split string").write.parquet(f"{tmp_path}/t")
