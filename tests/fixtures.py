@@ -21,6 +21,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The recovery tests lose output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # Nothing may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
