@@ -20,7 +20,7 @@ from crosstown.llm.minmax_hash import PARITY_WORDS, Similarity
 from crosstown.operators.frames import aggregate
 from crosstown.operators.graph.components import component_labels
 from crosstown.operators.skew import count_groups, join_groups, salted_join
-from crosstown.scratch import Lookup, store, store_lookup
+from crosstown.scratch import Lookup, store, store_lookup, store_state
 
 LEADERS_PER_NODE = 2
 # A node first tries this many of its likeliest open partners. That merges a dense group, and spares its other pairs.
@@ -138,7 +138,8 @@ def _merge(links: DataFrame, components: DataFrame | None = None) -> DataFrame:
     if components is not None and not links.rows:
         return components
     edges = links.frame if components is None else links.frame.union(components)
-    return store(component_labels(edges).toDF("node", "component")).frame
+    # The next search joins this with itself many times over, so it must not inherit this one's size estimate.
+    return store_state(component_labels(edges).toDF("node", "component")).frame
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,13 +156,15 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     may_lack = 1 - similarity.ratio
     length = f"size * {may_lack.numerator} div {may_lack.denominator} + 1"
-    return store(
+    prefixes = store_state(
         sets.selectExpr("node", "bigint(size(shingles)) AS size", "parity")
         .join(ordered, "node")
         .withColumn("lone", F.expr("size - size(shared)"))
         .where(f"lone < {length}")
         .selectExpr("node", "size", "parity", "lone", f"slice(shared.shingle, 1, int({length} - lone)) AS prefix")
-    ).frame
+    )
+    # A common shingle's holders are salted by partition, so they must not stay packed in a few.
+    return prefixes.frame.repartition("node")
 
 
 def _open_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:

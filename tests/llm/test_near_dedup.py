@@ -75,6 +75,13 @@ def test_large_groups_cost_a_few_comparisons_per_document(spark, confirmed):
     assert sum(confirmed) < 3 * 4000
 
 
+def test_size_estimates_do_not_pile_up_from_search_to_search(spark):
+    words = prose("origin", 100)
+    groups = near_duplicate_groups(documents(spark, [" ".join([*words, f"edit{n}"]) for n in range(5)]))
+    assert int(groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 1000
+    assert_rows(groups.select("doc_id", "component_id"), [(n, 0) for n in range(5)])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     words = prose("text", 100)
     first, second = " ".join(words), " ".join(words[:95])
