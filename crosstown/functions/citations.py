@@ -46,7 +46,7 @@ def parse_citation(record: Column | str, layout: CitationLayout) -> Column:
 
     @F.arrow_udf(from_arrow_type(CITATION))
     def citation(records: pa.Array) -> pa.Array:
-        return pa.array([describe(text) for text in records.to_pylist()], CITATION)
+        return pa.array([describe(text.as_py()) for text in records], CITATION)
 
     # Marked so that Catalyst does not parse once for a filter and again for the projection.
     return citation.asNondeterministic()(record)
