@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 class _Matches(Sequence[str]):
     """Paths that stay in the JVM until they are asked for, as a long listing is slow to bring over."""
@@ -28,7 +30,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def literal(path: str) -> str:
     """The glob pattern that matches just this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def glob(spark: SparkSession, pattern: str) -> Sequence[str]:

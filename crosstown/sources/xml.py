@@ -1,6 +1,6 @@
 """XML files cut into records by a start and an end tag."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstown.operators.frames import aggregate
@@ -17,8 +17,7 @@ def read_xml_records(spark: SparkSession, path: str | list[str], tag: str) -> Da
     A record runs from `<tag ` (with the space) through the next `</tag>`. Matching is textual, so a
     record need not be well-formed. A start that no end follows in its file gives nothing.
     """
-    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-    by_record = is_compressed | (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    by_record = is_read_by_record()
     whole = spark.read.text(path, wholetext=True).where(~by_record)
     records = cut_xml_records(whole.selectExpr("_metadata.file_path AS file", "value"), "value", tag)
     lines = spark.read.text(path, lineSep=f"</{tag}>").where(by_record)
@@ -26,7 +25,7 @@ def read_xml_records(spark: SparkSession, path: str | list[str], tag: str) -> Da
         return records
 
     # A compressed file's size says nothing about its text, so its end tags are counted instead.
-    between_starts = spark.read.text(path, lineSep=f"<{tag} ").where(is_compressed)
+    between_starts = spark.read.text(path, lineSep=f"<{tag} ").where(_is_compressed())
     end_tags = between_starts.groupBy(F.col("_metadata.file_path").alias("file")).agg(
         F.sum(F.regexp_count("value", F.lit(rf"\Q</{tag}>\E"))).alias("end_tags")
     )
@@ -41,6 +40,15 @@ def cut_xml_records(files: DataFrame, text: str, tag: str) -> DataFrame:
     return _from_start_tag(closed, tag)
 
 
+def is_read_by_record() -> Column:
+    """Whether a row of a file scan comes from a file that may be too long to read in one piece."""
+    return _is_compressed() | (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+
+
 def _from_start_tag(stretches: DataFrame, tag: str) -> DataFrame:
     """Replace each `stretch` of text before an end tag by the record in it, if one starts there."""
     start = F.instr("stretch", f"<{tag} ")

@@ -1,22 +1,38 @@
 """Topic pair counts that follow a folder of arriving citation files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstown.functions.citations import CitationLayout
 from crosstown.operators import topics
 from crosstown.operators.frames import aggregate
+from crosstown.scratch import measure
 from crosstown.sources import filesystem
 from crosstown.sources.ledger import AppendedTable, FoldedTable
-from crosstown.sources.xml import read_xml_records
+from crosstown.sources.xml import cut_xml_records, is_read_by_record, read_xml_records
 from crosstown.streaming.job import StreamJob, arriving_files
 
+# A batch is planned file by file, so a backlog is taken in several.
+FILES_PER_BATCH = 50_000
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LOOKUP_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_QUICK_LOOKUP_SCHEMES = {"file", "hdfs", "viewfs"}
 
 
 def citation_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The name of each `file` that appears in a folder. The files are read only when their batch runs."""
-    names = arriving_files(spark, files_per_batch).format("binaryFile")
-    return names.schema(_FILE_SCHEMA).load(folder).selectExpr("path AS file")
+    """The name of each `file` that appears in a folder. The files are read only when their batch runs.
+
+    A short plain file comes with its `content`, a struct of `uri` and `text`. For any other that is null.
+    """
+    files_per_batch = files_per_batch or FILES_PER_BATCH
+    reader = arriving_files(_listing_session(spark, folder, files_per_batch), files_per_batch)
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    content = "struct(_metadata.file_path AS uri, string(content) AS text) AS content"
+    whole = files.where(~is_read_by_record()).selectExpr("path AS file", content)
+    named = files.where(is_read_by_record()).selectExpr("path AS file")
+    return _moved_to(spark, whole.unionByName(named, allowMissingColumns=True))
 
 
 class CooccurrenceCounts(StreamJob):
@@ -31,12 +47,42 @@ class CooccurrenceCounts(StreamJob):
         self.malformed = AppendedTable(spark, f"{path}/malformed")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("file")
+        content = "content" if "content" in stream.columns else "CAST(NULL AS struct<uri string, text string>)"
+        return stream.selectExpr("file", f"{content} AS content")
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
-        # These are only the names, which Spark has listed in this process anyway to plan the batch.
-        files = [filesystem.literal(row.file) for row in rows.collect()]
-        records = read_xml_records(rows.sparkSession, files, self._layout.record)
+        is_pattern = f"file RLIKE r'{filesystem.GLOB_CHARACTER}'"
+        batch = measure(rows, named="count_if(content IS NULL)", patterns=f"count_if({is_pattern})")
+        if batch.measures["patterns"]:
+            # Spark repeats all files of a batch for each name that looks like a glob pattern.
+            rows = rows.dropDuplicates(["file"])
+        whole = rows.where("content IS NOT NULL").selectExpr("content.uri AS file", "content.text")
+        records = cut_xml_records(whole, "text", self._layout.record)
+        if batch.measures["named"]:
+            # Only long and compressed files are opened by name, to be read record by record.
+            files = [filesystem.literal(row.file) for row in rows.where("content IS NULL").select("file").collect()]
+            records = records.unionByName(read_xml_records(rows.sparkSession, files, self._layout.record))
         baskets, malformed = topics.stored_major_topics(records, self._layout)
         self.malformed.add(delivery, malformed)
         self.counts.add(delivery, topics.tally(baskets, is_stored=True).pairs)
+
+
+def _listing_session(spark: SparkSession, folder: str, files: int) -> SparkSession:
+    """A session in which Spark looks up so many files directly, unless `spark` has its own setting for that.
+
+    By default a job does so and sends back a long description of each, which only pays on an object store.
+    """
+    scheme = filesystem.locate(spark, folder)[0].getUri().getScheme()
+    if scheme not in _QUICK_LOOKUP_SCHEMES or spark.conf.get(_LOOKUP_THRESHOLD, None) is not None:
+        return spark
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), {_LOOKUP_THRESHOLD: str(files)})
+
+
+def _moved_to(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """The stream as one of `spark`, so that its query runs under that session's settings and listeners."""
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -11,9 +11,10 @@ import pytest
 from crosstown.operators import classifiers, sessions, trips
 from crosstown.operators.zones import ZoneMap, zone_table
 from crosstown.plans.citation_stores import ArticleStore, TopicCountStore
-from crosstown.sources import filesystem
+from crosstown.sources import filesystem, xml
 from crosstown.sources.ledger import Ledger
 from crosstown.sources.models import save_model
+from crosstown.streaming import citations
 from crosstown.streaming.citations import CooccurrenceCounts, citation_file_stream
 from crosstown.streaming.job import arriving_files
 from crosstown.streaming.texts import TextScoring
@@ -134,6 +135,40 @@ def test_cooccurrence_counts(spark, tmp_path):
     assert_rows(job.malformed.read().select("record"), [(BROKEN,)])
 
 
+def test_many_short_files_are_neither_collected_nor_listed_by_jobs(spark, tmp_path, monkeypatch):
+    def jobs_for(count):
+        job, inbox = CooccurrenceCounts(spark, f"{tmp_path}/store-{count}"), tmp_path / f"inbox-{count}"
+        inbox.mkdir()
+        for number in range(count):
+            (inbox / f"{number}.xml").write_text(citation("a", "b"))
+        query = job.start(citation_file_stream(spark, str(inbox)))
+        assert query.id in [active.id for active in spark.streams.active]
+        query.awaitTermination()
+        assert_rows(job.counts.read(), [("a", "b", count)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+
+    opened, settings = [], spark.conf.getAll
+    monkeypatch.setattr(citations, "read_xml_records", lambda *how: opened.extend(how[1]) or xml.read_xml_records(*how))
+    assert jobs_for(100) == jobs_for(10)
+    assert not opened
+    assert spark.conf.getAll == settings
+
+
+def test_a_backlog_of_short_and_long_files_is_taken_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(citations, "FILES_PER_BATCH", 3)
+    monkeypatch.setattr(xml, "WHOLE_FILE_BYTES", 1000)
+    job, inbox = CooccurrenceCounts(spark, f"{tmp_path}/store"), tmp_path / "inbox"
+    inbox.mkdir()
+    for copies in (1, 2, 10, 20):
+        (inbox / f"{copies} [100%].xml").write_text(citation("a", "b") * copies + BROKEN)
+    query = job.start(citation_file_stream(spark, str(inbox)))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert_rows(job.counts.read(), [("a", "b", 33)])
+    broken = [row for row in rows(xml.read_xml_records(spark, str(inbox), "MedlineCitation")) if row[1] == BROKEN]
+    assert_rows(job.malformed.read().select("file", "record"), broken)
+
+
 def test_text_scoring(spark, tmp_path):
     texts = spark.createDataFrame(
         [(1, "good day", 1.0), (2, "bad day", 0.0), (3, None, 0.0), (4, "GOOD", None)],
